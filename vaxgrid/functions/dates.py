@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def _epoch_ntz() -> Column:
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_ts(text: Column) -> Column:

@@ -110,12 +110,12 @@ def growth_flags(encounters: DataFrame, obs: DataFrame, persons: DataFrame, as_o
     (then obs id), not the latest in time, so back-dated entries are honoured.
     """
     weights = obs.filter(F.col("concept_id") == codes.CONCEPT_WEIGHT)
-    live = encounters.filter(F.col("voided") == 0).select("encounter_id", "encounter_type")
+    live = encounters.filter(F.col("voided") == 0).select("encounter_id", "encounter_type", "patient_id",
+                                                          "encounter_datetime")
     weighed = (
-        weights.filter(F.col("value_numeric").isNotNull())
+        weights.filter(F.col("value_numeric").isNotNull()).select("encounter_id", "obs_id", "value_numeric")
         .join(live, "encounter_id", "inner")
-        .join(encounters.select("encounter_id", "encounter_datetime"), "encounter_id", "inner")
-        .groupBy(F.col("person_id").alias("patient_id"), "encounter_datetime")
+        .groupBy("patient_id", "encounter_datetime")
         .agg(F.max_by("value_numeric", "obs_id").alias("weight"),
              F.max((F.col("encounter_type") == codes.ENC_GROWTH_MONITORING).cast("int")).alias("is_growth"))
     )

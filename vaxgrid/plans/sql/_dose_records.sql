@@ -1,5 +1,5 @@
 -- Shared prefix: one row per antigen obs with its date-given and dose-number children.
-WITH members AS (
+members AS (
   SELECT obs_group_id, person_id,
          first(value_datetime ORDER BY obs_id) FILTER (WHERE concept_id = 1410) AS date_given,
          first(value_numeric ORDER BY obs_id) FILTER (WHERE concept_id = 1418) AS dose_value

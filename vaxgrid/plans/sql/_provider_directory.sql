@@ -1,5 +1,5 @@
 -- Shared prefix: login to person and display name.
-WITH logins AS (
+logins AS (
   SELECT lower(username) AS username_key, arg_min(person_id, provider_id) AS person_id
   FROM provider WHERE username IS NOT NULL GROUP BY 1
 ), pnames AS (

@@ -1,2 +1,2 @@
-{dose_records}
+WITH {dose_records}
 SELECT * FROM dr

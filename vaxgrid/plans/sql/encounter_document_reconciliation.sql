@@ -1,4 +1,4 @@
-{current_documents}
+WITH {current_documents}
 , ev AS (
   SELECT json_extract_string(doc, '$.identifiers.OPENMRS_UUID') AS uuid, doc->>'_id' AS event_id
   FROM cur WHERE doc->>'type' = 'Event' AND json_extract_string(doc, '$.identifiers.OPENMRS_UUID') IS NOT NULL

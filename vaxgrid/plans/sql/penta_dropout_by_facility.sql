@@ -1,4 +1,4 @@
-{dose_records}
+WITH {dose_records}
 , live AS (SELECT dr.* FROM dr JOIN encounter e ON e.encounter_id = dr.encounter_id AND e.voided = 0
            WHERE dr.antigen = 'penta'),
 first1 AS (

@@ -1,4 +1,4 @@
-{current_documents}
+WITH {current_documents}
 , ev AS (
   SELECT lower(doc->>'providerId') AS provider_key,
          CAST(date_trunc('month', TRY_CAST(regexp_replace(doc->>'eventDate', '(Z|[+-][0-9]{2}:?[0-9]{2})$', '')

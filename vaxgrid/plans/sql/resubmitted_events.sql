@@ -1,4 +1,4 @@
-{current_documents}
+WITH {current_documents}
 , ev AS (
   SELECT doc->>'formSubmissionId' AS form_submission_id, doc->>'_id' AS event_id,
          TRY_CAST(doc->>'serverVersion' AS BIGINT) AS sv

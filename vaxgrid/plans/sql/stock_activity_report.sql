@@ -1,4 +1,4 @@
-{provider_directory}
+WITH {provider_directory}
 , tm AS (
   SELECT person_id, unnest(CASE WHEN len(location_ids) = 0 THEN [NULL::BIGINT] ELSE location_ids END) AS loc
   FROM team_member WHERE voided = 0

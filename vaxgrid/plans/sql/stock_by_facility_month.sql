@@ -1,4 +1,4 @@
-{provider_directory}
+WITH {provider_directory}
 , s AS (SELECT DISTINCT ON (_id, _rev) * FROM stock),
 fac AS (
   SELECT person_id, min(loc) AS facility_id FROM (

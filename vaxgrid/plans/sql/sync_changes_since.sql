@@ -1,4 +1,4 @@
-{current_documents}
+WITH {current_documents}
 , ev AS (
   SELECT doc->>'_id' AS event_id, TRY_CAST(doc->>'serverVersion' AS BIGINT) AS server_version,
          doc->>'baseEntityId' AS base_entity_id, doc->>'eventType' AS event_type, doc->>'locationId' AS location_id

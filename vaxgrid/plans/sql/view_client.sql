@@ -1,4 +1,4 @@
-{current_documents}
+WITH {current_documents}
 SELECT doc->>'_id' AS client_id, doc->>'serverVersion' AS server_version, doc->>'baseEntityId' AS base_entity_id,
        doc->>'dateCreated' AS date_created,
        json_extract_string(doc, '$.identifiers.ZEIR_ID') AS zeir_id,

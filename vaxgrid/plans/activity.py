@@ -19,7 +19,7 @@ from vaxgrid.functions.text import is_female, is_male
 from vaxgrid.operators.asof import previous_best
 from vaxgrid.plans.clinical import child_register_ids, dose_records, read_encounters, read_obs
 from vaxgrid.sources.sinks import dated_name, export_csv, overwrite_table
-from vaxgrid.sources.tables import broadcast_checked, read_table
+from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 from vaxgrid.session import work_dir
 
 AS_OF = _dt.date(2021, 1, 15)
@@ -49,7 +49,8 @@ REPORT_COLUMNS = ATTENDANCE_COLUMNS + [
 
 
 def activity_attendance(encounters: DataFrame, obs: DataFrame, persons: DataFrame, identifiers: DataFrame,
-                        locations: DataFrame, providers: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+                        locations: DataFrame, providers: DataFrame, as_of: _dt.date = AS_OF,
+                        fits: bool = False) -> DataFrame:
     """The attendance rows with sex and age bands at ``as_of``."""
     cards = persons.select("person_id", F.explode("attributes").alias("a")).filter(
         F.col("a.person_attribute_type_id") == codes.ATTR_REGISTER_CARD
@@ -60,7 +61,7 @@ def activity_attendance(encounters: DataFrame, obs: DataFrame, persons: DataFram
     with_obs = obs.select("encounter_id").distinct()
     outside = (obs.filter(F.col("concept_id") == codes.CONCEPT_OUTSIDE_CATCHMENT)
                .groupBy("encounter_id").agg(F.max("value_boolean").alias("from_outside_catchment_area")))
-    locs = broadcast_checked(locations.select("location_id", F.col("name").alias("location_name")))
+    locs = maybe_broadcast(locations.select("location_id", F.col("name").alias("location_name")), fits)
 
     eligible = (
         encounters.filter(F.col("voided") == 0)
@@ -91,7 +92,7 @@ def activity_attendance(encounters: DataFrame, obs: DataFrame, persons: DataFram
     under_12 = age < 12
     band_12_59 = (age >= 12) & (age <= 59)
     rows = (rows.join(outside, "encounter_id", "left")
-            .join(broadcast_checked(providers), "provider_id", "left"))
+            .join(maybe_broadcast(providers, fits), "provider_id", "left"))
     return rows.select(
         "encounter_id", "zeir_id", "patient_id", "gender", "birthdate", "location_id", "location_name",
         "encounter_date", "provider_id", "provider_name", "child_register_card_no",
@@ -152,8 +153,9 @@ def activity_doses(encounters: DataFrame, obs: DataFrame) -> DataFrame:
 
 
 def facility_activity_report(encounters, obs, persons, identifiers, locations, providers,
-                             as_of: _dt.date = AS_OF) -> DataFrame:
-    attendance = activity_attendance(encounters, obs, persons, identifiers, locations, providers, as_of)
+                             as_of: _dt.date = AS_OF, fits: bool = False) -> DataFrame:
+    """Attendance rows with provider names, growth flags and dose flags on the exact visit time."""
+    attendance = activity_attendance(encounters, obs, persons, identifiers, locations, providers, as_of, fits)
     growth = growth_flags(encounters, obs, persons, as_of).select(
         "patient_id", F.col("encounter_datetime").alias("encounter_date"),
         "weighed_0_23", "weighed_24_59", "no_gain_0_23", "no_gain_24_59")
@@ -178,7 +180,7 @@ def _inputs(spark: SparkSession, sf_dir: str):
 
 
 def activity_attendance_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return activity_attendance(*_inputs(spark, sf_dir))
+    return activity_attendance(*_inputs(spark, sf_dir), fits=dimensions_fit(spark, sf_dir))
 
 
 def growth_flags_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,7 +192,8 @@ def run_facility_activity_job(spark: SparkSession, sf_dir: str, out_dir: str | N
                               run_date: _dt.date = AS_OF) -> DataFrame:
     """Whole job: rebuild the activity report table and export it as a dated, quoted CSV."""
     root = work_dir(spark, "facility_activity_report", out_dir)
-    table = overwrite_table(facility_activity_report(*_inputs(spark, sf_dir), as_of=run_date),
+    table = overwrite_table(facility_activity_report(*_inputs(spark, sf_dir), as_of=run_date,
+                                                     fits=dimensions_fit(spark, sf_dir)),
                             f"{root}/facility_activity_report")
     export_csv(table, f"{root}/exports", dated_name("facility_activity_report", run_date))
     return table

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxgrid import codes
-from vaxgrid.sources.tables import broadcast_checked, read_table
+from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 
 COLUMNS = [
     "person_id", "zeir_id", "given_name", "middle_name", "family_name", "gender", "birthdate", "birth_location",
@@ -20,7 +20,7 @@ COLUMNS = [
 
 
 def civil_registration_list(persons: DataFrame, names: DataFrame, identifiers: DataFrame, obs: DataFrame,
-                            concept_names: DataFrame) -> DataFrame:
+                            concept_names: DataFrame, fits: bool = False) -> DataFrame:
     patients = identifiers.select(F.col("patient_id").alias("person_id")).distinct()
     zeir = (identifiers.filter((F.col("identifier_type") == codes.ID_CHILD_REGISTER) & (F.col("voided") == 0))
             .groupBy(F.col("patient_id").alias("person_id")).agg(F.max("identifier").alias("zeir_id")))
@@ -39,7 +39,7 @@ def civil_registration_list(persons: DataFrame, names: DataFrame, identifiers: D
                   .groupBy(F.col("concept_id").alias("value_coded"))
                   .agg(F.min_by("name", "concept_name_id").alias("birth_location")))
     birth_place = (obs.filter(F.col("concept_id") == codes.CONCEPT_PLACE_OF_BIRTH)
-                   .join(broadcast_checked(english_fs), "value_coded", "inner")
+                   .join(maybe_broadcast(english_fs, fits), "value_coded", "inner")
                    .groupBy("person_id").agg(F.min_by("birth_location", "obs_id").alias("birth_location")))
     people = persons.select("person_id", "gender", "birthdate", first_address.alias("a"))
     mother_people = persons.select(F.col("person_id").alias("m_person_id"), F.col("birthdate").alias("m_birthdate"),
@@ -76,4 +76,5 @@ def civil_registration_list_query(spark: SparkSession, sf_dir: str) -> DataFrame
         read_table(spark, sf_dir, "obs", ["obs_id", "person_id", "concept_id", "value_coded"]),
         read_table(spark, sf_dir, "concept_name", ["concept_name_id", "concept_id", "name", "locale",
                                                    "concept_name_type"]),
+        dimensions_fit(spark, sf_dir),
     )

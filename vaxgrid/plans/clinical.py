@@ -14,7 +14,7 @@ from vaxgrid import codes
 from vaxgrid.functions.text import strip_prefix
 from vaxgrid.operators.dimensions import clinical_facility_dimension, read_locations
 from vaxgrid.sources.sinks import overwrite_table
-from vaxgrid.sources.tables import broadcast_checked, read_table
+from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 from vaxgrid.session import work_dir
 
 OBS_COLUMNS = ["obs_id", "obs_group_id", "person_id", "encounter_id", "location_id", "concept_id",
@@ -79,11 +79,6 @@ def child_register_ids(identifiers: DataFrame, live_only: bool, pick: str = "low
     return ids.groupBy("patient_id").agg(agg.alias("zeir_id"))
 
 
-def _provider_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return broadcast_checked(read_table(spark, sf_dir, "provider", ["provider_id", "name"])
-                             .withColumnRenamed("name", "provider_name"))
-
-
 ENCOUNTER_DOSE_COLUMNS = [flag for flag, _, _ in codes.ENCOUNTER_DOSE_FLAGS]
 ENCOUNTER_INDICATORS = ["child_weighed", *ENCOUNTER_DOSE_COLUMNS, "vitamin_a", "mebendezol"]
 ENCOUNTER_REPORT_COLUMNS = [
@@ -95,17 +90,16 @@ ENCOUNTER_REPORT_COLUMNS = [
 
 
 def encounter_report(encounters: DataFrame, obs: DataFrame, persons: DataFrame, identifiers: DataFrame,
-                     locations: DataFrame, providers: DataFrame) -> DataFrame:
+                     locations: DataFrame, providers: DataFrame, fits: bool = False) -> DataFrame:
     """One row per service encounter with child, mother, facility, provider, growth and dose flags."""
     enc = encounters.filter(
         (F.col("voided") == 0) & ~F.col("encounter_type").isin(codes.ENC_BIRTH_REGISTRATION, codes.ENC_OTHER)
         & ~F.coalesce(F.col("provider_id") == F.lit(codes.DEMO_PROVIDER_ID), F.lit(False)))
 
     # A missing facility: the location of the same provider's lowest encounter that has one.
-    provider_home = broadcast_checked(
+    provider_home = maybe_broadcast(
         encounters.filter(F.col("location_id").isNotNull() & F.col("provider_id").isNotNull())
-        .groupBy("provider_id").agg(F.min_by("location_id", "encounter_id").alias("provider_location")),
-        max_rows=5_000_000)
+        .groupBy("provider_id").agg(F.min_by("location_id", "encounter_id").alias("provider_location")), fits)
     enc = enc.join(provider_home, "provider_id", "left").withColumn(
         "fac_id", F.coalesce("location_id", "provider_location"))
 
@@ -141,9 +135,9 @@ def encounter_report(encounters: DataFrame, obs: DataFrame, persons: DataFrame,
                   .select(F.col("identifier").alias("mother_id")).distinct())
     people = persons.select(F.col("person_id").alias("patient_id"), "gender",
                             F.col("birthdate").alias("dob"))
-    facilities = broadcast_checked(clinical_facility_dimension(locations).select(
+    facilities = maybe_broadcast(clinical_facility_dimension(locations).select(
         F.col("location_id").alias("fac_id"), F.col("facility_name").alias("fac_name"),
-        "district_id", "district_name", "province_id", "province_name"))
+        "district_id", "district_name", "province_id", "province_name"), fits)
 
     rows = (
         enc.join(per_encounter, "encounter_id", "left")
@@ -153,7 +147,7 @@ def encounter_report(encounters: DataFrame, obs: DataFrame, persons: DataFrame,
         .join(hiv, "patient_id", "left")
     )
     rows = rows.join(mother_ids, F.concat(rows.zeir_id, F.lit("_mother")) == mother_ids.mother_id, "left")
-    rows = rows.join(facilities, "fac_id", "left").join(broadcast_checked(providers), "provider_id", "left")
+    rows = rows.join(facilities, "fac_id", "left").join(maybe_broadcast(providers, fits), "provider_id", "left")
     rows = rows.withColumn("child_weighed", F.when(F.col("child_weight").isNotNull(), F.lit(1)))
     keep = F.lit(False)
     for c in ["child_weight", "z_score", *ENCOUNTER_DOSE_COLUMNS, "vitamin_a", "mebendezol"]:
@@ -174,6 +168,7 @@ def _encounter_inputs(spark: SparkSession, sf_dir: str):
                    ["patient_identifier_id", "patient_id", "identifier", "identifier_type", "voided"]),
         read_locations(spark, sf_dir),
         read_table(spark, sf_dir, "provider", ["provider_id", "name"]).withColumnRenamed("name", "provider_name"),
+        dimensions_fit(spark, sf_dir),
     )
 
 
@@ -221,7 +216,7 @@ REGISTRATION_COLUMNS = [
 
 def registration_report(persons: DataFrame, names: DataFrame, identifiers: DataFrame, encounters: DataFrame,
                         obs: DataFrame, locations: DataFrame, providers: DataFrame,
-                        concept_names: DataFrame) -> DataFrame:
+                        concept_names: DataFrame, fits: bool = False) -> DataFrame:
     """One row per registered child (type-17 identifier, voided or not) with registration details."""
     seed = child_register_ids(identifiers, live_only=False).withColumnRenamed("patient_id", "person_id")
 
@@ -255,22 +250,22 @@ def registration_report(persons: DataFrame, names: DataFrame, identifiers: DataF
     )
     newest_name = names.groupBy("person_id").agg(
         F.max_by(F.struct("given_name", "family_name"), "person_name_id").alias("n"))
-    loc_by_name = broadcast_checked(locations.groupBy(F.col("name").alias("address4"))
-                                    .agg(F.min("location_id").alias("address_location")))
+    loc_by_name = maybe_broadcast(locations.groupBy(F.col("name").alias("address4"))
+                                    .agg(F.min("location_id").alias("address_location")), fits)
     english = concept_names.filter(F.col("locale") == "en")
-    place_names = broadcast_checked(english.groupBy(F.col("concept_id").alias("birth_place_answer"))
-                                    .agg(F.min_by("name", "concept_name_id").alias("place_of_birth")))
-    hiv_names = broadcast_checked(english.filter(F.col("concept_name_type") == "FULLY_SPECIFIED")
+    place_names = maybe_broadcast(english.groupBy(F.col("concept_id").alias("birth_place_answer"))
+                                    .agg(F.min_by("name", "concept_name_id").alias("place_of_birth")), fits)
+    hiv_names = maybe_broadcast(english.filter(F.col("concept_name_type") == "FULLY_SPECIFIED")
                                   .groupBy(F.col("concept_id").alias("hiv_answer"))
-                                  .agg(F.min_by("name", "concept_name_id").alias("hiv_exposure")))
-    by_uuid = broadcast_checked(locations.select(F.col("uuid").alias("birth_facility_text"),
-                                                 strip_prefix(F.col("name")).alias("birth_facility_name")))
-    facilities = broadcast_checked(clinical_facility_dimension(locations).select(
+                                  .agg(F.min_by("name", "concept_name_id").alias("hiv_exposure")), fits)
+    by_uuid = maybe_broadcast(locations.select(F.col("uuid").alias("birth_facility_text"),
+                                                 strip_prefix(F.col("name")).alias("birth_facility_name")), fits)
+    facilities = maybe_broadcast(clinical_facility_dimension(locations).select(
         F.col("location_id").alias("facility_id"), F.col("district_name").alias("district"),
-        F.col("province_name").alias("province")))
-    loc_names = broadcast_checked(locations.select(
+        F.col("province_name").alias("province")), fits)
+    loc_names = maybe_broadcast(locations.select(
         F.col("location_id").alias("facility_id"),
-        strip_prefix(F.col("name"), ("so ",), ignore_case=True).alias("facility_name")))
+        strip_prefix(F.col("name"), ("so ",), ignore_case=True).alias("facility_name")), fits)
 
     rows = (
         seed.join(reg_obs, "person_id", "left")
@@ -281,8 +276,8 @@ def registration_report(persons: DataFrame, names: DataFrame, identifiers: DataF
         .join(loc_by_name, "address4", "left")
         .withColumn("facility_id", F.coalesce("obs_location", "encounter_location", "address_location"))
         .filter(~F.coalesce(F.col("reg_provider") == F.lit(codes.DEMO_PROVIDER_ID), F.lit(False)))
-        .join(broadcast_checked(providers.select(F.col("provider_id").alias("reg_provider"),
-                                                 F.col("name").alias("provider_name"))), "reg_provider", "left")
+        .join(maybe_broadcast(providers.select(F.col("provider_id").alias("reg_provider"),
+                                                 F.col("name").alias("provider_name")), fits), "reg_provider", "left")
         .join(place_names, "birth_place_answer", "left")
         .join(hiv_names, "hiv_answer", "left")
         .join(by_uuid, "birth_facility_text", "left")
@@ -316,6 +311,7 @@ def build_registration_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_table(spark, sf_dir, "provider", ["provider_id", "name"]),
         read_table(spark, sf_dir, "concept_name", ["concept_name_id", "concept_id", "name", "locale",
                                                    "concept_name_type"]),
+        dimensions_fit(spark, sf_dir),
     )
 
 

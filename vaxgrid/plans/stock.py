@@ -16,7 +16,7 @@ from vaxgrid.functions.text import decode, strip_prefix
 from vaxgrid.operators.dimensions import read_locations, read_provider_directory
 from vaxgrid.operators.running import running_sum
 from vaxgrid.sources.sinks import export_csv
-from vaxgrid.sources.tables import broadcast_checked, read_table
+from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 from vaxgrid.session import work_dir
 
 STOCK_COLUMNS = ["_id", "_rev", "type", "providerid", "vaccine_type_id", "transaction_type", "value",
@@ -31,21 +31,21 @@ def vaccine_name(type_id) -> F.Column:
     return decode(type_id, codes.STOCK_VACCINES, "other")
 
 
-def _known_users(stock: DataFrame, directory: DataFrame) -> DataFrame:
+def _known_users(stock: DataFrame, directory: DataFrame, fits: bool) -> DataFrame:
     """Stock rows of known, non-demo users, with ``person_id`` and ``display_name``."""
-    users = broadcast_checked(directory.filter(F.col("username_key") != F.lit(codes.DEMO_USERNAME)))
+    users = maybe_broadcast(directory.filter(F.col("username_key") != F.lit(codes.DEMO_USERNAME)), fits)
     return stock.join(users, F.lower(stock.providerid) == users.username_key, "inner")
 
 
 def stock_movements(stock: DataFrame, directory: DataFrame, team_members: DataFrame,
-                    locations: DataFrame) -> DataFrame:
+                    locations: DataFrame, fits: bool = False) -> DataFrame:
     """Distinct movements with date, vaccine, transaction, value, provider, location and to/from."""
-    rows = _known_users(stock, directory)
+    rows = _known_users(stock, directory, fits)
     memberships = team_members.filter(F.col("voided") == 0).select(
         F.col("person_id").alias("tm_person"), F.explode_outer("location_ids").alias("tm_location"))
-    rows = rows.join(broadcast_checked(memberships), rows.person_id == F.col("tm_person"), "left")
-    names = broadcast_checked(locations.select(F.col("location_id").alias("tm_location"),
-                                               strip_prefix(F.col("name")).alias("location")))
+    rows = rows.join(maybe_broadcast(memberships, fits), rows.person_id == F.col("tm_person"), "left")
+    names = maybe_broadcast(locations.select(F.col("location_id").alias("tm_location"),
+                                               strip_prefix(F.col("name")).alias("location")), fits)
     rows = rows.join(names, "tm_location", "left")
     return rows.select(
         epoch_ms_to_local(F.col("date_created"), codes.STOCK_TIME_ZONE).alias("date"),
@@ -61,7 +61,8 @@ def _inputs(spark: SparkSession, sf_dir: str):
     stock = read_stock(spark, sf_dir, ["providerid", "vaccine_type_id", "transaction_type", "value",
                                        "date_created", "to_from"])
     team = read_table(spark, sf_dir, "team_member", ["person_id", "voided", "location_ids"])
-    return stock, read_provider_directory(spark, sf_dir), team, read_locations(spark, sf_dir)
+    return (stock, read_provider_directory(spark, sf_dir), team, read_locations(spark, sf_dir),
+            dimensions_fit(spark, sf_dir))
 
 
 def stock_activity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,12 +92,13 @@ def stock_by_facility_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly received, issued and adjusted quantities per facility, vaccine and kind."""
     stock = unique_movements(read_stock(spark, sf_dir, ["_id", "_rev", "providerid", "vaccine_type_id",
                                                         "transaction_type", "value", "date_created"]))
-    rows = _known_users(stock, read_provider_directory(spark, sf_dir))
+    fits = dimensions_fit(spark, sf_dir)
+    rows = _known_users(stock, read_provider_directory(spark, sf_dir), fits)
     team = read_table(spark, sf_dir, "team_member", ["person_id", "voided", "location_ids"])
     facility = (team.filter(F.col("voided") == 0)
                 .select("person_id", F.explode("location_ids").alias("loc"))
                 .groupBy("person_id").agg(F.min("loc").alias("facility_id")))
-    rows = rows.join(broadcast_checked(facility), "person_id", "left")
+    rows = rows.join(maybe_broadcast(facility, fits), "person_id", "left")
     local = epoch_ms_to_local(F.col("date_created"), codes.STOCK_TIME_ZONE)
     return (
         rows.groupBy(

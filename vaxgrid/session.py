@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -58,6 +58,18 @@ def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the staged files instead of recomputing)
+    and lets several consumers read, column-pruned, what was computed once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_session(app: str = "vaxgrid", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and timing runs, with the web UI off."""
     spark = (

@@ -59,7 +59,13 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def read_doc_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "doc_store", ["seq", "doc"])
+    """The raw store rows. Parsing JSON is the costly step, so when the files give fewer
+    splits than the session has cores, rows are spread round-robin before parsing."""
+    raw = read_table(spark, base_dir, "doc_store", ["seq", "doc"])
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        raw = raw.repartition(cores)
+    return raw
 
 
 def parse_documents(raw: DataFrame, keep_text: bool = False) -> DataFrame:

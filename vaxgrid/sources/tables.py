@@ -22,11 +22,35 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
-
-    Above ``max_rows`` the frame is returned unmarked, so the planner falls back to a
-    shuffle join and adaptive execution decides at run time.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+_ROW_COUNTS: dict[str, int] = {}
+
+# Largest dimension (in rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+# Tables that describe the health system rather than its activity; the dimensions derived
+# from them are at most a small multiple of their rows.
+DIMENSION_TABLES = ("location", "provider", "team_member", "concept_name")
+
+
+def table_rows(spark: SparkSession, base_dir: str, name: str) -> int:
+    """Row count of a stored table (Parquet footers only), remembered per path."""
+    path = table_path(base_dir, name)
+    if path not in _ROW_COUNTS:
+        _ROW_COUNTS[path] = spark.read.parquet(path).count()
+    return _ROW_COUNTS[path]
+
+
+def dimensions_fit(spark: SparkSession, base_dir: str, tables=DIMENSION_TABLES,
+                   max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when every dimension source table is within the broadcast bound."""
+    return all(table_rows(spark, base_dir, t) <= max_rows for t in tables)
+
+
+def maybe_broadcast(df: DataFrame, fits: bool) -> DataFrame:
+    """Broadcast ``df`` only when its source tables were checked to fit; else leave the choice to the planner."""
+    return F.broadcast(df) if fits else df
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a frame for broadcast after counting it (for frames with no stored source bound)."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -19,6 +19,8 @@ QUERIES = {
     "dose_records": clinical.dose_records_query,
     "encounter_report": clinical.build_encounter_report,
     "registration_report": clinical.build_registration_report,
+    "unique_encounter_report": clinical.build_unique_encounter_report,
+    "facility_activity_report": activity.build_facility_activity_report,
     "activity_attendance": activity.activity_attendance_query,
     "growth_flags": activity.growth_flags_query,
     "civil_registration_list": civil.civil_registration_list_query,

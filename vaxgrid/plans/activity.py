@@ -188,6 +188,10 @@ def growth_flags_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return growth_flags(enc, obs, persons)
 
 
+def build_facility_activity_report(spark: SparkSession, sf_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    return facility_activity_report(*_inputs(spark, sf_dir), as_of=as_of, fits=dimensions_fit(spark, sf_dir))
+
+
 def run_facility_activity_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
                               run_date: _dt.date = AS_OF) -> DataFrame:
     """Whole job: rebuild the activity report table and export it as a dated, quoted CSV."""

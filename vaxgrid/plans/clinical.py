@@ -201,6 +201,10 @@ def unique_encounter_report(report: DataFrame) -> DataFrame:
     return collapsed.select(*ENCOUNTER_REPORT_COLUMNS)
 
 
+def build_unique_encounter_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return unique_encounter_report(build_encounter_report(spark, sf_dir))
+
+
 def run_unique_encounter_report_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     root = work_dir(spark, "unique_encounter_report", out_dir)
     return overwrite_table(unique_encounter_report(build_encounter_report(spark, sf_dir)),

@@ -2,7 +2,8 @@
 
 Each ``sql/<query>.sql`` file reads the registry tables as views under their own names.
 Files starting with ``_`` are shared prefixes, spliced in where a query names them
-as ``{current_documents}``, ``{provider_directory}`` or ``{dose_records}``.
+as ``{current_documents}``, ``{provider_directory}``, ``{facility_names}`` or ``{dose_records}``;
+``{<query>_body}`` splices in another query's SQL as a subquery.
 """
 
 from __future__ import annotations
@@ -25,4 +26,8 @@ def reference_sql() -> dict[str, str]:
         for name, prefix in prefixes.items():
             text = text.replace("{" + name + "}", prefix)
         out[path.stem] = text
+    # A query may read another query's result as a subquery: {<name>_body}.
+    for name in out:
+        for other, body in out.items():
+            out[name] = out[name].replace("{" + other + "_body}", body)
     return out

@@ -1,9 +1,9 @@
 -- Shared CTE: attendance rows of the activity report at the run date 2021-01-15.
 cards AS (
-  SELECT person_id AS patient_id, arg_min(a.value, a.person_attribute_id) AS card
+  SELECT person_id AS patient_id, arg_min_null(a.value, a.person_attribute_id) AS card
   FROM (SELECT person_id, unnest(attributes) AS a FROM person) WHERE a.person_attribute_type_id = 20 GROUP BY 1
 ), zeir AS (
-  SELECT patient_id, arg_min(identifier, patient_identifier_id) AS zeir_id FROM patient_identifier
+  SELECT patient_id, arg_min_null(identifier, patient_identifier_id) AS zeir_id FROM patient_identifier
   WHERE identifier_type = 17 GROUP BY 1
 ), eligible AS (
   SELECT e.*, l.name AS location_name, p.gender, p.birthdate, z.zeir_id, c.card

@@ -1,9 +1,9 @@
 -- Shared prefix: login to person and display name.
 logins AS (
-  SELECT lower(username) AS username_key, arg_min(person_id, provider_id) AS person_id
+  SELECT lower(username) AS username_key, arg_min_null(person_id, provider_id) AS person_id
   FROM provider WHERE username IS NOT NULL GROUP BY 1
 ), pnames AS (
-  SELECT person_id, arg_min(name, provider_id) AS pname FROM provider
+  SELECT person_id, arg_min_null(name, provider_id) AS pname FROM provider
   WHERE name IS NOT NULL AND person_id IS NOT NULL GROUP BY 1
 ), nm AS (
   SELECT person_id, coalesce(given_name, '') || ' ' || coalesce(family_name, '') AS full_name FROM person_name

@@ -1,21 +1,21 @@
 WITH patients AS (SELECT DISTINCT patient_id AS person_id FROM patient_identifier),
 zeir AS (SELECT patient_id AS person_id, max(identifier) AS zeir_id FROM patient_identifier
          WHERE identifier_type = 17 AND voided = 0 GROUP BY 1),
-live_name AS (SELECT person_id, arg_min(struct_pack(given_name, middle_name, family_name), person_name_id) AS n
+live_name AS (SELECT person_id, arg_min_null(struct_pack(given_name, middle_name, family_name), person_name_id) AS n
               FROM person_name WHERE voided = 0 GROUP BY 1),
-any_name AS (SELECT person_id, arg_min(struct_pack(given_name, family_name), person_name_id) AS n
+any_name AS (SELECT person_id, arg_min_null(struct_pack(given_name, family_name), person_name_id) AS n
              FROM person_name GROUP BY 1),
 mother AS (
   SELECT person_id, min(r.person_a) AS m_person_id
   FROM (SELECT person_id, unnest(relationships) AS r FROM person)
   WHERE r.person_a IN (SELECT person_id FROM any_name) GROUP BY 1
 ), addr AS (
-  SELECT person_id, arg_min(a, a.person_address_id) AS a FROM (SELECT person_id, unnest(addresses) AS a FROM person)
+  SELECT person_id, arg_min_null(a, a.person_address_id) AS a FROM (SELECT person_id, unnest(addresses) AS a FROM person)
   WHERE a.voided = 0 GROUP BY 1
-), enfs AS (SELECT concept_id, arg_min(name, concept_name_id) AS name FROM concept_name
+), enfs AS (SELECT concept_id, arg_min_null(name, concept_name_id) AS name FROM concept_name
             WHERE locale = 'en' AND concept_name_type = 'FULLY_SPECIFIED' GROUP BY 1),
 birth AS (
-  SELECT o.person_id, arg_min(enfs.name, o.obs_id) AS birth_location
+  SELECT o.person_id, arg_min_null(enfs.name, o.obs_id) AS birth_location
   FROM obs o JOIN enfs ON enfs.concept_id = o.value_coded WHERE o.concept_id = 1572 GROUP BY 1
 )
 SELECT p.person_id, z.zeir_id, ln.n.given_name AS given_name, ln.n.middle_name AS middle_name,

@@ -1,6 +1,6 @@
 -- The previous weight is the correlated lookup the report describes, written literally.
 WITH w AS (
-  SELECT e.patient_id, e.encounter_datetime, arg_max(o.value_numeric, o.obs_id) AS weight,
+  SELECT e.patient_id, e.encounter_datetime, arg_max_null(o.value_numeric, o.obs_id) AS weight,
          max(CASE WHEN e.encounter_type = 2 THEN 1 ELSE 0 END) AS is_growth
   FROM encounter e JOIN obs o ON o.encounter_id = e.encounter_id AND o.concept_id = 5089 AND o.value_numeric IS NOT NULL
   WHERE e.voided = 0 GROUP BY 1, 2

@@ -1,25 +1,25 @@
 WITH seed AS (
-  SELECT patient_id AS person_id, arg_min(identifier, patient_identifier_id) AS zeir_id
+  SELECT patient_id AS person_id, arg_min_null(identifier, patient_identifier_id) AS zeir_id
   FROM patient_identifier WHERE identifier_type = 17 GROUP BY 1
 ), reg AS (
   SELECT person_id,
-    arg_max(value_datetime, obs_id) FILTER (WHERE concept_id = 163260) AS first_seen,
-    arg_max(date_created, obs_id) FILTER (WHERE concept_id = 163260) AS registered,
-    arg_max(location_id, obs_id) FILTER (WHERE concept_id = 163260) AS obs_location,
-    arg_max(encounter_id, obs_id) FILTER (WHERE concept_id = 163260) AS reg_encounter,
-    arg_max(value_coded, obs_id) FILTER (WHERE concept_id = 1572) AS birth_place,
-    arg_max(value_coded, obs_id) FILTER (WHERE concept_id = 1396) AS hiv,
-    arg_max(value_text, obs_id) FILTER (WHERE concept_id = 163531) AS bf_text,
-    arg_max(value_text, obs_id) FILTER (WHERE concept_id = 160632) AS other_text
+    arg_max_null(value_datetime, obs_id) FILTER (WHERE concept_id = 163260) AS first_seen,
+    arg_max_null(date_created, obs_id) FILTER (WHERE concept_id = 163260) AS registered,
+    arg_max_null(location_id, obs_id) FILTER (WHERE concept_id = 163260) AS obs_location,
+    arg_max_null(encounter_id, obs_id) FILTER (WHERE concept_id = 163260) AS reg_encounter,
+    arg_max_null(value_coded, obs_id) FILTER (WHERE concept_id = 1572) AS birth_place,
+    arg_max_null(value_coded, obs_id) FILTER (WHERE concept_id = 1396) AS hiv,
+    arg_max_null(value_text, obs_id) FILTER (WHERE concept_id = 163531) AS bf_text,
+    arg_max_null(value_text, obs_id) FILTER (WHERE concept_id = 160632) AS other_text
   FROM obs GROUP BY 1
 ), firstloc AS (
-  SELECT patient_id AS person_id, arg_min(location_id, encounter_id) AS loc FROM encounter
+  SELECT patient_id AS person_id, arg_min_null(location_id, encounter_id) AS loc FROM encounter
   WHERE location_id IS NOT NULL GROUP BY 1
 ), addr AS (
-  SELECT person_id, arg_max(a, a.person_address_id) AS a FROM (SELECT person_id, unnest(addresses) AS a FROM person)
+  SELECT person_id, arg_max_null(a, a.person_address_id) AS a FROM (SELECT person_id, unnest(addresses) AS a FROM person)
   WHERE a.person_address_id IS NOT NULL GROUP BY 1
 ), nm AS (
-  SELECT person_id, arg_max(given_name, person_name_id) AS given_name, arg_max(family_name, person_name_id) AS family_name
+  SELECT person_id, arg_max_null(given_name, person_name_id) AS given_name, arg_max_null(family_name, person_name_id) AS family_name
   FROM person_name GROUP BY 1
 ), byname AS (SELECT name, min(location_id) AS loc FROM location GROUP BY 1),
 cl AS (
@@ -31,8 +31,8 @@ cl AS (
   LEFT JOIN cl dd ON dd.location_id = CASE WHEN list_contains(a.tag_ids, 5) THEN p.parent_location
                                            WHEN list_contains(a.tag_ids, 4) THEN a.parent_location END
   LEFT JOIN cl pv ON pv.location_id = dd.parent_location
-), en AS (SELECT concept_id, arg_min(name, concept_name_id) AS name FROM concept_name WHERE locale = 'en' GROUP BY 1),
-enfs AS (SELECT concept_id, arg_min(name, concept_name_id) AS name FROM concept_name
+), en AS (SELECT concept_id, arg_min_null(name, concept_name_id) AS name FROM concept_name WHERE locale = 'en' GROUP BY 1),
+enfs AS (SELECT concept_id, arg_min_null(name, concept_name_id) AS name FROM concept_name
          WHERE locale = 'en' AND concept_name_type = 'FULLY_SPECIFIED' GROUP BY 1),
 rows AS (
   SELECT s.person_id, s.zeir_id, n.given_name AS first_name, n.family_name AS last_name, p.gender, p.birthdate AS dob,

@@ -5,5 +5,5 @@ WITH {current_documents}
   FROM cur WHERE doc->>'type' = 'Event' AND doc->>'formSubmissionId' IS NOT NULL
 )
 SELECT form_submission_id, count(DISTINCT event_id) AS copies, list_sort(list(DISTINCT event_id)) AS event_ids,
-       arg_max(event_id, (coalesce(sv, -9223372036854775808), event_id)) AS kept_event_id
+       arg_max_null(event_id, (coalesce(sv, -9223372036854775808), event_id)) AS kept_event_id
 FROM ev GROUP BY 1 HAVING count(DISTINCT event_id) >= 2

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxgrid import codes
@@ -72,21 +72,26 @@ def activity_attendance(encounters: DataFrame, obs: DataFrame, persons: DataFram
         .join(cards, "patient_id", "inner")
         .withColumn("encounter_date", F.col("encounter_datetime"))
     )
-    births = eligible.filter(F.col("encounter_type") == codes.ENC_BIRTH_REGISTRATION)
-    seen = births.select(F.col("patient_id").alias("s_patient"), F.col("encounter_date").alias("s_date"))
-    vaccinations = eligible.filter(F.col("encounter_type") == codes.ENC_VACCINATION)
-    vaccinations = vaccinations.join(
-        seen, (vaccinations.patient_id == seen.s_patient) & (vaccinations.encounter_date != seen.s_date),
-        "left_semi")
-    first_two = births.unionByName(vaccinations)
-    present = first_two.select("patient_id", "encounter_date").distinct()
-    growth = eligible.filter(F.col("encounter_type") == codes.ENC_GROWTH_MONITORING).join(
-        present, ["patient_id", "encounter_date"], "left_anti")
-    rows = (first_two.unionByName(growth)
-            .groupBy("patient_id", "encounter_date")
-            .agg(F.min_by(F.struct(*[c for c in eligible.columns if c not in ("patient_id", "encounter_date")]),
-                          "encounter_id").alias("r"))
-            .select("patient_id", "encounter_date", "r.*"))
+    # One pass per child: every decision below is a window over the child's encounters,
+    # so the rows are shuffled once by patient (the (patient, time) windows reuse it).
+    t = F.col("encounter_date")
+    kind = F.col("encounter_type")
+    per_child = Window.partitionBy("patient_id")
+    per_slot = Window.partitionBy("patient_id", "encounter_date")
+    birth_time = F.when(kind == codes.ENC_BIRTH_REGISTRATION, t)
+    first_birth = F.min(birth_time).over(per_child)
+    last_birth = F.max(birth_time).over(per_child)
+    # A vaccination counts when the child has a registration at some other time.
+    other_registration = first_birth.isNotNull() & ((first_birth != last_birth) | (t != first_birth))
+    early = (kind == codes.ENC_BIRTH_REGISTRATION) | ((kind == codes.ENC_VACCINATION) & other_registration)
+    staged = eligible.withColumn("_early", F.coalesce(early, F.lit(False)))
+    staged = staged.withColumn("_slot_taken", F.max("_early").over(per_slot))
+    keep = F.col("_early") | ((kind == codes.ENC_GROWTH_MONITORING) & ~F.col("_slot_taken"))
+    pick = Window.partitionBy("patient_id", "encounter_date").orderBy("encounter_id")
+    rows = (staged.filter(keep)
+            .withColumn("_n", F.row_number().over(pick))
+            .filter(F.col("_n") == 1)
+            .drop("_early", "_slot_taken", "_n"))
 
     age = completed_months(F.col("birthdate"), F.lit(as_of))
     under_12 = age < 12

@@ -55,3 +55,8 @@ def replace_first(v: Column, new: Column) -> Column:
 
 def to_json_text(members: Column) -> Column:
     return F.to_json(F.to_variant_object(members))
+
+
+def json_field(text: Column, path: str, as_type: str = "string") -> Column:
+    """Read one path (``$.a.b``, ``$."key with spaces"``, ``$.arr[0]``) from JSON text; NULL when absent."""
+    return F.try_variant_get(F.try_parse_json(text), path, as_type)

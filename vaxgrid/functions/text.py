@@ -45,3 +45,23 @@ def decode(col: Column, mapping: dict, default=None) -> Column:
         expr = (F.when(col == F.lit(key), F.lit(value)) if expr is None
                 else expr.when(col == F.lit(key), F.lit(value)))
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def resolve_other(resolved: Column, raw: Column, free_text: Column, other: str = "Other") -> Column:
+    """A looked-up value, else the raw value; the answer ``Other`` is replaced by the free-text field."""
+    return F.when(raw == F.lit(other), free_text).otherwise(F.coalesce(resolved, raw))
+
+
+def replace_text(col: Column, old: str, new: str) -> Column:
+    """Literal (non-pattern) replacement of every occurrence."""
+    return F.replace(col, F.lit(old), F.lit(new))
+
+
+def hash_id(col: Column) -> Column:
+    """Lower-case hex MD5 of the text."""
+    return F.md5(col.cast("string"))
+
+
+def concat_or_null(*cols: Column) -> Column:
+    """Concatenation that is NULL when any part is NULL (the strict dialect's ``CONCAT``)."""
+    return F.concat(*cols)

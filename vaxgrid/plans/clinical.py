@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxgrid import codes
-from vaxgrid.functions.text import strip_prefix
+from vaxgrid.functions.text import resolve_other, strip_prefix
 from vaxgrid.operators.dimensions import clinical_facility_dimension, read_locations
+from vaxgrid.operators.relational import collapse_duplicates
 from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 from vaxgrid.session import work_dir
@@ -197,7 +198,7 @@ def unique_encounter_report(report: DataFrame) -> DataFrame:
     any_set = F.lit(False)
     for c in ENCOUNTER_INDICATORS:
         any_set = any_set | F.col(c).isNotNull()
-    collapsed = report.filter(any_set).groupBy(*UNIQUE_KEYS).agg(*[F.max(c).alias(c) for c in UNIQUE_MAX])
+    collapsed = collapse_duplicates(report.filter(any_set), UNIQUE_KEYS, UNIQUE_MAX)
     return collapsed.select(*ENCOUNTER_REPORT_COLUMNS)
 
 
@@ -289,8 +290,8 @@ def registration_report(persons: DataFrame, names: DataFrame, identifiers: DataF
         .join(loc_names, "facility_id", "left")
     )
     first_seen = F.when(~F.date_format("first_seen", "yyyy").startswith("00"), F.col("first_seen"))
-    health_facility = (F.when(F.col("birth_facility_text") == F.lit("Other"), F.col("other_facility_text"))
-                       .otherwise(F.coalesce("birth_facility_name", "birth_facility_text")))
+    health_facility = resolve_other(F.col("birth_facility_name"), F.col("birth_facility_text"),
+                                    F.col("other_facility_text"))
     residential = F.when(F.col("address3") == F.lit("Other"), F.col("address5")).otherwise(F.col("address3"))
     return rows.select(
         "person_id", "zeir_id", F.col("n.given_name").alias("first_name"),

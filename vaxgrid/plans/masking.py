@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vaxgrid.functions.json_edit import (
     as_object, edit_object, json_null, replace_first, replace_present, text_value, to_json_text,
 )
+from vaxgrid.functions.text import hash_id
 from vaxgrid.functions.surrogates import surrogate_int, surrogate_timestamp_text, surrogate_uuid
 from vaxgrid.operators.ranks import number_sorted
 from vaxgrid.plans.document_views import view_client
@@ -177,7 +178,7 @@ def mask_document_ids(raw: DataFrame) -> DataFrame:
     """Every store row; ``_id`` becomes its md5 and ``_rev`` becomes '1-version' where present."""
     m = as_object(F.try_parse_json("doc"))
     old_id = F.try_variant_get(m["_id"], "$", "string")
-    edited = replace_present(m, {"_id": text_value(F.md5(old_id)), "_rev": text_value(F.lit("1-version"))})
+    edited = replace_present(m, {"_id": text_value(hash_id(old_id)), "_rev": text_value(F.lit("1-version"))})
     return raw.select("seq", F.when(m.isNotNull(), to_json_text(edited)).otherwise(F.col("doc")).alias("doc"))
 
 

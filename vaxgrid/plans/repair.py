@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxgrid import codes
+from vaxgrid.functions.text import replace_text
 from vaxgrid.plans.clinical import ENCOUNTER_COLUMNS, read_encounters
 from vaxgrid.plans.document_views import view_event
 from vaxgrid.sources.documents import load_current_documents
@@ -102,7 +103,7 @@ def repair_invalid_org_units(locations: DataFrame) -> DataFrame:
     units = locations.select("location_id", "external_uid").filter(F.col("external_uid").isNotNull())
     bad = units.filter(F.col("external_uid").contains("/")).select(
         "location_id", F.col("external_uid").alias("old_uid"),
-        F.replace("external_uid", F.lit("/"), F.lit("7")).alias("new_uid"))
+        replace_text(F.col("external_uid"), "/", "7").alias("new_uid"))
     claims = units.select(F.col("external_uid").alias("value"), "location_id").unionByName(
         bad.select(F.col("new_uid").alias("value"), "location_id"))
     holders = claims.groupBy("value").agg(F.min("location_id").alias("lo"), F.max("location_id").alias("hi"))

@@ -53,3 +53,23 @@ def validation_claims(messages: DataFrame) -> DataFrame:
             "msg_id", F.lit(kind).alias("kind"), F.try_variant_get("e", "$", "string").alias("id"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def read_sync_envelopes(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Unpack upload batch files (one JSON envelope per file) into rows of one kind.
+
+    ``kind`` is 'clients', 'events' or 'stocks'. Each element keeps its JSON text in ``doc``
+    and its id under either spelling (``_id``/``id``, ``_rev``/``revision``).
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), body("value").alias("v"))
+    items = files.select("file", F.posexplode(F.try_variant_get("v", f"$.{kind}", "array<variant>"))
+                         .alias("position", "e"))
+
+    def text(p: str) -> Column:
+        return F.try_variant_get("e", p, "string")
+
+    return items.select(
+        "file", F.col("position").cast("int").alias("position"),
+        F.coalesce(text("$._id"), text("$.id")).alias("doc_id"),
+        F.coalesce(text("$._rev"), text("$.revision")).alias("revision"),
+        text("$.type").alias("doc_type"), F.to_json("e").alias("doc"))

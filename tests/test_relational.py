@@ -78,3 +78,46 @@ def test_envelope_files_accept_both_id_spellings(spark, scratch):
     (Path(scratch) / "batch.json").write_text(json.dumps(batch))
     rows = sorted((r.position, r.doc_id, r.revision) for r in read_sync_envelopes(spark, scratch, "clients").collect())
     assert rows == [(0, "a", "1"), (1, "b", "2")]
+
+
+def test_filters_flags_and_updates(spark):
+    df = spark.createDataFrame([("Event", "vit_a_1", 1), ("Client", "vitXa", 0), ("Event", "deworming_1", 1)],
+                               "type string, f string, voided int")
+    assert R.filter_documents(df, [{"type": "Client"}, {"f": "deworming_1"}]).count() == 2
+    assert R.filter_active(df, include={"type": "Event"}).count() == 0
+    assert R.filter_active(df, exclude={"f": ["vitXa"]}, voided_col=None).count() == 2
+    assert R.filter_pattern(df, "f", like="vit_a%").count() == 2  # '_' is a one-character wildcard
+    flagged = R.flag_columns(df, {"is_event": F.col("type") == "Event"})
+    assert sorted(r.is_event is None for r in flagged.collect()) == [False, False, True]
+    upd = R.update_where(df, F.col("voided") == 0, {"f": F.lit("fixed")})
+    assert sorted(r.f for r in upd.collect()) == ["deworming_1", "fixed", "vit_a_1"]
+
+
+def test_join_helpers(spark):
+    df = spark.createDataFrame([(1, "ABC", "10001-1", None)], "id int, user string, zeir string, loc int")
+    users = spark.createDataFrame([("abc", 7)], "username string, person int")
+    mothers = spark.createDataFrame([("10001-1_mother",)], "mid string")
+    locs = spark.createDataFrame([(1, 55)], "id int, home int")
+    assert R.join_ignore_case(df, users, "user", "username").first().person == 7
+    assert R.join_derived_key(df, mothers, F.concat("zeir", F.lit("_mother")), "mid").first().mid == "10001-1_mother"
+    assert R.fill_location(df, "loc", [(locs, "id", "home")]).first().loc == 55
+    assert R.join_required(df, [(locs, "id")]).count() == 1
+    assert R.join_optional(df, [(users.withColumnRenamed("username", "user"), "user")]).count() == 1
+
+
+def test_aggregate_helpers(spark):
+    df = spark.createDataFrame([(1, 5, "a", 1), (1, 7, "b", 2), (2, None, "c", 3)], "k int, v int, s string, o int")
+    got = {r.k: r.big for r in R.conditional_max(df, ["k"], {"big": (F.col("v") > 5, F.col("v"))}).collect()}
+    assert got == {1: 7, 2: None}
+    assert {r.k: r.s for r in R.latest_per_key(df, ["k"], "o", "s").collect()} == {1: "b", 2: "c"}
+    assert R.distinct_rows(df, ["k", "s"], ["k"]).count() == 3
+    assert [r.o for r in R.sort_report(df, F.col("v").desc_nulls_first()).collect()] == [3, 2, 1]
+
+
+def test_json_field(spark):
+    from vaxgrid.functions.json_edit import json_field
+
+    df = spark.createDataFrame([('{"identifiers": {"EPI ID": "e1"}, "a": [1, 2]}',)], "doc string")
+    row = df.select(json_field(F.col("doc"), '$.identifiers["EPI ID"]').alias("x"),
+                    json_field(F.col("doc"), "$.a[1]", "bigint").alias("y")).first()
+    assert row.x == "e1" and row.y == 2

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,11 +39,6 @@ def epoch_ms_to_local(ms: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
-def epoch_ms_to_ntz(ms: Column) -> Column:
-    """Epoch milliseconds as a zone-less UTC timestamp (exact to the millisecond)."""
-    return F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
-
-
 def completed_months(birth: Column, as_of: Column) -> Column:
     """Completed months from ``birth`` to ``as_of`` (12*Δyear + Δmonth, less one if the day is not reached)."""
     b = birth.cast("date")

@@ -60,8 +60,3 @@ def replace_text(col: Column, old: str, new: str) -> Column:
 def hash_id(col: Column) -> Column:
     """Lower-case hex MD5 of the text."""
     return F.md5(col.cast("string"))
-
-
-def concat_or_null(*cols: Column) -> Column:
-    """Concatenation that is NULL when any part is NULL (the strict dialect's ``CONCAT``)."""
-    return F.concat(*cols)

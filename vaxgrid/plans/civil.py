@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxgrid import codes
+from vaxgrid.operators.relational import keep_matching
 from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 
 COLUMNS = [
@@ -47,7 +48,7 @@ def civil_registration_list(persons: DataFrame, names: DataFrame, identifiers: D
     mother_names = any_name.select(F.col("person_id").alias("m_person_id"), F.col("mn"))
     rows = (
         people.filter(F.col("a").isNotNull())
-        .join(patients, "person_id", "left_semi")
+        .transform(lambda df: keep_matching(df, patients, "person_id"))
         .join(zeir, "person_id", "inner")
         .join(live_name, "person_id", "inner")
         .join(mothers, "person_id", "inner")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from vaxgrid import codes
 from vaxgrid.functions.text import resolve_other, strip_prefix
 from vaxgrid.operators.dimensions import clinical_facility_dimension, read_locations
-from vaxgrid.operators.relational import collapse_duplicates
+from vaxgrid.operators.relational import (
+    collapse_duplicates, drop_demo_rows, filter_active, lookup_scalar,
+)
 from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 from vaxgrid.session import work_dir
@@ -93,9 +95,9 @@ ENCOUNTER_REPORT_COLUMNS = [
 def encounter_report(encounters: DataFrame, obs: DataFrame, persons: DataFrame, identifiers: DataFrame,
                      locations: DataFrame, providers: DataFrame, fits: bool = False) -> DataFrame:
     """One row per service encounter with child, mother, facility, provider, growth and dose flags."""
-    enc = encounters.filter(
-        (F.col("voided") == 0) & ~F.col("encounter_type").isin(codes.ENC_BIRTH_REGISTRATION, codes.ENC_OTHER)
-        & ~F.coalesce(F.col("provider_id") == F.lit(codes.DEMO_PROVIDER_ID), F.lit(False)))
+    enc = drop_demo_rows(
+        filter_active(encounters, exclude={"encounter_type": [codes.ENC_BIRTH_REGISTRATION, codes.ENC_OTHER]}),
+        "provider_id", [codes.DEMO_PROVIDER_ID], keep_null=True)
 
     # A missing facility: the location of the same provider's lowest encounter that has one.
     provider_home = maybe_broadcast(
@@ -124,9 +126,10 @@ def encounter_report(encounters: DataFrame, obs: DataFrame, persons: DataFrame,
         ])
     )
     hiv = (
-        obs.filter(F.col("concept_id") == codes.CONCEPT_HIV_EXPOSURE)
-        .groupBy(F.col("person_id").alias("patient_id"))
-        .agg(F.max_by("value_coded", "obs_id").alias("hiv_answer"))
+        lookup_scalar(persons.select(F.col("person_id").alias("patient_id")),
+                      obs.filter(F.col("concept_id") == codes.CONCEPT_HIV_EXPOSURE)
+                      .select(F.col("person_id").alias("patient_id"), "value_coded", "obs_id"),
+                      ["patient_id"], "value_coded", "obs_id", "hiv_answer")
         .select("patient_id",
                 F.when(F.col("hiv_answer") == codes.ANSWER_HIV_POSITIVE, F.lit("YES"))
                 .when(F.col("hiv_answer") == codes.ANSWER_HIV_NEGATIVE, F.lit("NO")).alias("child_hiv_expo"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaxgrid.functions.dates import wall_clock_date
+from vaxgrid.functions.dates import wall_clock_date, month_start
 from vaxgrid.plans.document_views import view_client, view_event
 from vaxgrid.sources.documents import load_current_documents, parse_documents, read_doc_store
 from vaxgrid.sources.messages import read_messages, validation_claims
@@ -35,7 +35,7 @@ def provider_monthly_activity(events: DataFrame) -> DataFrame:
     """Events, children and locations per login and wall-clock month."""
     loc = F.when(F.col("location_id") != "", F.col("location_id"))
     return (events.groupBy(F.lower("provider_id").alias("provider_key"),
-                           F.trunc(wall_clock_date(F.col("event_date")), "month").alias("month"))
+                           month_start(wall_clock_date(F.col("event_date"))).alias("month"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("base_entity_id").alias("children"),
                  F.count_distinct(loc).alias("locations")))
@@ -78,7 +78,7 @@ def sync_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     instant = F.col("event_date").try_cast("timestamp")
     sv = F.col("server_version").try_cast("bigint")
     rows = events.select(
-        "event_type", F.trunc(wall_clock_date(F.col("event_date")), "month").alias("month"),
+        "event_type", month_start(wall_clock_date(F.col("event_date"))).alias("month"),
         ((sv - F.unix_millis(instant)) / F.lit(3_600_000.0)).alias("lag_hours"),
     ).filter(instant.isNotNull() & sv.isNotNull())
     q = F.percentile_approx("lag_hours", [0.5, 0.95], accuracy)

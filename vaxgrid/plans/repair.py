@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vaxgrid import codes
 from vaxgrid.functions.text import replace_text
+from vaxgrid.operators.relational import collect_ids, count_matching
 from vaxgrid.plans.clinical import ENCOUNTER_COLUMNS, read_encounters
 from vaxgrid.plans.document_views import view_event
 from vaxgrid.sources.documents import load_current_documents
@@ -32,11 +33,9 @@ def duplicate_encounter_groups(encounters: DataFrame, obs: DataFrame) -> DataFra
     keys = ["patient_id", "location_id", "encounter_datetime", "concept_id"]
     members = facts.select(*keys, "encounter_id").distinct()
     multi = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    sets = (members.join(multi, [members[k].eqNullSafe(multi[k]) for k in keys], "left_semi")
-            .groupBy(*keys).agg(F.array_sort(F.collect_list("encounter_id")).alias("ids")))
-    return (sets.select(F.array_join(F.transform("ids", lambda i: i.cast("string")), ",").alias("encounter_ids"),
-                        F.size("ids").cast("int").alias("members"))
-            .distinct())
+    sets = collect_ids(members.join(multi, [members[k].eqNullSafe(multi[k]) for k in keys], "left_semi"),
+                       keys, "encounter_id", "encounter_ids")
+    return sets.select("encounter_ids", F.size(F.split("encounter_ids", ",")).cast("int").alias("members")).distinct()
 
 
 def _group_inputs(spark: SparkSession, sf_dir: str):
@@ -94,8 +93,7 @@ def void_duplicate_encounters_job(spark: SparkSession, sf_dir: str, out_dir: str
 
 def count_invalid_org_units(locations: DataFrame) -> DataFrame:
     """Number of reporting units whose external id contains '/'."""
-    return locations.agg(F.count_if(F.coalesce(F.col("external_uid").contains("/"), F.lit(False)))
-                         .cast("bigint").alias("invalid_count"))
+    return count_matching(locations, F.coalesce(F.col("external_uid").contains("/"), F.lit(False)), "invalid_count")
 
 
 def repair_invalid_org_units(locations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxgrid import codes
-from vaxgrid.functions.dates import epoch_ms_to_local
+from vaxgrid.functions.dates import epoch_ms_to_local, month_start
 from vaxgrid.functions.text import decode, strip_prefix
 from vaxgrid.operators.dimensions import read_locations, read_provider_directory
 from vaxgrid.operators.running import running_sum
@@ -103,7 +103,7 @@ def stock_by_facility_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (
         rows.groupBy(
             "facility_id",
-            F.trunc(local.cast("date"), "month").alias("month"),
+            month_start(local.cast("date")).alias("month"),
             vaccine_name(F.col("vaccine_type_id")).alias("vaccine"),
             F.lower("transaction_type").alias("kind"),
         )

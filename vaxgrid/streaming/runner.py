@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -54,7 +53,3 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-
-
-def batch_column() -> F.Column:
-    return F.col("batch_id")

@@ -84,3 +84,16 @@ def test_remap_and_hash_ids(spark):
     e1 = json.loads(hashed[4])
     assert e1["_id"] == hashlib.md5(b"e1").hexdigest() and e1["_rev"] == "1-version"
     assert "_rev" not in json.loads(hashed[2]) and hashed[6] == DOCS[5][1]
+
+
+def test_one_pass_equals_three_steps(spark):
+    from vaxgrid.plans.masking import pseudonymise_documents
+
+    raw, parsed, names = frames(spark)
+    mapping = client_id_mapping(parsed, "s1")
+    meta = mask_client_metadata(current_documents(parsed), mapping, names, "s1")
+    stepwise = mask_document_ids(remap_client_references(mask_client_documents(raw, meta, "s1"), mapping))
+    one_pass = pseudonymise_documents(raw, meta, mapping, "s1")
+    a = {r.seq: (json.loads(r.doc) if r.seq != 6 else r.doc) for r in stepwise.collect()}
+    b = {r.seq: (json.loads(r.doc) if r.seq != 6 else r.doc) for r in one_pass.collect()}
+    assert a == b

@@ -120,35 +120,50 @@ def _attribute_values(secret: str, key) -> dict:
     return out
 
 
-def mask_client_documents(raw: DataFrame, metadata: DataFrame, secret: str) -> DataFrame:
-    """Every store row; parsable client documents carry the masked values at their paths."""
-    v = F.try_parse_json("doc")
-    rows = raw.select("seq", "doc", as_object(v).alias("m"))
-    kind = F.try_variant_get(F.col("m")["type"], "$", "string")
-    entity = F.try_variant_get(F.col("m")["baseEntityId"], "$", "string")
-    rows = rows.withColumn("_client", F.coalesce(kind == "Client", F.lit(False))).withColumn(
-        "original_id", F.when(F.col("_client"), entity))
-    rows = rows.join(metadata.withColumnRenamed("base_entity_id", "new_entity"), "original_id", "left")
+def _as_maps(raw: DataFrame) -> DataFrame:
+    """Store rows with the document parsed once into a member map, its type and entity id."""
+    m = as_object(F.try_parse_json("doc"))
+    return raw.select("seq", "doc", m.alias("m")).select(
+        "seq", "doc", "m",
+        F.try_variant_get(F.col("m")["type"], "$", "string").alias("_kind"),
+        F.try_variant_get(F.col("m")["baseEntityId"], "$", "string").alias("_entity"))
+
+
+def _masked_client(m, secret: str):
+    """Client member map with the masked values (columns of the joined metadata row) at their paths."""
     attr_key = F.coalesce(F.col("original_id"), F.col("seq").cast("string"))
     mother = F.coalesce(F.col("relational_id").cast("variant"), json_null())
-    edited = replace_present(F.col("m"), {
-        "baseEntityId": F.when(F.col("new_entity").isNotNull(), text_value(F.col("new_entity")))
-        .otherwise(F.col("m")["baseEntityId"]),
+    return replace_present(m, {
+        "baseEntityId": F.when(F.col("new_entity").isNotNull(), text_value(F.col("new_entity"))).otherwise(m["baseEntityId"]),
         "birthdate": text_value(F.col("birth_date")),
         "firstName": text_value(F.col("first_name")),
         "lastName": text_value(F.col("last_name")),
-        "identifiers": edit_object(F.col("m")["identifiers"], {
+        "identifiers": edit_object(m["identifiers"], {
             "OPENMRS_UUID": text_value(F.col("openmrs_uuid")),
             "M_ZEIR_ID": text_value(F.col("unique_id")),
             "ZEIR_ID": text_value(F.col("unique_id")),
         }),
-        "relationships": edit_object(F.col("m")["relationships"], {
-            "mother": replace_first(F.try_variant_get(F.col("m")["relationships"], "$.mother", "variant"), mother),
+        "relationships": edit_object(m["relationships"], {
+            "mother": replace_first(F.try_variant_get(m["relationships"], "$.mother", "variant"), mother),
         }),
-        "attributes": edit_object(F.col("m")["attributes"], _attribute_values(secret, attr_key)),
+        "attributes": edit_object(m["attributes"], _attribute_values(secret, attr_key)),
     })
-    masked = F.when(F.col("_client") & F.col("unique_id").isNotNull(), to_json_text(edited)).otherwise(F.col("doc"))
-    return rows.select("seq", masked.alias("doc"))
+
+
+def _hashed_ids(m):
+    old_id = F.try_variant_get(m["_id"], "$", "string")
+    return replace_present(m, {"_id": text_value(hash_id(old_id)), "_rev": text_value(F.lit("1-version"))})
+
+
+def mask_client_documents(raw: DataFrame, metadata: DataFrame, secret: str) -> DataFrame:
+    """Every store row; parsable client documents carry the masked values at their paths."""
+    rows = _as_maps(raw)
+    client = F.coalesce(F.col("_kind") == "Client", F.lit(False))
+    rows = rows.withColumn("original_id", F.when(client, F.col("_entity"))).join(
+        metadata.withColumnRenamed("base_entity_id", "new_entity"), "original_id", "left")
+    hit = client & F.col("unique_id").isNotNull()
+    return rows.select("seq", F.when(hit, to_json_text(_masked_client(F.col("m"), secret))).otherwise(F.col("doc"))
+                       .alias("doc"))
 
 
 def mask_client_documents_query(spark: SparkSession, sf_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
@@ -159,12 +174,9 @@ def mask_client_documents_query(spark: SparkSession, sf_dir: str, secret: str =
 
 def remap_client_references(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every store row; event documents with a mapped ``baseEntityId`` point at the new id."""
-    v = F.try_parse_json("doc")
-    rows = raw.select("seq", "doc", as_object(v).alias("m"))
-    kind = F.try_variant_get(F.col("m")["type"], "$", "string")
-    entity = F.try_variant_get(F.col("m")["baseEntityId"], "$", "string")
-    rows = rows.withColumn("original_id", F.when(F.coalesce(kind == "Event", F.lit(False)), entity))
-    rows = rows.join(mapping, "original_id", "left")
+    rows = _as_maps(raw)
+    event = F.coalesce(F.col("_kind") == "Event", F.lit(False))
+    rows = rows.withColumn("original_id", F.when(event, F.col("_entity"))).join(mapping, "original_id", "left")
     edited = to_json_text(replace_present(F.col("m"), {"baseEntityId": text_value(F.col("generated_id"))}))
     return rows.select("seq", F.when(F.col("generated_id").isNotNull(), edited).otherwise(F.col("doc")).alias("doc"))
 
@@ -176,10 +188,28 @@ def remap_client_references_query(spark: SparkSession, sf_dir: str, secret: str
 
 def mask_document_ids(raw: DataFrame) -> DataFrame:
     """Every store row; ``_id`` becomes its md5 and ``_rev`` becomes '1-version' where present."""
-    m = as_object(F.try_parse_json("doc"))
-    old_id = F.try_variant_get(m["_id"], "$", "string")
-    edited = replace_present(m, {"_id": text_value(hash_id(old_id)), "_rev": text_value(F.lit("1-version"))})
-    return raw.select("seq", F.when(m.isNotNull(), to_json_text(edited)).otherwise(F.col("doc")).alias("doc"))
+    rows = _as_maps(raw)
+    return rows.select("seq", F.when(F.col("m").isNotNull(), to_json_text(_hashed_ids(F.col("m"))))
+                       .otherwise(F.col("doc")).alias("doc"))
+
+
+def pseudonymise_documents(raw: DataFrame, metadata: DataFrame, mapping: DataFrame, secret: str) -> DataFrame:
+    """All three document rewrites in one parse: masked clients, remapped events, hashed ids.
+
+    Client and event documents both look up their ``baseEntityId`` in one combined table
+    (mapping plus masked metadata), so the store is shuffled once for the lookup.
+    """
+    lookup = mapping.join(metadata.drop("base_entity_id"), "original_id", "left").withColumnRenamed(
+        "generated_id", "new_entity")
+    rows = _as_maps(raw).withColumn("original_id", F.col("_entity")).join(lookup, "original_id", "left")
+    client = F.coalesce(F.col("_kind") == "Client", F.lit(False)) & F.col("unique_id").isNotNull()
+    event = F.coalesce(F.col("_kind") == "Event", F.lit(False)) & F.col("new_entity").isNotNull()
+    m = F.col("m")
+    step = (F.when(client, _masked_client(m, secret))
+            .when(event, replace_present(m, {"baseEntityId": text_value(F.col("new_entity"))}))
+            .otherwise(m))
+    return rows.select("seq", F.when(m.isNotNull(), to_json_text(_hashed_ids(step))).otherwise(F.col("doc"))
+                       .alias("doc"))
 
 
 def mask_document_ids_query(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -199,6 +229,4 @@ def pseudonymise_registry(spark: SparkSession, sf_dir: str, secret: str = DEFAUL
     mapping = client_id_mapping(parsed, secret)
     meta = overwrite_table(mask_client_metadata(current_documents(parsed), mapping, names, secret),
                            f"{root}/client_metadata")
-    clients_done = mask_client_documents(raw, meta, secret)
-    events_done = remap_client_references(clients_done, mapping)
-    return overwrite_table(mask_document_ids(events_done), f"{root}/doc_store")
+    return overwrite_table(pseudonymise_documents(raw, meta, mapping, secret), f"{root}/doc_store")

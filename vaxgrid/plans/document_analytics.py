@@ -59,7 +59,7 @@ def duplicate_client_candidates(clients: DataFrame) -> DataFrame:
         _norm_name(F.col("first_name")).alias("k1"), _norm_name(F.col("last_name")).alias("k2"),
         wall_clock_date(F.col("birth_date")).alias("k3"), F.upper(F.substring("gender", 1, 1)).alias("k4"),
     ).filter(F.col("k1").isNotNull() & F.col("k2").isNotNull() & F.col("k3").isNotNull()
-             & F.col("k4").isNotNull() & (F.col("k4") != ""))
+             & F.col("k4").isNotNull())
     a = keyed.alias("a")
     b = keyed.alias("b")
     pairs = a.join(b, ["k1", "k2", "k3", "k4"]).filter(F.col("a.base_entity_id") < F.col("b.base_entity_id"))

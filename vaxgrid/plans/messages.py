@@ -104,7 +104,7 @@ def ingest_stock_uploads(stock: DataFrame, envelopes: DataFrame) -> DataFrame:
     new_rows = latest.select(
         F.col("doc_id").alias("_id"), F.col("w.revision").alias("_rev"),
         *[F.try_variant_get(v, f"$.{name}", kind).alias(name) for name, kind in STOCK_FIELDS])
-    kept = stock.select(*MERGED_STOCK_COLUMNS).distinct().join(
+    kept = stock.distinct().select(*MERGED_STOCK_COLUMNS).join(
         latest.select(F.col("doc_id").alias("_id")), "_id", "left_anti")
     return kept.unionByName(new_rows)
 
@@ -112,7 +112,7 @@ def ingest_stock_uploads(stock: DataFrame, envelopes: DataFrame) -> DataFrame:
 def ingest_stock_uploads_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: write the merged stock table as a new version and return it."""
     root = work_dir(spark, "stock_merge", out_dir)
-    merged = ingest_stock_uploads(read_table(spark, sf_dir, "stock", MERGED_STOCK_COLUMNS),
+    merged = ingest_stock_uploads(read_table(spark, sf_dir, "stock"),
                                   unpack_sync_envelopes(read_messages(spark, sf_dir)))
     return overwrite_table(merged, f"{root}/stock")
 

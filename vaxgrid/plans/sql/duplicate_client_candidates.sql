@@ -9,4 +9,4 @@ WITH {current_documents}
 )
 SELECT a.id AS id_a, b.id AS id_b, bool_or(coalesce(a.mother = b.mother, false)) AS same_mother
 FROM k a JOIN k b ON a.k1 = b.k1 AND a.k2 = b.k2 AND a.k3 = b.k3 AND a.k4 = b.k4 AND a.id < b.id
-WHERE a.k4 <> '' GROUP BY 1, 2
+GROUP BY 1, 2

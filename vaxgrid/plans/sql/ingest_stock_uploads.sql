@@ -13,9 +13,9 @@ WITH up AS (
   SELECT * FROM keyed WHERE doc_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY msg_id DESC, pos DESC) = 1
 )
-SELECT DISTINCT _id, _rev, type, providerid, vaccine_type_id, transaction_type, value, date_created, to_from,
+SELECT _id, _rev, type, providerid, vaccine_type_id, transaction_type, value, date_created, to_from,
        date_updated, version
-FROM stock WHERE _id NOT IN (SELECT doc_id FROM latest) OR _id IS NULL
+FROM (SELECT DISTINCT * FROM stock) WHERE _id NOT IN (SELECT doc_id FROM latest) OR _id IS NULL
 UNION ALL
 SELECT doc_id, rev, json_extract_string(e, '$.type'), json_extract_string(e, '$.providerid'),
   json_extract_string(e, '$.vaccine_type_id'), json_extract_string(e, '$.transaction_type'),

@@ -15,7 +15,7 @@ from vaxgrid.functions.dates import epoch_ms_to_local, month_start
 from vaxgrid.functions.text import decode, strip_prefix
 from vaxgrid.operators.dimensions import read_locations, read_provider_directory
 from vaxgrid.operators.running import running_sum
-from vaxgrid.sources.sinks import export_csv
+from vaxgrid.sources.sinks import export_csv, overwrite_table
 from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
 from vaxgrid.session import work_dir
 
@@ -78,9 +78,9 @@ def stock_contact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_stock_activity_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole job: list the movements and export them as an undated CSV."""
     root = work_dir(spark, "stock_activity_report", out_dir)
-    report = stock_activity_report(spark, sf_dir)
-    export_csv(report, f"{root}/exports", "facility_stock_activity")
-    return spark.read.csv(f"{root}/exports/facility_stock_activity", header=True, schema=report.schema)
+    table = overwrite_table(stock_activity_report(spark, sf_dir), f"{root}/facility_stock_activity")
+    export_csv(table, f"{root}/exports", "facility_stock_activity")
+    return table
 
 
 def unique_movements(stock: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ QUERIES = {
     "stock_contact_report": stock.stock_contact_report,
     "stock_by_facility_month": stock.stock_by_facility_month,
     "stock_running_balance": stock.stock_running_balance,
+    "negative_stock_balances": stock.negative_stock_balances,
     "facility_dimension": dims.facility_dimension_query,
     "clinical_facility_dimension": dims.clinical_facility_dimension_query,
     "provider_directory": dims.provider_directory_query,

@@ -121,3 +121,20 @@ def stock_running_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
     block = F.floor(F.col("date_created") / F.lit(86_400_000))
     out = running_sum(rows, ["provider_key", "vaccine_type_id"], block, order, F.col("value"), "balance")
     return out.select("_id", "_rev", "provider_key", "vaccine_type_id", "date_created", "value", "balance")
+
+
+def negative_stock_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accounts and vaccines whose running balance ever drops below zero.
+
+    One row per (provider_key, vaccine_type_id) with at least one movement leaving a
+    negative balance: how many such movements, the lowest balance, and the local time
+    (UTC+2) of the first movement that went negative. Negative stock means issues were
+    recorded before receipts, so these accounts need a stock count.
+    """
+    balances = stock_running_balance(spark, sf_dir).filter(F.col("balance") < 0)
+    first = F.min_by("date_created", F.struct(F.col("date_created").isNull(), "date_created", "_id", "_rev"))
+    return (balances.groupBy("provider_key", "vaccine_type_id")
+            .agg(F.count(F.lit(1)).alias("negative_movements"), F.min("balance").alias("lowest_balance"),
+                 first.alias("_first_ms"))
+            .select("provider_key", "vaccine_type_id", "negative_movements", "lowest_balance",
+                    epoch_ms_to_local(F.col("_first_ms"), codes.STOCK_TIME_ZONE).alias("first_negative_at")))

@@ -1,8 +1,8 @@
 """Graph walks expressed as iterated joins: ancestor closure and connected components.
 
 Both iterate until nothing changes, so they hold for any depth or diameter. Each
-round's result is checkpointed to the shared checkpoint folder, which keeps the plan
-small and lets a lost executor recompute only the last round.
+round's result is staged as Parquet in the shared checkpoint folder, which keeps the
+plan small and lets a lost executor recompute only the last round.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaxgrid.session import stage
+
 
 def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(location_id, ancestor_id, depth) for every ancestor reachable by parent links.
@@ -25,7 +27,7 @@ def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
              .join(ids, nodes.parent_location == ids._nid, "left_semi")
              .select("location_id", F.col("parent_location").alias("ancestor_id"), F.lit(1).alias("depth"))
              .filter(F.col("location_id") != F.col("ancestor_id")))
-    closure = edges.checkpoint(eager=True)
+    closure = stage(edges, "closure")
     for _ in range(max_rounds):
         a = closure.alias("a")
         b = closure.alias("b")
@@ -33,8 +35,8 @@ def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                   .select(F.col("a.location_id"), F.col("b.ancestor_id"),
                           (F.col("a.depth") + F.col("b.depth")).alias("depth"))
                   .filter(F.col("location_id") != F.col("ancestor_id")))
-        merged = (closure.unionByName(longer).groupBy("location_id", "ancestor_id")
-                  .agg(F.min("depth").alias("depth"))).checkpoint(eager=True)
+        merged = stage(closure.unionByName(longer).groupBy("location_id", "ancestor_id")
+                       .agg(F.min("depth").alias("depth")), "closure")
         changed = merged.join(closure, ["location_id", "ancestor_id", "depth"], "left_anti").limit(1).count()
         closure = merged
         if changed == 0:
@@ -50,17 +52,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     along label links (pointer doubling) to converge in few rounds.
     """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = (und.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node"))).checkpoint(eager=True)
+    und = stage(und.filter(F.col("src") != F.col("dst")).distinct(), "edges")
+    labels = stage(und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
     for _ in range(max_rounds):
         neighbour = (und.join(labels.withColumnRenamed("node", "dst"), "dst")
                      .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nlabel")))
         step = (labels.join(neighbour, "node", "left")
                 .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        step = (step.join(hop, "label", "left")
-                .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))).checkpoint(eager=True)
+        step = stage(step.join(hop, "label", "left")
+                     .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")), "labels")
         changed = step.join(labels, ["node", "label"], "left_anti").limit(1).count()
         labels = step
         if changed == 0:

@@ -79,3 +79,32 @@ def test_event_view_stream_equals_batch(spark, test_data_root, scratch):
     got = stream_event_view(spark, src, f"{scratch}/view", file_glob="*.parquet", max_files=1)
     batch = view_event(load_current_documents(spark, base))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_dose_count_stream_equals_batch_across_restarts(spark, test_data_root, scratch):
+    from vaxgrid.streaming.jobs import _dose_candidates, daily_dose_counts, stream_daily_dose_counts
+
+    base = str(test_data_root / "sf0.001")
+    store = read_table(spark, base, "doc_store")
+    src = f"{scratch}/docs"
+    _split(store.filter(F.col("seq") % 3 != 0), src, 3, "seq")
+    out = f"{scratch}/doses"
+    stream_daily_dose_counts(spark, src, out, file_glob="*.parquet", max_files=1)
+    # The rest arrives after a restart, including later revisions of documents already counted.
+    _split(store.filter(F.col("seq") % 3 == 0), f"{scratch}/late", 2, "seq")
+    spark.read.parquet(f"{scratch}/late").write.mode("append").parquet(src)
+    got = stream_daily_dose_counts(spark, src, out, file_glob="*.parquet", max_files=1)
+    batch = daily_dose_counts(_dose_candidates(store))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_document_upserts_are_batch_independent(spark, test_data_root, scratch):
+    from vaxgrid.streaming.jobs import stream_document_upserts
+
+    base = str(test_data_root / "sf0.001")
+    messages = read_table(spark, base, "messages")
+    one = stream_document_upserts(spark, base, f"{scratch}/a")
+    src = f"{scratch}/msgs"
+    _split(messages, src, 4, "msg_id")
+    many = stream_document_upserts(spark, base, f"{scratch}/b", file_glob="*.parquet", max_files=1, source_dir=src)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)

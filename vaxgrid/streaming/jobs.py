@@ -80,11 +80,16 @@ def current_from_uploads(spark: SparkSession, uploads: DataFrame, base_dir: str)
 
 
 def stream_document_upserts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            file_glob: str | None = "messages.parquet", max_files: int | None = None) -> DataFrame:
-    """Keep the document table current from arriving upload batches and the stored documents."""
+                            file_glob: str | None = "messages.parquet", max_files: int | None = None,
+                            source_dir: str | None = None) -> DataFrame:
+    """Keep the document table current from arriving upload batches and the stored documents.
+
+    Messages stream from ``source_dir`` (default: the table folder); the stored documents
+    are read from ``base_dir``.
+    """
     root = work_dir(spark, "stream_document_upserts", out_dir)
     sinks = {"uploads": f"{root}/uploads", "failures": f"{root}/failures"}
-    stream = file_stream(spark, base_dir, MESSAGE_SCHEMA, file_glob, max_files)
+    stream = file_stream(spark, source_dir or base_dir, MESSAGE_SCHEMA, file_glob, max_files)
     run_batches(stream, lambda b: {"uploads": _upload_candidates(b), "failures": upload_failures(b)}, sinks,
                 f"{root}/checkpoint", "stream_document_upserts")
     return current_from_uploads(spark, read_sink(spark, sinks["uploads"], UPSERT_SCHEMA), base_dir)

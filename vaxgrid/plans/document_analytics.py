@@ -126,15 +126,17 @@ def sync_changes_since(events: DataFrame, locations: DataFrame, cursor: int, pag
         "event_id", "server_version", "base_entity_id", "event_type", "location_id")
 
 
-SYNC_TEST_LOCATIONS = list(range(301, 308))
-SYNC_TEST_CURSOR = 1546300800000
+# A device's standing request: the locations with ids 301 to 307, and a version cursor
+# at 2019-01-01 00:00 UTC (epoch milliseconds).
+DEFAULT_SYNC_LOCATION_IDS = list(range(301, 308))
+DEFAULT_SYNC_CURSOR = 1546300800000
 
 
 def sync_changes_since_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     locs = read_table(spark, sf_dir, "location", ["location_id", "uuid"]).filter(
-        F.col("location_id").isin(*SYNC_TEST_LOCATIONS))
+        F.col("location_id").isin(*DEFAULT_SYNC_LOCATION_IDS))
     events = view_event(load_current_documents(spark, sf_dir))
-    return sync_changes_since(events, locs, SYNC_TEST_CURSOR)
+    return sync_changes_since(events, locs, DEFAULT_SYNC_CURSOR)
 
 
 def held_ids(parsed: DataFrame) -> DataFrame:

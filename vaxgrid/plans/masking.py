@@ -76,7 +76,7 @@ def mask_client_metadata(docs: DataFrame, mapping: DataFrame, names: DataFrame,
     key = F.col("original_id")
     return rows.select(
         "original_id", "base_entity_id",
-        surrogate_uuid(secret, "openmrs", key).alias("openmrs_uuid"),
+        surrogate_uuid(secret, "clinical-uuid", key).alias("openmrs_uuid"),
         F.col("masked_first").alias("first_name"), F.col("masked_last").alias("last_name"),
         surrogate_timestamp_text(secret, "birth", key, BIRTH_START, BIRTH_DAYS).alias("birth_date"),
         surrogate_int(secret, "unique", key, 10_000_000, 99_999_999).cast("string").alias("unique_id"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import math
 import os
 from pathlib import Path
@@ -31,9 +32,19 @@ def duckdb_rows(sql: str, base_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _canonical_json(text: str):
+    """JSON object or array text in a canonical spelling (key order and spacing ignored)."""
+    try:
+        return json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"))
+    except ValueError:
+        return text
+
+
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, str) and v[:1] in "{[":
+        return _canonical_json(v)
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):

@@ -102,3 +102,22 @@ def test_no_cartesian_or_python_udf_in_flagship_plan(spark, test_data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_growth_band_modes(spark):
+    import datetime as dt
+
+    from vaxgrid.plans.activity import growth_flags
+
+    # A child of exactly 23 completed months at the run date, weighed twice without gain.
+    enc = spark.createDataFrame([(1, 2, 9, dt.datetime(2020, 6, 1), 0), (2, 2, 9, dt.datetime(2020, 7, 1), 0)],
+                                "encounter_id long, encounter_type int, patient_id long, "
+                                "encounter_datetime timestamp_ntz, voided int")
+    obs = spark.createDataFrame([(11, 1, 9, 5089, dt.datetime(2020, 6, 1), 8.0), (12, 2, 9, 5089, dt.datetime(2020, 7, 1), 8.0)],
+                                "obs_id long, encounter_id long, person_id long, concept_id long, "
+                                "obs_datetime timestamp_ntz, value_numeric double")
+    persons = spark.createDataFrame([(9, dt.date(2019, 2, 10))], "person_id long, birthdate date")
+    fixed = {r.encounter_datetime.month: r for r in growth_flags(enc, obs, persons).collect()}
+    literal = {r.encounter_datetime.month: r for r in growth_flags(enc, obs, persons, literal=True).collect()}
+    assert fixed[7].weighed_0_23 == 1 and fixed[7].no_gain_0_23 == 1 and fixed[6].no_gain_0_23 is None
+    assert literal[7].weighed_24_59 == 1 and literal[7].no_gain_24_59 == 1 and literal[7].weighed_0_23 is None

@@ -109,11 +109,13 @@ def activity_attendance(encounters: DataFrame, obs: DataFrame, persons: DataFram
     )
 
 
-def growth_flags(encounters: DataFrame, obs: DataFrame, persons: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+def growth_flags(encounters: DataFrame, obs: DataFrame, persons: DataFrame, as_of: _dt.date = AS_OF,
+                 literal: bool = False) -> DataFrame:
     """Weighed and no-weight-gain flags per child and visit time.
 
     The previous weight is the strictly earlier weighing with the highest encounter id
-    (then obs id), not the latest in time, so back-dated entries are honoured.
+    (then obs id), not the latest in time, so back-dated entries are honoured. Bands are
+    0-23 and 24-59 months; ``literal`` uses the original job's under-23 and 23-59 coding.
     """
     weights = obs.filter(F.col("concept_id") == codes.CONCEPT_WEIGHT)
     live = encounters.filter(F.col("voided") == 0).select("encounter_id", "encounter_type", "patient_id",
@@ -132,8 +134,9 @@ def growth_flags(encounters: DataFrame, obs: DataFrame, persons: DataFrame, as_o
                          ["encounter_id", "obs_id"], "hist_weight", "previous_weight")
     rows = rows.join(persons.select(F.col("person_id").alias("patient_id"), "birthdate"), "patient_id", "left")
     age = completed_months(F.col("birthdate"), F.lit(as_of))
-    young = age < 24
-    older = (age >= 24) & (age <= 59)
+    split = 23 if literal else 24
+    young = age < split
+    older = (age >= split) & (age <= 59)
     no_gain = (F.col("is_growth") == 1) & ((F.col("weight") - F.col("previous_weight")) <= 0)
     return rows.select(
         "patient_id", "encounter_datetime", "weight", "previous_weight",

@@ -224,8 +224,12 @@ REGISTRATION_COLUMNS = [
 
 def registration_report(persons: DataFrame, names: DataFrame, identifiers: DataFrame, encounters: DataFrame,
                         obs: DataFrame, locations: DataFrame, providers: DataFrame,
-                        concept_names: DataFrame, fits: bool = False) -> DataFrame:
-    """One row per registered child (type-17 identifier, voided or not) with registration details."""
+                        concept_names: DataFrame, fits: bool = False, literal: bool = False) -> DataFrame:
+    """One row per registered child (type-17 identifier, voided or not) with registration details.
+
+    ``literal`` reproduces the original job's cut of the first three characters of every
+    resolved birth-facility name, prefixed or not.
+    """
     seed = child_register_ids(identifiers, live_only=False).withColumnRenamed("patient_id", "person_id")
 
     reg_obs = (
@@ -266,8 +270,9 @@ def registration_report(persons: DataFrame, names: DataFrame, identifiers: DataF
     hiv_names = maybe_broadcast(english.filter(F.col("concept_name_type") == "FULLY_SPECIFIED")
                                   .groupBy(F.col("concept_id").alias("hiv_answer"))
                                   .agg(F.min_by("name", "concept_name_id").alias("hiv_exposure")), fits)
+    facility_name = F.substring("name", 4, 1 << 30) if literal else strip_prefix(F.col("name"))
     by_uuid = maybe_broadcast(locations.select(F.col("uuid").alias("birth_facility_text"),
-                                                 strip_prefix(F.col("name")).alias("birth_facility_name")), fits)
+                                               facility_name.alias("birth_facility_name")), fits)
     facilities = maybe_broadcast(clinical_facility_dimension(locations).select(
         F.col("location_id").alias("facility_id"), F.col("district_name").alias("district"),
         F.col("province_name").alias("province")), fits)

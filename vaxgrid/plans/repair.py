@@ -49,11 +49,13 @@ def duplicate_encounter_groups_query(spark: SparkSession, sf_dir: str) -> DataFr
 
 
 def void_duplicates(encounters: DataFrame, groups: DataFrame, known_uuids: DataFrame,
-                    as_of: _dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+                    as_of: _dt.datetime = AS_OF, literal: bool = False) -> tuple[DataFrame, DataFrame]:
     """(updated encounter table, voided encounter ids).
 
     In each duplicate set, members whose uuid the document store does not know are
     voided; if no member is known, the lowest id stays and the others are voided.
+    ``literal`` voids every unknown member, so a set with no known member loses them all
+    (pass groups that include singletons to reproduce the original clean-up fully).
     """
     members = groups.select("encounter_ids", F.explode(F.split("encounter_ids", ",")).alias("eid")).select(
         "encounter_ids", F.col("eid").cast("bigint").alias("encounter_id"))
@@ -64,7 +66,8 @@ def void_duplicates(encounters: DataFrame, groups: DataFrame, known_uuids: DataF
     per_set = members.groupBy("encounter_ids").agg(F.max("known").alias("any_known"),
                                                    F.min("encounter_id").alias("lowest"))
     decided = members.join(per_set, "encounter_ids").withColumn(
-        "void", F.when(F.col("any_known"), ~F.col("known")).otherwise(F.col("encounter_id") != F.col("lowest")))
+        "void", ~F.col("known") if literal else
+        F.when(F.col("any_known"), ~F.col("known")).otherwise(F.col("encounter_id") != F.col("lowest")))
     voided = decided.filter("void").select("encounter_id").distinct()
     flagged = voided.withColumn("_void", F.lit(True))
     out = encounters.join(flagged, "encounter_id", "left")

@@ -68,20 +68,39 @@ def read_doc_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw
 
 
-def parse_documents(raw: DataFrame, keep_text: bool = False) -> DataFrame:
-    """One row per store row: ``seq``, ``ok`` (parses as an object) and the document fields.
+def narrow_schema(fields: set[str], obs_fields: set[str]) -> T.StructType:
+    """The document schema restricted to ``fields`` (and, inside ``obs``, to ``obs_fields``).
+
+    Parsing against a narrower schema skips the other members; malformed text is still
+    rejected because the parser reads through every member it skips.
+    """
+    keep = set(fields) | {"_id", "serverVersion", CORRUPT}
+    out = []
+    for f in DOCUMENT_SCHEMA.fields:
+        if f.name not in keep:
+            continue
+        if f.name == "obs":
+            obs = T.StructType([e for e in OBS_SCHEMA.fields if e.name in obs_fields])
+            out.append(T.StructField("obs", T.ArrayType(obs)))
+        else:
+            out.append(f)
+    return T.StructType(out)
+
+
+def parse_documents(raw: DataFrame, keep_text: bool = False, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
+    """One row per store row: ``seq``, ``doc_ok`` (parses as an object) and the document fields.
 
     ``sv`` is the numeric ``serverVersion`` (NULL when missing or not a whole number).
-    With ``keep_text`` the raw ``doc`` column is kept as well.
+    With ``keep_text`` the raw ``doc`` column is kept as well. ``schema`` may be a
+    ``narrow_schema`` when only some members are needed.
     """
-    d = F.from_json(F.col("doc"), DOCUMENT_SCHEMA, _PARSE_OPTIONS)
-    cols = [F.col("seq"), d.alias("d")] + ([F.col("doc")] if keep_text else [])
-    parsed = raw.select(*cols)
+    d = F.from_json(F.col("doc"), schema, _PARSE_OPTIONS)
+    parsed = raw.select(F.col("seq"), d.alias("d"), F.col("doc"))
     ok = F.col("doc_ok")
     out = parsed.select(
         "seq",
-        (F.col("d").isNotNull() & F.col(f"d.{CORRUPT}").isNull()).alias("doc_ok"),
-        *[F.col(f"d.{f.name}").alias(f.name) for f in DOCUMENT_SCHEMA.fields if f.name != CORRUPT],
+        (F.col("doc").isNotNull() & F.col(f"d.{CORRUPT}").isNull()).alias("doc_ok"),
+        *[F.col(f"d.{f.name}").alias(f.name) for f in schema.fields if f.name != CORRUPT],
         *([F.col("doc")] if keep_text else []),
     )
     return out.withColumn("sv", F.when(ok, F.expr("try_cast(serverVersion AS BIGINT)")))

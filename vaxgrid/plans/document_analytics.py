@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxgrid.functions.dates import wall_clock_date, month_start
-from vaxgrid.plans.document_views import view_client, view_event
-from vaxgrid.sources.documents import load_current_documents, parse_documents, read_doc_store
+from vaxgrid.plans.document_views import CLIENT_FIELDS, current_event_documents, documents_with, view_client, view_event
+from vaxgrid.sources.documents import parse_documents, read_doc_store
 from vaxgrid.sources.messages import read_messages, validation_claims
 from vaxgrid.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def resubmitted_events(events: DataFrame) -> DataFrame:
 
 
 def resubmitted_events_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return resubmitted_events(view_event(load_current_documents(spark, sf_dir)))
+    return resubmitted_events(view_event(current_event_documents(spark, sf_dir)))
 
 
 def provider_monthly_activity(events: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def provider_monthly_activity(events: DataFrame) -> DataFrame:
 
 
 def provider_monthly_activity_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return provider_monthly_activity(view_event(load_current_documents(spark, sf_dir)))
+    return provider_monthly_activity(view_event(current_event_documents(spark, sf_dir)))
 
 
 def _norm_name(c) -> F.Column:
@@ -70,7 +70,7 @@ def duplicate_client_candidates(clients: DataFrame) -> DataFrame:
 
 
 def duplicate_client_candidates_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return duplicate_client_candidates(view_client(load_current_documents(spark, sf_dir)))
+    return duplicate_client_candidates(view_client(documents_with(spark, sf_dir, CLIENT_FIELDS)))
 
 
 def sync_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -88,7 +88,7 @@ def sync_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def sync_lag_quantiles_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    events = view_event(load_current_documents(spark, sf_dir))
+    events = view_event(current_event_documents(spark, sf_dir))
     return sync_lag_quantiles(events.filter(F.col("event_date").isNotNull()))
 
 
@@ -106,7 +106,7 @@ def encounter_document_reconciliation(encounters: DataFrame, events: DataFrame)
 def encounter_document_reconciliation_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encounter_document_reconciliation(
         read_table(spark, sf_dir, "encounter", ["encounter_id", "uuid"]),
-        view_event(load_current_documents(spark, sf_dir)))
+        view_event(current_event_documents(spark, sf_dir)))
 
 
 def sync_changes_since(events: DataFrame, locations: DataFrame, cursor: int, page_size: int = 500) -> DataFrame:
@@ -135,7 +135,7 @@ DEFAULT_SYNC_CURSOR = 1546300800000
 def sync_changes_since_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     locs = read_table(spark, sf_dir, "location", ["location_id", "uuid"]).filter(
         F.col("location_id").isin(*DEFAULT_SYNC_LOCATION_IDS))
-    events = view_event(load_current_documents(spark, sf_dir))
+    events = view_event(current_event_documents(spark, sf_dir))
     return sync_changes_since(events, locs, DEFAULT_SYNC_CURSOR)
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxgrid.sources.documents import load_current_documents
+from vaxgrid.sources.documents import current_documents, narrow_schema, parse_documents, read_doc_store
 
 
 def _event_type_is(*types: str, require_event: bool = True) -> Column:
@@ -123,21 +123,41 @@ def event_obs(docs: DataFrame, kind: str, with_position: bool = False) -> DataFr
     )
 
 
-def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_current_documents(spark, sf_dir)
+# Members each view reads; parsing against only these skips the rest of every document.
+EVENT_FIELDS = {"type", "eventType", "formSubmissionId", "baseEntityId", "eventDate", "providerId", "locationId",
+                "dateCreated", "identifiers"}
+CLIENT_FIELDS = {"type", "baseEntityId", "dateCreated", "identifiers", "firstName", "middleName", "lastName",
+                 "gender", "birthdate", "deathdate", "addresses", "attributes", "relationships"}
+HEADER_FIELDS = {"type", "eventType", "baseEntityId", "eventDate", "providerId", "locationId", "dateCreated"}
+OBS_VIEW_FIELDS = {"type", "eventType", "baseEntityId", "obs"}
+OBS_VIEW_MEMBERS = {"formSubmissionField", "values"}
+
+
+def documents_with(spark: SparkSession, sf_dir: str, fields: set[str] | None = None,
+          obs_members: set[str] = frozenset()) -> DataFrame:
+    """Current documents, parsed against only ``fields`` when given."""
+    raw = read_doc_store(spark, sf_dir)
+    parsed = parse_documents(raw) if fields is None else parse_documents(
+        raw, schema=narrow_schema(fields, obs_members))
+    return current_documents(parsed)
+
+
+def current_event_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current documents with the members the event view reads."""
+    return documents_with(spark, sf_dir, EVENT_FIELDS)
 
 
 def view_event_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return view_event(_docs(spark, sf_dir))
+    return view_event(current_event_documents(spark, sf_dir))
 
 
 def view_client_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return view_client(_docs(spark, sf_dir))
+    return view_client(documents_with(spark, sf_dir, CLIENT_FIELDS))
 
 
 def header_query(kind: str):
     def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return event_header(_docs(spark, sf_dir), kind)
+        return event_header(documents_with(spark, sf_dir, HEADER_FIELDS), kind)
     run.__name__ = f"view_{kind}_query"
     run.__doc__ = f"Header rows of {kind.replace('_', ' ')} event documents."
     return run
@@ -145,7 +165,7 @@ def header_query(kind: str):
 
 def obs_query(kind: str):
     def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return event_obs(_docs(spark, sf_dir), kind)
+        return event_obs(documents_with(spark, sf_dir, OBS_VIEW_FIELDS, OBS_VIEW_MEMBERS), kind)
     run.__name__ = f"view_{kind}_obs_query"
     run.__doc__ = f"Observation rows of {kind.replace('_', ' ')} event documents."
     return run

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vaxgrid.functions.dates import wall_clock_date, month_start
 from vaxgrid.plans.document_views import CLIENT_FIELDS, current_event_documents, documents_with, view_client, view_event
-from vaxgrid.sources.documents import parse_documents, read_doc_store
+from vaxgrid.sources.documents import narrow_schema, parse_documents, read_doc_store
 from vaxgrid.sources.messages import read_messages, validation_claims
 from vaxgrid.sources.tables import read_table
 
@@ -155,5 +155,6 @@ def missing_sync_ids(claims: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def missing_sync_ids_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    fields = narrow_schema({"type", "baseEntityId", "formSubmissionId"}, set())
     return missing_sync_ids(validation_claims(read_messages(spark, sf_dir)),
-                            parse_documents(read_doc_store(spark, sf_dir)))
+                            parse_documents(read_doc_store(spark, sf_dir), schema=fields))

@@ -18,7 +18,7 @@ from vaxgrid.functions.text import hash_id
 from vaxgrid.functions.surrogates import surrogate_int, surrogate_timestamp_text, surrogate_uuid
 from vaxgrid.operators.ranks import number_sorted
 from vaxgrid.plans.document_views import view_client
-from vaxgrid.sources.documents import current_documents, parse_documents, read_doc_store
+from vaxgrid.sources.documents import current_documents, narrow_schema, parse_documents, read_doc_store
 from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import broadcast_checked, read_table
 from vaxgrid.session import work_dir
@@ -36,7 +36,8 @@ def client_id_mapping(parsed: DataFrame, secret: str) -> DataFrame:
 
 
 def client_id_mapping_query(spark: SparkSession, sf_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return client_id_mapping(parse_documents(read_doc_store(spark, sf_dir)), secret)
+    fields = narrow_schema({"type", "baseEntityId"}, set())
+    return client_id_mapping(parse_documents(read_doc_store(spark, sf_dir), schema=fields), secret)
 
 
 def name_pool(names: DataFrame) -> tuple[DataFrame, int]:

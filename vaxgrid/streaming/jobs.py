@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaxgrid.functions.dates import wall_clock_date
-from vaxgrid.plans.document_views import EVENT_VIEWS, view_event
+from vaxgrid.plans.document_views import EVENT_FIELDS, EVENT_VIEWS, view_event
 from vaxgrid.plans.messages import (
     child_name_failures, child_name_messages, contact_status_failures, contact_status_messages,
     unpack_sync_envelopes, upload_failures,
 )
 from vaxgrid.session import work_dir
-from vaxgrid.sources.documents import current_documents, parse_documents, read_doc_store
+from vaxgrid.sources.documents import current_documents, narrow_schema, parse_documents, read_doc_store
 from vaxgrid.streaming.runner import file_stream, read_sink, run_batches
 
 MESSAGE_SCHEMA = T.StructType([
@@ -96,7 +96,7 @@ def stream_document_upserts(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def _parsed_batch(batch: DataFrame) -> DataFrame:
-    return parse_documents(batch)
+    return parse_documents(batch, schema=narrow_schema(EVENT_FIELDS, set()))
 
 
 def stream_event_view(spark: SparkSession, source_dir: str, out_dir: str | None = None,

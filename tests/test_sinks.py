@@ -6,6 +6,8 @@ import csv
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from compare import data_dir
 from vaxgrid.plans.document_store import refresh_document_views
 from vaxgrid.sources.sinks import export_csv, read_snapshot, snapshot_tables
@@ -41,3 +43,18 @@ def test_view_refresh_replaces_on_rerun(spark, scratch):
     second = {r.view_name: r.row_count for r in refresh_document_views(spark, base, scratch).collect()}
     assert len(first) == 14 and first == second
     assert spark.read.parquet(f"{scratch}/views/event").count() == first["event"]
+
+
+def test_visit_export_headers(spark):
+    from vaxgrid.plans.exports import visit_export_columns
+
+    df = spark.createDataFrame([(dt.date(2020, 1, 1), "F")], "date_of_birth date, gender string")
+    for c in ["encounter_date", "zeir_id", "mother_id", "child_hiv_expo", "facility_name", "district_name",
+              "province_name", "provider_name", "visit_id", "child_weighed", "child_weight", "z_score", "bcg_1",
+              "opv_0", "opv_1", "pcv_1", "pentavalent_1", "rota_1", "opv_2", "pcv_2", "pentavalent_2", "rota_2",
+              "opv_3", "pcv_3", "pentavalent_3", "measles_1", "mr_1", "opv_4", "measles_2", "mr_2", "bcg_2",
+              "vitamin_a", "mebendezol", "itn"]:
+        df = df.withColumn(c, F.lit(None))
+    fixed = visit_export_columns(df).first()
+    literal = visit_export_columns(df, literal=True).first()
+    assert fixed["Date of Birth"] == dt.date(2020, 1, 1) and literal["Date of Birth"] == "F"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaxgrid.session import stage
 
 
-def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_closure(nodes: DataFrame) -> DataFrame:
     """(location_id, ancestor_id, depth) for every ancestor reachable by parent links.
 
     ``nodes`` has ``location_id`` and ``parent_location``. Links to ids that name no node
@@ -28,7 +28,7 @@ def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
              .select("location_id", F.col("parent_location").alias("ancestor_id"), F.lit(1).alias("depth"))
              .filter(F.col("location_id") != F.col("ancestor_id")))
     closure = stage(edges, "closure")
-    for _ in range(max_rounds):
+    while True:
         a = closure.alias("a")
         b = closure.alias("b")
         longer = (a.join(b, F.col("a.ancestor_id") == F.col("b.location_id"))
@@ -44,26 +44,30 @@ def ancestor_closure(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     return closure.select("location_id", "ancestor_id", F.col("depth").cast("int"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node id reachable.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node in an undirected edge list; component is the smallest node reachable.
 
-    Min-label propagation over an undirected edge list ``(src, dst)``: each round every
-    node takes the smallest label among itself and its neighbours, then labels jump
-    along label links (pointer doubling) to converge in few rounds.
+    Alternates two steps until the edges stay as they are: every node hands its larger
+    neighbours to its smallest one, then its smaller neighbours and itself (large-star and
+    small-star, Kiveris et al., 2014). The edges end up as one star per component after a
+    number of rounds that grows with the logarithm of the size, whatever the numbering.
+    A node whose only edge leads to itself is a component. NULL ends are ignored.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = stage(und.filter(F.col("src") != F.col("dst")).distinct(), "edges")
-    labels = stage(und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
-    for _ in range(max_rounds):
-        neighbour = (und.join(labels.withColumnRenamed("node", "dst"), "dst")
-                     .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nlabel")))
-        step = (labels.join(neighbour, "node", "left")
-                .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        step = stage(step.join(hop, "label", "left")
-                     .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")), "labels")
-        changed = step.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = step
-        if changed == 0:
+    given = stage(edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL").distinct(), "edges")
+    down = given.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    before = None
+    while True:
+        down = stage(down, "stars")
+        now = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before or now[0] == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+        both = down.unionByName(down.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
+        down = (both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+                .distinct())
+        least = down.groupBy("src").agg(F.min("dst").alias("m"))
+        down = (down.join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).filter("src <> dst")
+                .unionByName(least.select("src", F.col("m").alias("dst"))).distinct())
+    nodes = given.select(F.col("src").alias("node")).union(given.select("dst")).distinct()
+    return nodes.join(down, nodes.node == down.src, "left").select("node", F.coalesce("dst", "node").alias("component"))

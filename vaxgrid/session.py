@@ -6,6 +6,7 @@ names in ``spark.checkpoint.dir``; they never invent a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,27 +29,30 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    """The checkpoint folder set for the session or its context, if any."""
+    return spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; raises if none is set."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    root = _configured_root(spark)
     if not root:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; the jobs need a shared folder for state and staging")
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or set ``default`` when none is set (local runs and tests)."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = default
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
+    """The session's checkpoint folder. A local session without one gets ``default`` or a new temporary folder;
+    on a cluster, where no machine sees another's temporary folder, a missing one is an error."""
+    if not _configured_root(spark):
+        master = spark.sparkContext.master
+        if master.startswith("local") and not master.startswith("local-cluster"):
+            spark.conf.set(CHECKPOINT_KEY, default or tempfile.mkdtemp(prefix="run-"))
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:

@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from vaxgrid.llm.text import bound_arrow_batches
 from vaxgrid.sources.tables import read_table
@@ -120,10 +120,23 @@ def decoder(spark: SparkSession, ranks_path: str) -> Callable[[str], Column]:
 
 
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``docs`` with their packed ids (``ids``) and the bytes decoded from them (``decoded``)."""
+    """``docs`` with their packed ids (``ids``) and the bytes decoded from them (``decoded``).
+
+    Both come from one call, so each task needs one Python worker.
+    """
     bound_arrow_batches(docs.sparkSession)
-    encode, decode = encoder(docs.sparkSession, ranks_path), decoder(docs.sparkSession, ranks_path)
-    return docs.withColumn("ids", encode("text")).withColumn("decoded", decode("ids"))
+    with open(ranks_path, "rb") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    @F.arrow_udf(StructType([StructField("ids", BinaryType()), StructField("decoded", BinaryType())]))
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = [encode_text(text.as_py(), shared.value) for text in batch]
+            decoded = [decode_ids(packed, shared.value) for packed in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return docs.withColumn("_coded", both("text")).withColumns(
+        {"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
 
 
 def ranks_file() -> str:

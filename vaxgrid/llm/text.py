@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 WORD = r"[^ \t\n\x0B\f\r]+"
 
 # Texts go to Python workers in batches of at most this many bytes, whatever their number.
-ARROW_BATCH_BYTES = "16m"
+ARROW_BATCH_BYTES = "4m"
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:

@@ -47,7 +47,7 @@ QUERIES = {
     "duplicate_client_candidates": document_analytics.duplicate_client_candidates_query,
     "child_name_messages": messages.child_name_messages_query,
     "contact_status_messages": messages.contact_status_messages_query,
-    "unpack_sync_envelopes": messages.unpack_sync_envelopes_query,
+    "unpack_sync_envelopes": messages.unpack_sync_envelopes_job,
     "family_groups": hierarchy.family_groups_query,
     "location_ancestry_closure": hierarchy.location_ancestry_closure_query,
     "facility_month_dose_counts": clinical_analytics.facility_month_dose_counts_query,

@@ -22,6 +22,7 @@ def spark():
 
     session = local_session("vaxgrid-tests", cores=8, shuffle_partitions=8)
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    session.conf.set("vaxgrid.masking.secret", "registry-masking-key")  # the one that the reference SQL hashes with
     yield session
     session.stop()
 

@@ -62,10 +62,10 @@ def test_contact_stream_survives_restart(spark, test_data_root, scratch):
     src = f"{scratch}/src"
     _split(messages.filter(F.col("msg_id") % 2 == 0), src, 3, "msg_id")
     out = f"{scratch}/out"
-    stream_contact_status(spark, src, out, file_glob="*.parquet", max_files=1)
+    stream_contact_status(spark, src, out, table=None, max_files=1)
     _split(messages.filter(F.col("msg_id") % 2 == 1), f"{src}/more", 2, "msg_id")
     spark.read.parquet(f"{src}/more").write.mode("append").parquet(src)
-    got = stream_contact_status(spark, src, out, file_glob="*.parquet", max_files=1)
+    got = stream_contact_status(spark, src, out, table=None, max_files=1)
     batch = contact_status_messages(messages)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
 
@@ -76,7 +76,7 @@ def test_event_view_stream_equals_batch(spark, test_data_root, scratch):
     src = f"{scratch}/docs"
     # Documents arrive over four batches; revisions of one id may land in different batches.
     _split(store, src, 4, "seq")
-    got = stream_event_view(spark, src, f"{scratch}/view", file_glob="*.parquet", max_files=1)
+    got = stream_event_view(spark, src, f"{scratch}/view", table=None, max_files=1)
     batch = view_event(load_current_documents(spark, base))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
 
@@ -89,11 +89,11 @@ def test_dose_count_stream_equals_batch_across_restarts(spark, test_data_root, s
     src = f"{scratch}/docs"
     _split(store.filter(F.col("seq") % 3 != 0), src, 3, "seq")
     out = f"{scratch}/doses"
-    stream_daily_dose_counts(spark, src, out, file_glob="*.parquet", max_files=1)
+    stream_daily_dose_counts(spark, src, out, table=None, max_files=1)
     # The rest arrives after a restart, including later revisions of documents already counted.
     _split(store.filter(F.col("seq") % 3 == 0), f"{scratch}/late", 2, "seq")
     spark.read.parquet(f"{scratch}/late").write.mode("append").parquet(src)
-    got = stream_daily_dose_counts(spark, src, out, file_glob="*.parquet", max_files=1)
+    got = stream_daily_dose_counts(spark, src, out, table=None, max_files=1)
     batch = daily_dose_counts(_dose_candidates(store))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
 
@@ -106,5 +106,5 @@ def test_document_upserts_are_batch_independent(spark, test_data_root, scratch):
     one = stream_document_upserts(spark, base, f"{scratch}/a")
     src = f"{scratch}/msgs"
     _split(messages, src, 4, "msg_id")
-    many = stream_document_upserts(spark, base, f"{scratch}/b", file_glob="*.parquet", max_files=1, source_dir=src)
+    many = stream_document_upserts(spark, base, f"{scratch}/b", table=None, max_files=1, source_dir=src)
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)

@@ -23,11 +23,20 @@ from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import broadcast_checked, read_table
 from vaxgrid.session import work_dir
 
-DEFAULT_SECRET = "registry-masking-key"
+SECRET_KEY = "vaxgrid.masking.secret"
 BIRTH_START = "2014-01-10 00:00:00"
 BIRTH_DAYS = 1546
 
 
+def masking_secret(spark: SparkSession, secret: str | None) -> str:
+    """``secret``, or else the one that the session's setting ``vaxgrid.masking.secret`` holds. There is no default:
+    whoever knows the secret can recompute the id mapping."""
+    secret = secret or spark.conf.get(SECRET_KEY, None)
+    if not secret:
+        raise ValueError(f"pass a secret or set {SECRET_KEY}")
+    return secret
+
+
 def client_id_mapping(parsed: DataFrame, secret: str) -> DataFrame:
     """Every distinct client entity id to a keyed version-4 uuid."""
     ids = (parsed.filter(F.col("doc_ok") & (F.col("type") == "Client") & F.col("baseEntityId").isNotNull())
@@ -35,7 +44,8 @@ def client_id_mapping(parsed: DataFrame, secret: str) -> DataFrame:
     return ids.withColumn("generated_id", surrogate_uuid(secret, "entity", F.col("original_id")))
 
 
-def client_id_mapping_query(spark: SparkSession, sf_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def client_id_mapping_query(spark: SparkSession, sf_dir: str, secret: str | None = None) -> DataFrame:
+    secret = masking_secret(spark, secret)
     fields = narrow_schema({"type", "baseEntityId"}, set())
     return client_id_mapping(parse_documents(read_doc_store(spark, sf_dir), schema=fields), secret)
 
@@ -92,7 +102,8 @@ def _inputs(spark: SparkSession, sf_dir: str):
     return raw, parsed, names
 
 
-def mask_client_metadata_query(spark: SparkSession, sf_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def mask_client_metadata_query(spark: SparkSession, sf_dir: str, secret: str | None = None) -> DataFrame:
+    secret = masking_secret(spark, secret)
     raw, parsed, names = _inputs(spark, sf_dir)
     return mask_client_metadata(current_documents(parsed), client_id_mapping(parsed, secret), names, secret)
 
@@ -167,7 +178,8 @@ def mask_client_documents(raw: DataFrame, metadata: DataFrame, secret: str) -> D
                        .alias("doc"))
 
 
-def mask_client_documents_query(spark: SparkSession, sf_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def mask_client_documents_query(spark: SparkSession, sf_dir: str, secret: str | None = None) -> DataFrame:
+    secret = masking_secret(spark, secret)
     raw, parsed, names = _inputs(spark, sf_dir)
     meta = mask_client_metadata(current_documents(parsed), client_id_mapping(parsed, secret), names, secret)
     return mask_client_documents(raw, meta, secret)
@@ -182,7 +194,8 @@ def remap_client_references(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     return rows.select("seq", F.when(F.col("generated_id").isNotNull(), edited).otherwise(F.col("doc")).alias("doc"))
 
 
-def remap_client_references_query(spark: SparkSession, sf_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+def remap_client_references_query(spark: SparkSession, sf_dir: str, secret: str | None = None) -> DataFrame:
+    secret = masking_secret(spark, secret)
     raw, parsed, _ = _inputs(spark, sf_dir)
     return remap_client_references(raw, client_id_mapping(parsed, secret))
 
@@ -198,12 +211,13 @@ def pseudonymise_documents(raw: DataFrame, metadata: DataFrame, mapping: DataFra
     """All three document rewrites in one parse: masked clients, remapped events, hashed ids.
 
     Client and event documents both look up their ``baseEntityId`` in one combined table
-    (mapping plus masked metadata), so the store is shuffled once for the lookup.
+    (mapping plus masked metadata), so the store is shuffled once for the lookup. A client without
+    current metadata, such as an old revision under another entity id, gets JSON nulls instead.
     """
     lookup = mapping.join(metadata.drop("base_entity_id"), "original_id", "left").withColumnRenamed(
         "generated_id", "new_entity")
     rows = _as_maps(raw).withColumn("original_id", F.col("_entity")).join(lookup, "original_id", "left")
-    client = F.coalesce(F.col("_kind") == "Client", F.lit(False)) & F.col("unique_id").isNotNull()
+    client = F.coalesce(F.col("_kind") == "Client", F.lit(False))
     event = F.coalesce(F.col("_kind") == "Event", F.lit(False)) & F.col("new_entity").isNotNull()
     m = F.col("m")
     step = (F.when(client, _masked_client(m, secret))
@@ -217,17 +231,18 @@ def mask_document_ids_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mask_document_ids(read_doc_store(spark, sf_dir))
 
 
-def pseudonymise_registry(spark: SparkSession, sf_dir: str, secret: str = DEFAULT_SECRET,
+def pseudonymise_registry(spark: SparkSession, sf_dir: str, secret: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Whole job: map ids, mask clients, remap events, hash document ids; the mapping is not kept.
 
-    The id mapping is a keyed projection of the client ids, recomputed wherever it is
-    joined and never written, so nothing links masked ids back once the job ends.
-    Writes the masked client metadata and document store; returns the store (seq, doc).
+    Writes the masked client metadata, without the original ids, and the document store; returns
+    the store (seq, doc). Documents that can't be parsed can't be masked either and are left out.
     """
+    secret = masking_secret(spark, secret)
     root = work_dir(spark, "pseudonymise", out_dir)
     raw, parsed, names = _inputs(spark, sf_dir)
     mapping = client_id_mapping(parsed, secret)
-    meta = overwrite_table(mask_client_metadata(current_documents(parsed), mapping, names, secret),
-                           f"{root}/client_metadata")
-    return overwrite_table(pseudonymise_documents(raw, meta, mapping, secret), f"{root}/doc_store")
+    meta = mask_client_metadata(current_documents(parsed), mapping, names, secret)
+    overwrite_table(meta.drop("original_id"), f"{root}/client_metadata")
+    readable = raw.filter(F.try_parse_json("doc").isNotNull())
+    return overwrite_table(pseudonymise_documents(readable, meta, mapping, secret), f"{root}/doc_store")

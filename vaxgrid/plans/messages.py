@@ -85,8 +85,11 @@ def upload_failures(messages: DataFrame) -> DataFrame:
     return channel(messages, "sync_upload", "stock_upload").filter(~is_object(body()))
 
 
-def unpack_sync_envelopes_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return unpack_sync_envelopes(read_messages(spark, sf_dir))
+def unpack_sync_envelopes_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job: set aside upload messages that do not parse, and return the documents of the others."""
+    messages = read_messages(spark, sf_dir)
+    overwrite_table(upload_failures(messages), f"{work_dir(spark, 'uploads', out_dir)}/quarantine")
+    return unpack_sync_envelopes(messages)
 
 
 STOCK_FIELDS = [("type", "string"), ("providerid", "string"), ("vaccine_type_id", "string"),
@@ -145,15 +148,30 @@ def link_photo_files(files: DataFrame, identifiers: DataFrame, persons: DataFram
     return rows, unmatched
 
 
+def person_attributes_with_photos(persons: DataFrame, rows: DataFrame) -> DataFrame:
+    """All person attributes after the upsert of ``rows``: (person_id, the attribute's fields)."""
+    flat = persons.select("person_id", F.explode("attributes").alias("a")).select("person_id", "a.*")
+    new = rows.select("person_id", F.col("person_attribute_id").alias("_id"), F.col("value").alias("_value"))
+    changed = (flat.join(new, (flat.person_id == new.person_id) & (F.col("person_attribute_id") == F.col("_id")), "left")
+               .withColumn("value", F.coalesce("_value", "value")).drop(new.person_id).drop("_id", "_value"))
+    inserted = rows.filter("is_new").select("person_id", "person_attribute_id", "person_attribute_type_id", "value")
+    return changed.unionByName(inserted.withColumn("voided", F.lit(0)), allowMissingColumns=True)
+
+
 def link_photo_files_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job: upsert photo attributes, write them and the unmatched file list."""
+    """Whole job: write all person attributes with the photos updated or added, and the unmatched file names.
+
+    Returns the photo attributes that changed or were added.
+    """
     root = work_dir(spark, "photo_links", out_dir)
+    persons = read_table(spark, sf_dir, "person", ["person_id", "attributes"])
     rows, unmatched = link_photo_files(
         photo_files(read_messages(spark, sf_dir)),
-        read_table(spark, sf_dir, "patient_identifier", ["identifier", "patient_id"]),
-        read_table(spark, sf_dir, "person", ["person_id", "attributes"]))
+        read_table(spark, sf_dir, "patient_identifier", ["identifier", "patient_id"]), persons)
     unmatched.write.mode("overwrite").parquet(f"{root}/unmatched_files")
-    return overwrite_table(rows, f"{root}/photo_attributes")
+    rows = overwrite_table(rows, f"{root}/photo_attributes")
+    overwrite_table(person_attributes_with_photos(persons, rows), f"{root}/person_attribute")
+    return rows
 
 
 def contact_status_messages_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 ``doc_store(seq, doc)`` holds one raw JSON text per row. Documents are parsed with
 ``from_json`` against ``DOCUMENT_SCHEMA``; every scalar is read as text, so strings
 keep their stored spelling and numbers and booleans keep their JSON spelling.
-Rows that are not JSON objects land in ``_corrupt_record`` and go to a rejects frame.
+Rows that are not JSON objects go to a rejects frame.
 The store is append-only: the current state keeps, per ``_id``, the highest numeric
 ``serverVersion`` (missing counts as lowest), ties to the highest ``seq``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,17 @@ DOCUMENT_SCHEMA = T.StructType(
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def is_json_object(text: Column) -> Column:
+    """True if the whole text is one JSON object and nothing else; false for NULL.
+
+    The parser stops at the end of a value, so the text is put inside an array and inside an
+    object: what follows a first value can close one of them, but not both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"_":'), text, F.lit("}"))) == F.array(F.lit("_"))
+    return F.coalesce(F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{") & alone & whole, F.lit(False))
+
+
 def read_doc_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw store rows. Parsing JSON is the costly step, so when the files give fewer
     splits than the session has cores, rows are spread round-robin before parsing."""
@@ -88,7 +99,9 @@ def narrow_schema(fields: set[str], obs_fields: set[str]) -> T.StructType:
 
 
 def parse_documents(raw: DataFrame, keep_text: bool = False, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
-    """One row per store row: ``seq``, ``doc_ok`` (parses as an object) and the document fields.
+    """One row per store row: ``seq``, ``doc_ok`` (the whole text is a JSON object) and the document fields.
+
+    Whether a row counts does not depend on ``schema``; a member of another shape than declared is NULL.
 
     ``sv`` is the numeric ``serverVersion`` (NULL when missing or not a whole number).
     With ``keep_text`` the raw ``doc`` column is kept as well. ``schema`` may be a
@@ -99,7 +112,7 @@ def parse_documents(raw: DataFrame, keep_text: bool = False, schema: T.StructTyp
     ok = F.col("doc_ok")
     out = parsed.select(
         "seq",
-        (F.col("doc").isNotNull() & F.col(f"d.{CORRUPT}").isNull()).alias("doc_ok"),
+        is_json_object(F.col("doc")).alias("doc_ok"),
         *[F.col(f"d.{f.name}").alias(f.name) for f in schema.fields if f.name != CORRUPT],
         *([F.col("doc")] if keep_text else []),
     )

@@ -76,7 +76,7 @@ def read_name_pool(spark: SparkSession, path: str) -> DataFrame:
 
 def list_image_files(spark: SparkSession, directory: str) -> DataFrame:
     """Top-level .jpg/.png file names (any case) of a folder, as (path, file_name, base)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{jpg,JPG,jpeg,png,PNG,Jpg,Png}")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{[jJ][pP][gG],[pP][nN][gG]}")
              .option("recursiveFileLookup", False).load(directory).select("path"))
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     return files.select("path", name.alias("file_name"),

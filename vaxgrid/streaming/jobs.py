@@ -30,11 +30,11 @@ MESSAGE_SCHEMA = T.StructType([
 DOC_STORE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("doc", T.StringType())])
 
 
-def _stateless_stream(spark: SparkSession, source_dir: str, out_dir: str | None, job: str, file_glob: str | None,
+def _stateless_stream(spark: SparkSession, source_dir: str, out_dir: str | None, job: str, table: str | None,
                       max_files: int | None, transform, failures) -> DataFrame:
     root = work_dir(spark, job, out_dir)
     sinks = {"rows": f"{root}/rows", "failures": f"{root}/failures"}
-    stream = file_stream(spark, source_dir, MESSAGE_SCHEMA, file_glob, max_files)
+    stream = file_stream(spark, source_dir, MESSAGE_SCHEMA, table, max_files)
     run_batches(stream, lambda b: {"rows": transform(b), "failures": failures(b)}, sinks,
                 f"{root}/checkpoint", job)
     empty = spark.createDataFrame([], MESSAGE_SCHEMA)
@@ -42,16 +42,16 @@ def _stateless_stream(spark: SparkSession, source_dir: str, out_dir: str | None,
 
 
 def stream_contact_status(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                          file_glob: str | None = "messages.parquet", max_files: int | None = None) -> DataFrame:
+                          table: str | None = "messages", max_files: int | None = None) -> DataFrame:
     """Reshape arriving contact-status messages; unparsable ones go to the failure output."""
-    return _stateless_stream(spark, source_dir, out_dir, "stream_contact_status", file_glob, max_files,
+    return _stateless_stream(spark, source_dir, out_dir, "stream_contact_status", table, max_files,
                              contact_status_messages, contact_status_failures)
 
 
 def stream_child_names(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                       file_glob: str | None = "messages.parquet", max_files: int | None = None) -> DataFrame:
+                       table: str | None = "messages", max_files: int | None = None) -> DataFrame:
     """Produce child full-name rows from arriving messages; unparsable ones go to the failure output."""
-    return _stateless_stream(spark, source_dir, out_dir, "stream_child_names", file_glob, max_files,
+    return _stateless_stream(spark, source_dir, out_dir, "stream_child_names", table, max_files,
                              child_name_messages, child_name_failures)
 
 
@@ -80,7 +80,7 @@ def current_from_uploads(spark: SparkSession, uploads: DataFrame, base_dir: str)
 
 
 def stream_document_upserts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            file_glob: str | None = "messages.parquet", max_files: int | None = None,
+                            table: str | None = "messages", max_files: int | None = None,
                             source_dir: str | None = None) -> DataFrame:
     """Keep the document table current from arriving upload batches and the stored documents.
 
@@ -89,7 +89,7 @@ def stream_document_upserts(spark: SparkSession, base_dir: str, out_dir: str | N
     """
     root = work_dir(spark, "stream_document_upserts", out_dir)
     sinks = {"uploads": f"{root}/uploads", "failures": f"{root}/failures"}
-    stream = file_stream(spark, source_dir or base_dir, MESSAGE_SCHEMA, file_glob, max_files)
+    stream = file_stream(spark, source_dir or base_dir, MESSAGE_SCHEMA, table, max_files)
     run_batches(stream, lambda b: {"uploads": _upload_candidates(b), "failures": upload_failures(b)}, sinks,
                 f"{root}/checkpoint", "stream_document_upserts")
     return current_from_uploads(spark, read_sink(spark, sinks["uploads"], UPSERT_SCHEMA), base_dir)
@@ -100,14 +100,14 @@ def _parsed_batch(batch: DataFrame) -> DataFrame:
 
 
 def stream_event_view(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                      file_glob: str | None = "doc_store.parquet", max_files: int | None = None) -> DataFrame:
+                      table: str | None = "doc_store", max_files: int | None = None) -> DataFrame:
     """Maintain the flattened event view as documents arrive; unparsable documents are set aside.
 
     Each batch appends its parsed documents; the view is the winner per id over all of them.
     """
     root = work_dir(spark, "stream_event_view", out_dir)
     sinks = {"docs": f"{root}/docs", "rejects": f"{root}/rejects"}
-    stream = file_stream(spark, source_dir, DOC_STORE_SCHEMA, file_glob, max_files)
+    stream = file_stream(spark, source_dir, DOC_STORE_SCHEMA, table, max_files)
     run_batches(stream, lambda b: {"docs": _parsed_batch(b).filter(F.col("doc_ok")),
                                    "rejects": b.join(_parsed_batch(b).filter(~F.col("doc_ok")).select("seq"), "seq",
                                                      "left_semi")},
@@ -141,11 +141,11 @@ def daily_dose_counts(candidates: DataFrame) -> DataFrame:
 
 
 def stream_daily_dose_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                             file_glob: str | None = "doc_store.parquet", max_files: int | None = None) -> DataFrame:
+                             table: str | None = "doc_store", max_files: int | None = None) -> DataFrame:
     """Running dose counts per facility location and day from arriving vaccination documents."""
     root = work_dir(spark, "stream_daily_dose_counts", out_dir)
     sinks = {"docs": f"{root}/docs"}
-    stream = file_stream(spark, source_dir, DOC_STORE_SCHEMA, file_glob, max_files)
+    stream = file_stream(spark, source_dir, DOC_STORE_SCHEMA, table, max_files)
     run_batches(stream, lambda b: {"docs": _dose_candidates(b)}, sinks, f"{root}/checkpoint",
                 "stream_daily_dose_counts")
     return daily_dose_counts(read_sink(spark, sinks["docs"], DOSE_SCHEMA))

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None = None,
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, table: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``source_dir`` (optionally filtered by name)."""
+    """A streaming DataFrame over a Parquet table in ``source_dir``, or over all files there if ``table`` is None.
+
+    The braces make the path a pattern, which may match a single file as well as a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{table}.parquet}}" if table else source_dir)
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:

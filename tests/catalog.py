@@ -37,6 +37,9 @@ QUERIES = {
     "sync_changes_since": document_analytics.sync_changes_since_query,
     "duplicate_encounter_groups": repair.duplicate_encounter_groups_query,
     "count_invalid_org_units": repair.count_invalid_org_units_query,
+    "stock_changes_since": stock.stock_changes_since_query,
+    "dose_timeliness_by_facility": clinical_analytics.dose_timeliness_by_facility_query,
+    "activity_dose_matching": activity.activity_dose_matching_query,
     "repair_invalid_org_units": repair.repair_invalid_org_units_query,
     "concept_audit_columns": repair.concept_audit_columns_query,
     "penta_dropout_by_facility": clinical_analytics.penta_dropout_by_facility_query,

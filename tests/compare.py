@@ -12,8 +12,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["doc_store", "stock", "messages", "location", "provider", "team_member", "concept_name", "person",
-          "person_name", "patient_identifier", "encounter", "obs"]
+TABLES = ["doc_store", "stock", "messages", "location", "provider", "team_member", "concept_name", "vaccine_schedule",
+          "person", "person_name", "patient_identifier", "encounter", "obs"]
 
 
 def data_dir(name: str) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def strip_prefix(name: Column, prefixes=("so ", "we "), ignore_case: bool = False) -> Column:
     """Drop one leading prefix (e.g. 'so ' or 'we ') from a location name; other names are unchanged."""
-    alternatives = "|".join(p.replace(" ", "\\x20") for p in prefixes)
+    alternatives = "|".join(re.escape(p) for p in prefixes)
     flags = "(?i)" if ignore_case else ""
     return F.regexp_replace(name, F.lit(f"{flags}^(?:{alternatives})"), F.lit(""))
 

@@ -187,6 +187,25 @@ def _inputs(spark: SparkSession, sf_dir: str):
     )
 
 
+def match_doses(doses: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Each dose with its child's visit: at the same time if there is one, else the earliest of the same day."""
+    visits = attendance.filter("patient_id IS NOT NULL").select(F.col("patient_id").alias("person_id"), "encounter_date")
+    exact = visits.distinct().withColumn("date_given", F.col("encounter_date")).withColumnRenamed("encounter_date", "_exact")
+    daily = visits.groupBy("person_id", F.col("encounter_date").cast("date").alias("_day")).agg(F.min("encounter_date").alias("_first"))
+    rows = (doses.withColumn("_day", F.col("date_given").cast("date"))
+            .join(exact, ["person_id", "date_given"], "left").join(daily, ["person_id", "_day"], "left"))
+    kind = F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_first").isNotNull(), "date").otherwise("none")
+    return rows.select("obs_id", "person_id", "antigen", "dose_number", "date_given",
+                       F.coalesce("_exact", "_first").alias("encounter_date"), kind.alias("match"))
+
+
+def activity_dose_matching_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which doses of the activity report an exact match by time would lose."""
+    encounters, obs, *_ = _inputs(spark, sf_dir)
+    live = encounters.filter((F.col("voided") == 0) & (F.col("encounter_type") == codes.ENC_VACCINATION)).select("encounter_id")
+    return match_doses(dose_records(obs).join(live, "encounter_id", "left_semi"), activity_attendance_query(spark, sf_dir))
+
+
 def activity_attendance_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity_attendance(*_inputs(spark, sf_dir), fits=dimensions_fit(spark, sf_dir))
 

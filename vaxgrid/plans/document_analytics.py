@@ -46,7 +46,7 @@ def provider_monthly_activity_query(spark: SparkSession, sf_dir: str) -> DataFra
 
 
 def _norm_name(c) -> F.Column:
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def duplicate_client_candidates(clients: DataFrame) -> DataFrame:

@@ -138,3 +138,17 @@ def negative_stock_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
                  first.alias("_first_ms"))
             .select("provider_key", "vaccine_type_id", "negative_movements", "lowest_balance",
                     epoch_ms_to_local(F.col("_first_ms"), codes.STOCK_TIME_ZONE).alias("first_negative_at")))
+
+
+def stock_changes_since(stock: DataFrame, provider: str, cursor: int) -> DataFrame:
+    """A device's stock sync: its provider's movements after its version cursor, stored copies once."""
+    columns = ["_id", "_rev", "serverVersion", "identifier", "vaccine_type_id", "transaction_type", "providerid", "value",
+               "date_created", "to_from", "date_updated", "version"]
+    mine = (F.lower("providerid") == F.lower(F.lit(provider))) & (F.col("serverVersion") > cursor)
+    return stock.filter(mine).select(*columns).dropDuplicates(["_id", "_rev"])
+
+
+def stock_changes_since_query(spark: SparkSession, sf_dir: str, provider: str = "tablet.hc301",
+                              cursor: int = 1546300800000) -> DataFrame:
+    """The request of one health centre's tablet, last synced at the start of 2019."""
+    return stock_changes_since(read_table(spark, sf_dir, "stock"), provider, cursor)

@@ -30,6 +30,10 @@ ANCHOR = 20
 WINDOW = MIN_WORDS - ANCHOR + 1
 CONTEXT = MIN_WORDS - ANCHOR
 
+# Documents above and below in the sorted array that a suffix is compared with. The nearest share most to the
+# right; among near-copies with edits, one a little further away may share more to the left.
+NEIGHBOURS = 8
+
 FACTOR = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(FACTOR, -1, 2 ** 64)
 
@@ -55,24 +59,42 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def kept_suffixes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _Runs:
+    """Hashes of runs of words in one text; equal runs have equal hashes wherever they stand."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        n = len(hashes)
+        self.sums, self.inverse = np.zeros(n + 1, np.uint64), _powers(INVERSE, n + 1)
+        np.cumsum(hashes * _powers(FACTOR, n), out=self.sums[1:])
+
+    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        value = (self.sums[end] - self.sums[start]) * self.inverse[start]
+        return (value ^ (value >> np.uint64(31))) * np.uint64(FACTOR)
+
+
+def kept_suffixes(runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the suffixes to keep and the hash of their first ``ANCHOR`` words."""
-    n = len(hashes)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * _powers(FACTOR, n), out=sums[1:])
-    runs = (sums[ANCHOR:] - sums[:-ANCHOR]) * _powers(INVERSE, n - ANCHOR + 1)
-    runs = (runs ^ (runs >> np.uint64(31))) * np.uint64(FACTOR)
-    at = np.unique(np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(1) + np.arange(len(runs) - WINDOW + 1))
-    return at, runs[at]
+    start = np.arange(len(runs.sums) - ANCHOR)
+    anchors = runs.hash(start, start + ANCHOR)
+    windows = np.lib.stride_tricks.sliding_window_view(anchors, WINDOW)
+    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
+    return at, anchors[at]
+
+
+def _contexts(runs: _Runs, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """16-bit hashes of the next 1, 2, ... ``CONTEXT`` words after each suffix's anchor, and of those before it.
+
+    As each hash covers all words up to its own, words that follow a difference never match again.
+    0 stands for what lies past the ends of the text.
+    """
+    n, reach = len(runs.sums) - 1, np.arange(1, CONTEXT + 1)
+    start, end = at[:, None], at[:, None] + ANCHOR
 
+    def short(first: np.ndarray, last: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        value = (runs.hash(np.maximum(first, 0), np.minimum(last, n)) >> np.uint64(48)).astype(np.uint16)
+        return np.where(inside, np.maximum(value, 1), 0).astype(np.uint16)
 
-def _contexts(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """16-bit hashes of the ``CONTEXT`` words after and before each suffix's anchor; 0 past the ends of the text."""
-    short = np.zeros(len(hashes) + 2 * CONTEXT, np.uint16)
-    short[CONTEXT:-CONTEXT] = (hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-    step = np.arange(CONTEXT)
-    start = at[:, None] + CONTEXT
-    return short[start + ANCHOR + step], short[start - 1 - step]
+    return short(end, end + reach, end + reach <= n), short(start - reach, start, start >= reach)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -90,8 +112,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text.as_py() or b"").split()
             if len(words) >= MIN_WORDS:
                 hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-                at, sig = kept_suffixes(hashes)
-                found.append((sig, *_contexts(hashes, at), np.full(len(at), doc_id, np.int64), at.astype(np.int32)))
+                runs = _Runs(hashes)
+                at, sig = kept_suffixes(runs)
+                found.append((sig, *_contexts(runs, at), np.full(len(at), doc_id, np.int64), at.astype(np.int32)))
         if found:
             sig, after, before, doc, at = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(sig.view(np.int64)), _binary(after), _binary(before), pa.array(doc),
@@ -99,7 +122,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of each pair of rows; nothing is equal past the end of a text."""
+    """Number of words that each pair of contexts shares; nothing is equal past the end of a text."""
     return np.logical_and.accumulate((left == right) & (left != 0), axis=1).sum(1)
 
 
@@ -120,14 +143,20 @@ def _matched(rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
     ends = np.concatenate([new_doc[1:], [True]])
     below = np.minimum.accumulate(np.where(ends, index, n)[::-1])[::-1] + 1
     first, last = rows.at.astype(np.int64), rows.at.astype(np.int64)
-    for other in (above, below):
-        i = index[(other >= 0) & (other < n)]
-        i = i[rows.sig[i] == rows.sig[other[i]]]
-        right, left = _common(rows.after[i], rows.after[other[i]]), _common(rows.before[i], rows.before[other[i]])
-        long = left + ANCHOR + right >= MIN_WORDS
-        i, right, left = i[long], right[long], left[long]
-        first[i] = np.minimum(first[i], rows.at[i] - left)
-        last[i] = np.maximum(last[i], rows.at[i] + ANCHOR + right)
+    for step in (above, below):
+        i, other = index, step
+        for _ in range(NEIGHBOURS):
+            inside = (other >= 0) & (other < n)
+            i, other = i[inside], other[inside]
+            same = rows.sig[i] == rows.sig[other]
+            i, other = i[same], other[same]
+            if not len(i):
+                break
+            right, left = _common(rows.after[i], rows.after[other]), _common(rows.before[i], rows.before[other])
+            long = (left + ANCHOR + right >= MIN_WORDS) & (rows.doc[i] != rows.doc[other])
+            first[i[long]] = np.minimum(first[i[long]], (rows.at[i] - left)[long])
+            last[i[long]] = np.maximum(last[i[long]], (rows.at[i] + ANCHOR + right)[long])
+            other = step[other]
     return first, last
 
 
@@ -148,7 +177,7 @@ def _border(row: pa.RecordBatch) -> pa.RecordBatch:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches among the sorted suffixes of one task, and its first and last suffix for the comparison across tasks.
 
-    The rows of the last document of a batch wait for the next one, with the row before them.
+    The rows of the last document of a batch wait for the next one, with some rows before them.
     """
     held, done = None, 0
     for batch in batches:
@@ -164,7 +193,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = other[-1] + 1 if len(other) else 0
         if cut > done:
             yield _matches(held, done, cut)
-            held, done = held.slice(cut - 1), 1
+            done = min(cut, 8 * NEIGHBOURS)
+            held = held.slice(cut - done)
     if held is not None:
         yield _matches(held, done, held.num_rows)
         yield _border(held.slice(held.num_rows - 1))

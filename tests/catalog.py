@@ -3,8 +3,8 @@
 from vaxgrid.operators import dimensions as dims
 from vaxgrid.streaming import jobs as streams
 from vaxgrid.plans import (
-    activity, birth_registration, civil, clinical, clinical_analytics, document_analytics, document_store,
-    document_views as views, exports, hierarchy, masking, messages, repair, stock, visit_report,
+    activity, birth_registration, civil, client_merge, clinical, clinical_analytics, document_analytics, document_store,
+    document_views as views, exports, hierarchy, masking, messages, outreach, repair, stock, visit_report,
 )
 
 QUERIES = {
@@ -40,6 +40,11 @@ QUERIES = {
     "stock_changes_since": stock.stock_changes_since_query,
     "dose_timeliness_by_facility": clinical_analytics.dose_timeliness_by_facility_query,
     "activity_dose_matching": activity.activity_dose_matching_query,
+    "defaulter_list": outreach.run_defaulter_list_job,
+    "basic_vaccination_coverage": outreach.basic_vaccination_coverage_query,
+    "national_monthly_return": outreach.run_national_monthly_return_job,
+    "aefi_preceding_doses": outreach.aefi_preceding_doses_query,
+    "merge_duplicate_clients": client_merge.merge_duplicate_clients_job,
     "repair_invalid_org_units": repair.repair_invalid_org_units_query,
     "concept_audit_columns": repair.concept_audit_columns_query,
     "penta_dropout_by_facility": clinical_analytics.penta_dropout_by_facility_query,

@@ -94,6 +94,16 @@ def join_optional(df: DataFrame, dims: Iterable[tuple[DataFrame, str | list[str]
     return out
 
 
+def join_where_known(df: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join on ``key`` for rows of which many have none.
+
+    Those rows match nothing, but would all be shuffled to one task; here ``spread_by`` spreads them.
+    """
+    other = lookup.withColumnRenamed(key, "_lookup_key")
+    place = F.coalesce(F.col(key), F.xxhash64(spread_by).cast(df.schema[key].dataType))
+    return df.join(other, (place == F.col("_lookup_key")) & F.col(key).isNotNull(), "left").drop("_lookup_key")
+
+
 def join_ignore_case(df: DataFrame, dim: DataFrame, left: str, right: str, how: str = "left") -> DataFrame:
     """Equi-join on lower-cased text keys."""
     return df.join(dim, F.lower(df[left]) == F.lower(dim[right]), how)

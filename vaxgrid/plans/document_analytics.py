@@ -49,20 +49,26 @@ def _norm_name(c) -> F.Column:
     return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
+MATCH_KEY = ["k1", "k2", "k3", "k4"]
+
+
+def with_match_key(clients: DataFrame) -> DataFrame:
+    """Clients with the columns of ``MATCH_KEY``: normalised names, birth date and sex. Those lacking one are left out."""
+    return clients.withColumns({
+        "k1": _norm_name(F.col("first_name")), "k2": _norm_name(F.col("last_name")),
+        "k3": wall_clock_date(F.col("birth_date")), "k4": F.upper(F.substring("gender", 1, 1)),
+    }).dropna(subset=MATCH_KEY)
+
+
 def duplicate_client_candidates(clients: DataFrame) -> DataFrame:
     """Pairs of client records with equal normalised names, birth date and sex (id_a < id_b).
 
     The match key is exact, so this is an equi-join on the key, not a comparison of all pairs.
     """
-    keyed = clients.filter(F.col("base_entity_id").isNotNull()).select(
-        "base_entity_id", "mother",
-        _norm_name(F.col("first_name")).alias("k1"), _norm_name(F.col("last_name")).alias("k2"),
-        wall_clock_date(F.col("birth_date")).alias("k3"), F.upper(F.substring("gender", 1, 1)).alias("k4"),
-    ).filter(F.col("k1").isNotNull() & F.col("k2").isNotNull() & F.col("k3").isNotNull()
-             & F.col("k4").isNotNull())
+    keyed = with_match_key(clients.filter(F.col("base_entity_id").isNotNull())).select("base_entity_id", "mother", *MATCH_KEY)
     a = keyed.alias("a")
     b = keyed.alias("b")
-    pairs = a.join(b, ["k1", "k2", "k3", "k4"]).filter(F.col("a.base_entity_id") < F.col("b.base_entity_id"))
+    pairs = a.join(b, MATCH_KEY).filter(F.col("a.base_entity_id") < F.col("b.base_entity_id"))
     same = F.col("a.mother").isNotNull() & F.col("b.mother").isNotNull() & (F.col("a.mother") == F.col("b.mother"))
     return (pairs.select(F.col("a.base_entity_id").alias("id_a"), F.col("b.base_entity_id").alias("id_b"),
                          same.alias("same_mother"))

@@ -6,7 +6,8 @@ import json
 import re
 
 from vaxgrid.plans.masking import (
-    client_id_mapping, mask_client_documents, mask_client_metadata, mask_document_ids, remap_client_references,
+    client_id_mapping, mask_client_documents, mask_client_metadata, mask_document_ids,
+    pseudonymise_registry, remap_client_references,
 )
 from vaxgrid.sources.documents import current_documents, parse_documents
 
@@ -97,3 +98,26 @@ def test_one_pass_equals_three_steps(spark):
     a = {r.seq: (json.loads(r.doc) if r.seq != 6 else r.doc) for r in stepwise.collect()}
     b = {r.seq: (json.loads(r.doc) if r.seq != 6 else r.doc) for r in one_pass.collect()}
     assert a == b
+
+
+def test_no_original_survives_the_whole_job(spark, tmp_path):
+    # Made-up people: an old revision under another entity id, a client without one, and one whose names are in the pool.
+    docs = [
+        {"_id": "a", "type": "Client", "serverVersion": 1, "baseEntityId": "id-before", "firstName": "Quintus", "lastName": "Rao"},
+        {"_id": "a", "type": "Client", "serverVersion": 2, "baseEntityId": "id-after", "firstName": "Quintus", "lastName": "Rao"},
+        {"_id": "b", "type": "Client", "firstName": "Zelda", "lastName": "Zorn"},
+        *[{"_id": f"p{i}", "type": "Client", "baseEntityId": f"pool-{i}", "firstName": "fay", "lastName": "Gus "} for i in range(20)],
+        {"_id": "e", "type": "Event", "baseEntityId": "id-after"},
+    ]
+    raw = spark.createDataFrame([(i, json.dumps(d)) for i, d in enumerate(docs)], "seq long, doc string")
+    raw.write.parquet(str(tmp_path / "doc_store.parquet"))
+    names = [("Fay",), ("FAY",), ("Gus",), ("Hal",)]
+    spark.createDataFrame(names, "given_name string").write.parquet(str(tmp_path / "person_name.parquet"))
+    out = str(tmp_path / "out")
+    store = {r.seq: json.loads(r.doc) for r in pseudonymise_registry(spark, str(tmp_path), "s1", out).collect()}
+    metadata = spark.read.parquet(f"{out}/client_metadata")
+    text = json.dumps(list(store.values())) + " ".join(map(str, metadata.collect()))
+    assert not [w for w in ("Quintus", "Rao", "Zelda", "Zorn", "id-before", "id-after", "pool-") if w in text]
+    assert all(store[i][k] == "Hal" for i in range(3, 23) for k in ("firstName", "lastName"))
+    assert store[23]["baseEntityId"] == store[1]["baseEntityId"] and "original_id" not in metadata.columns
+    assert {i for i, d in store.items() if "baseEntityId" not in d} == {2}

@@ -9,7 +9,7 @@ from vaxgrid.functions.dates import wall_clock_ts
 from vaxgrid.functions.json_edit import as_object, edit_object, replace_first, replace_present, text_value, to_json_text
 from vaxgrid.operators.relational import join_where_known
 from vaxgrid.plans.document_analytics import MATCH_KEY, with_match_key
-from vaxgrid.plans.document_views import CLIENT_FIELDS, view_client
+from vaxgrid.plans.document_views import CLIENT_FIELDS, newest_per_entity, view_client
 from vaxgrid.session import stage, work_dir
 from vaxgrid.sources.documents import current_documents, narrow_schema, parse_documents, read_doc_store
 from vaxgrid.sources.sinks import overwrite_table
@@ -21,11 +21,8 @@ def merged_clients(clients: DataFrame) -> DataFrame:
     Records are of the same child if names, birth date, sex and mother agree. The earliest record is
     kept. Of several documents with one entity id the newest version speaks for it.
     """
-    version = F.col("server_version").try_cast("bigint")
-    newest_first = F.struct(version.isNull(), F.bitwise_not(version), F.col("client_id"))
     fields = ["first_name", "last_name", "birth_date", "gender", "mother", "date_created"]
-    speakers = (clients.filter("base_entity_id IS NOT NULL").groupBy("base_entity_id")
-                .agg(F.min_by(F.struct(*fields), newest_first).alias("c")).select("base_entity_id", "c.*"))
+    speakers = newest_per_entity(clients, fields)
     children = with_match_key(speakers.filter("mother <> ''")).select(
         "base_entity_id", "mother", *MATCH_KEY, wall_clock_ts(F.col("date_created")).alias("created"))
     first = F.struct(F.col("created").isNull(), "created", "base_entity_id")

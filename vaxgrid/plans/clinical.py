@@ -14,7 +14,7 @@ from vaxgrid import codes
 from vaxgrid.functions.text import resolve_other, strip_prefix
 from vaxgrid.operators.dimensions import clinical_facility_dimension, read_locations
 from vaxgrid.operators.relational import (
-    collapse_duplicates, drop_demo_rows, filter_active, lookup_scalar,
+    collapse_duplicates, drop_demo_rows, filter_active, join_where_known, lookup_scalar,
 )
 from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import dimensions_fit, maybe_broadcast, read_table
@@ -282,7 +282,7 @@ def registration_report(persons: DataFrame, names: DataFrame, identifiers: DataF
 
     rows = (
         seed.join(reg_obs, "person_id", "left")
-        .join(reg_provider, "reg_encounter", "left")
+        .transform(join_where_known, reg_provider, "reg_encounter", "person_id")
         .join(first_location, "person_id", "left")
         .join(people, "person_id", "left")
         .join(newest_name, "person_id", "left")

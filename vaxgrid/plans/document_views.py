@@ -99,6 +99,17 @@ def view_client(docs: DataFrame) -> DataFrame:
     )
 
 
+def newest_per_entity(clients: DataFrame, fields: list[str]) -> DataFrame:
+    """``base_entity_id`` and ``fields`` of the client document that speaks for each entity id.
+
+    That is the one with the highest numeric server version, then the lowest document id.
+    """
+    version = F.col("server_version").try_cast("bigint")
+    newest_first = F.struct(version.isNull(), F.bitwise_not(version), F.col("client_id"))
+    return (clients.filter("base_entity_id IS NOT NULL").groupBy("base_entity_id")
+            .agg(F.min_by(F.struct(*fields), newest_first).alias("c")).select("base_entity_id", "c.*"))
+
+
 def event_header(docs: DataFrame, kind: str) -> DataFrame:
     """Header rows of one event family: its id, then the shared header columns."""
     spec = EVENT_VIEWS[kind]

@@ -17,7 +17,8 @@ from vaxgrid.functions.json_edit import (
 from vaxgrid.functions.text import hash_id
 from vaxgrid.functions.surrogates import surrogate_int, surrogate_timestamp_text, surrogate_uuid
 from vaxgrid.operators.ranks import number_sorted
-from vaxgrid.plans.document_views import view_client
+from vaxgrid.operators.relational import join_where_known
+from vaxgrid.plans.document_views import newest_per_entity, view_client
 from vaxgrid.sources.documents import current_documents, narrow_schema, parse_documents, read_doc_store
 from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import broadcast_checked, read_table
@@ -50,38 +51,45 @@ def client_id_mapping_query(spark: SparkSession, sf_dir: str, secret: str | None
     return client_id_mapping(parse_documents(read_doc_store(spark, sf_dir), schema=fields), secret)
 
 
+# A client has a first and a last name, so one of three different names is neither.
+NAME_CHOICES = 3
+
+
 def name_pool(names: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct trimmed non-empty given names numbered 0..n-1, and n."""
-    pool = names.select(F.trim("given_name").alias("pool_name")).filter(
-        F.col("pool_name").isNotNull() & (F.col("pool_name") != "")).distinct()
-    numbered = number_sorted(pool, [F.col("pool_name")], "pool_idx").withColumn(
-        "pool_idx", F.col("pool_idx") - 1)
-    return numbered, numbered.count()
+    """Given names, one spelling each, numbered 0..n-1 with the names that follow as further ``choices``; and n."""
+    name = F.trim("given_name")
+    pool = names.filter(name != "").groupBy(F.lower(name).alias("_key")).agg(F.min(name).alias("pool_name"))
+    numbered = number_sorted(pool, [F.col("pool_name")], "pool_idx").drop("_key")
+    n = numbered.count()
+    steps = F.explode(F.sequence(F.lit(0), F.lit(NAME_CHOICES - 1))).alias("step")
+    choices = (numbered.select("pool_name", "pool_idx", steps)
+               .groupBy(F.pmod(F.col("pool_idx") - 1 - F.col("step"), F.lit(max(n, 1))).alias("pool_idx"))
+               .agg(F.sort_array(F.collect_list(F.struct("step", "pool_name"))).alias("choices")))
+    return choices.select("pool_idx", F.col("choices.pool_name").alias("choices")), n
 
 
 def _draw_name(rows: DataFrame, pool: DataFrame, n: int, secret: str, salt: str, out: str,
                avoid: list[str]) -> DataFrame:
-    """Add ``out``: a pool name at a keyed index, moving to the next index if it equals an original name."""
-    idx = F.pmod(surrogate_int(secret, salt, F.col("original_id"), 0, 2**40), F.lit(n))
-    p1 = pool.select(F.col("pool_idx").alias("_i1"), F.col("pool_name").alias("_n1"))
-    p2 = pool.select(F.col("pool_idx").alias("_i2"), F.col("pool_name").alias("_n2"))
-    rows = rows.withColumn("_i1", idx).withColumn("_i2", F.pmod(idx + 1, F.lit(n)))
-    rows = rows.join(p1, "_i1", "left").join(p2, "_i2", "left")
-    clash = F.lit(False)
-    for c in avoid:
-        clash = clash | F.coalesce(F.lower(F.col("_n1")) == F.lower(F.trim(F.col(c))), F.lit(False))
-    return rows.withColumn(out, F.when(clash, F.col("_n2")).otherwise(F.col("_n1"))).drop("_i1", "_i2", "_n1", "_n2")
+    """Add ``out``: the first pool name from a keyed index on that is none of the client's own; NULL if there is none."""
+    idx = F.pmod(surrogate_int(secret, salt, F.col("original_id"), 0, 2**40), F.lit(max(n, 1)))
+    own = F.array(*[F.coalesce(F.lower(F.trim(c)), F.lit("")) for c in avoid])
+    rows = rows.withColumn("pool_idx", idx).join(pool, "pool_idx", "left")
+    allowed = F.filter("choices", lambda name: ~F.array_contains(own, F.lower(name)))
+    return rows.withColumn(out, F.get(allowed, F.lit(0))).drop("pool_idx", "choices")
 
 
 def mask_client_metadata(docs: DataFrame, mapping: DataFrame, names: DataFrame, secret: str) -> DataFrame:
-    """Surrogate names, birth date, register id and uuids per current client; mother link remapped."""
-    clients = view_client(docs).select(F.col("base_entity_id").alias("original_id"), "first_name", "last_name",
-                                       "mother").filter(F.col("original_id").isNotNull())
+    """Surrogate names, birth date, register id and uuids per current client; mother link remapped.
+
+    If several documents share an entity id, the newest version speaks for it.
+    """
+    clients = newest_per_entity(view_client(docs), ["first_name", "last_name", "mother"]).withColumnRenamed(
+        "base_entity_id", "original_id")
     pool, n = name_pool(names)
     pool = broadcast_checked(pool, max_rows=2_000_000)
     rows = clients.join(mapping.withColumnRenamed("generated_id", "base_entity_id"), "original_id", "left")
     mothers = mapping.select(F.col("original_id").alias("mother"), F.col("generated_id").alias("relational_id"))
-    rows = rows.join(mothers, "mother", "left")
+    rows = join_where_known(rows, mothers, "mother", "original_id")
     rows = _draw_name(rows, pool, n, secret, "first", "masked_first", ["first_name", "last_name"])
     rows = _draw_name(rows, pool, n, secret, "last", "masked_last", ["first_name", "last_name"])
     key = F.col("original_id")
@@ -92,7 +100,7 @@ def mask_client_metadata(docs: DataFrame, mapping: DataFrame, names: DataFrame,
         surrogate_timestamp_text(secret, "birth", key, BIRTH_START, BIRTH_DAYS).alias("birth_date"),
         surrogate_int(secret, "unique", key, 10_000_000, 99_999_999).cast("string").alias("unique_id"),
         "relational_id",
-    ).dropDuplicates(["original_id"])
+    )
 
 
 def _inputs(spark: SparkSession, sf_dir: str):
@@ -142,11 +150,15 @@ def _as_maps(raw: DataFrame) -> DataFrame:
 
 
 def _masked_client(m, secret: str):
-    """Client member map with the masked values (columns of the joined metadata row) at their paths."""
+    """Client member map with the masked values (columns of the joined metadata row) at their paths.
+
+    A document without metadata, such as an old revision under another entity id, gets JSON nulls instead of names,
+    dates and register ids.
+    """
     attr_key = F.coalesce(F.col("original_id"), F.col("seq").cast("string"))
     mother = F.coalesce(F.col("relational_id").cast("variant"), json_null())
     return replace_present(m, {
-        "baseEntityId": F.when(F.col("new_entity").isNotNull(), text_value(F.col("new_entity"))).otherwise(m["baseEntityId"]),
+        "baseEntityId": text_value(surrogate_uuid(secret, "entity", F.col("original_id"))),
         "birthdate": text_value(F.col("birth_date")),
         "firstName": text_value(F.col("first_name")),
         "lastName": text_value(F.col("last_name")),
@@ -171,10 +183,9 @@ def mask_client_documents(raw: DataFrame, metadata: DataFrame, secret: str) -> D
     """Every store row; parsable client documents carry the masked values at their paths."""
     rows = _as_maps(raw)
     client = F.coalesce(F.col("_kind") == "Client", F.lit(False))
-    rows = rows.withColumn("original_id", F.when(client, F.col("_entity"))).join(
-        metadata.withColumnRenamed("base_entity_id", "new_entity"), "original_id", "left")
-    hit = client & F.col("unique_id").isNotNull()
-    return rows.select("seq", F.when(hit, to_json_text(_masked_client(F.col("m"), secret))).otherwise(F.col("doc"))
+    rows = join_where_known(rows.withColumn("original_id", F.when(client, F.col("_entity"))),
+                            metadata.drop("base_entity_id"), "original_id", "seq")
+    return rows.select("seq", F.when(client, to_json_text(_masked_client(F.col("m"), secret))).otherwise(F.col("doc"))
                        .alias("doc"))
 
 
@@ -189,7 +200,7 @@ def remap_client_references(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every store row; event documents with a mapped ``baseEntityId`` point at the new id."""
     rows = _as_maps(raw)
     event = F.coalesce(F.col("_kind") == "Event", F.lit(False))
-    rows = rows.withColumn("original_id", F.when(event, F.col("_entity"))).join(mapping, "original_id", "left")
+    rows = join_where_known(rows.withColumn("original_id", F.when(event, F.col("_entity"))), mapping, "original_id", "seq")
     edited = to_json_text(replace_present(F.col("m"), {"baseEntityId": text_value(F.col("generated_id"))}))
     return rows.select("seq", F.when(F.col("generated_id").isNotNull(), edited).otherwise(F.col("doc")).alias("doc"))
 
@@ -211,12 +222,11 @@ def pseudonymise_documents(raw: DataFrame, metadata: DataFrame, mapping: DataFra
     """All three document rewrites in one parse: masked clients, remapped events, hashed ids.
 
     Client and event documents both look up their ``baseEntityId`` in one combined table
-    (mapping plus masked metadata), so the store is shuffled once for the lookup. A client without
-    current metadata, such as an old revision under another entity id, gets JSON nulls instead.
+    (mapping plus masked metadata), so the store is shuffled once for the lookup.
     """
     lookup = mapping.join(metadata.drop("base_entity_id"), "original_id", "left").withColumnRenamed(
         "generated_id", "new_entity")
-    rows = _as_maps(raw).withColumn("original_id", F.col("_entity")).join(lookup, "original_id", "left")
+    rows = join_where_known(_as_maps(raw).withColumn("original_id", F.col("_entity")), lookup, "original_id", "seq")
     client = F.coalesce(F.col("_kind") == "Client", F.lit(False))
     event = F.coalesce(F.col("_kind") == "Event", F.lit(False)) & F.col("new_entity").isNotNull()
     m = F.col("m")

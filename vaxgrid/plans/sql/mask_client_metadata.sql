@@ -2,12 +2,13 @@
 WITH {current_documents}, {client_id_mapping},
 pool AS (
   SELECT name AS pool_name, CAST(row_number() OVER (ORDER BY name) - 1 AS BIGINT) AS idx
-  FROM (SELECT DISTINCT trim(given_name) AS name FROM person_name WHERE trim(given_name) <> '')
+  FROM (SELECT min(trim(given_name)) AS name FROM person_name WHERE trim(given_name) <> '' GROUP BY lower(trim(given_name)))
 ), n AS (SELECT count(*) AS n FROM pool),
 clients AS (
   SELECT DISTINCT ON (doc->>'baseEntityId') doc->>'baseEntityId' AS original_id, doc->>'firstName' AS first_name,
          doc->>'lastName' AS last_name, json_extract_string(doc, '$.relationships.mother[0]') AS mother
   FROM cur WHERE doc->>'type' = 'Client' AND doc->>'baseEntityId' IS NOT NULL
+  ORDER BY doc->>'baseEntityId', TRY_CAST(doc->>'serverVersion' AS BIGINT) DESC NULLS LAST, doc->>'_id'
 ), keyed AS (
   SELECT c.*,
     sha256('registry-masking-key' || chr(31) || 'first' || chr(31) || c.original_id) AS h_first,
@@ -22,19 +23,19 @@ clients AS (
     (CAST(('0x' || substr(h_last, 1, 15)) AS BIGINT) % 1099511627777) % n.n AS i_last, n.n
   FROM keyed k, n
 ), named AS (
-  SELECT d.*, f1.pool_name AS f1, f2.pool_name AS f2, l1.pool_name AS l1, l2.pool_name AS l2
+  -- The first of three names in a row that is neither of the client's own.
+  SELECT d.*,
+    (SELECT arg_min(pool_name, (idx - i_first + d.n) % d.n) FROM pool WHERE (idx - i_first + d.n) % d.n < 3
+       AND lower(pool_name) NOT IN (coalesce(lower(trim(d.first_name)), ''), coalesce(lower(trim(d.last_name)), ''))) AS masked_first,
+    (SELECT arg_min(pool_name, (idx - i_last + d.n) % d.n) FROM pool WHERE (idx - i_last + d.n) % d.n < 3
+       AND lower(pool_name) NOT IN (coalesce(lower(trim(d.first_name)), ''), coalesce(lower(trim(d.last_name)), ''))) AS masked_last
   FROM drawn d
-  LEFT JOIN pool f1 ON f1.idx = d.i_first LEFT JOIN pool f2 ON f2.idx = (d.i_first + 1) % d.n
-  LEFT JOIN pool l1 ON l1.idx = d.i_last LEFT JOIN pool l2 ON l2.idx = (d.i_last + 1) % d.n
 )
 SELECT x.original_id, m.generated_id AS base_entity_id,
   substr(h_uuid, 1, 8) || '-' || substr(h_uuid, 9, 4) || '-4' || substr(h_uuid, 14, 3) || '-' ||
     ['8', '9', 'a', 'b'][(CAST(('0x' || substr(h_uuid, 17, 1)) AS INTEGER) % 4) + 1] || substr(h_uuid, 18, 3) || '-' ||
     substr(h_uuid, 21, 12) AS openmrs_uuid,
-  CASE WHEN coalesce(lower(f1) = lower(trim(first_name)), false) OR coalesce(lower(f1) = lower(trim(last_name)), false)
-       THEN f2 ELSE f1 END AS first_name,
-  CASE WHEN coalesce(lower(l1) = lower(trim(first_name)), false) OR coalesce(lower(l1) = lower(trim(last_name)), false)
-       THEN l2 ELSE l1 END AS last_name,
+  masked_first AS first_name, masked_last AS last_name,
   strftime(TIMESTAMP '2014-01-10 00:00:00'
            + to_seconds(CAST(('0x' || substr(h_birth, 1, 15)) AS BIGINT) % (1546 * 86400)), '%Y-%m-%dT%H:%M:%S.000')
     || 'Z' AS birth_date,

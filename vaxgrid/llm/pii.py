@@ -197,13 +197,20 @@ def train(spark: SparkSession, examples: int = EXAMPLES) -> Model:
 def find_spans(text: str | None, model: Model) -> list[tuple[int, int, int, bool]]:
     """(start, kind, end, added) in order. Added spans overlap neither plain ones nor better-scored ones."""
     text = text or ""
-    plain = plain_spans(text)
-    chosen = [(start, kind, end, False) for start, kind, end in plain]
-    scored = ((model.score(features(text, *c)), c) for c in candidates(text)
-              if not any(c[0] < end and start < c[2] for start, _, end in plain))
-    for score, (start, kind, end) in sorted(((s, c) for s, c in scored if s >= model.thresholds[c[1]]), reverse=True):
-        if not any(start < e and s < end for s, _, e, _ in chosen):
+    chosen = [(start, kind, end, False) for start, kind, end in plain_spans(text)]
+    taken = bytearray(len(text))
+
+    def take(start: int, end: int) -> None:
+        taken[start:end] = b"\1" * (end - start)
+
+    for start, _, end, _ in chosen:
+        take(start, end)
+    free = [c for c in candidates(text) if taken.find(1, c[0], c[2]) < 0]
+    scored = ((model.score(features(text, *c)), c) for c in free)
+    for _, (start, kind, end) in sorted(((s, c) for s, c in scored if s >= model.thresholds[c[1]]), reverse=True):
+        if taken.find(1, start, end) < 0:
             chosen.append((start, kind, end, True))
+            take(start, end)
     return sorted(chosen)
 
 

@@ -13,42 +13,16 @@ from vaxgrid.sources.messages import read_sync_envelopes
 from vaxgrid.sources.tables import conform_schema, list_image_files, read_name_pool
 
 
-def test_not_in_is_null_aware(spark):
-    left = spark.createDataFrame([(1,), (2,), (None,)], "k int")
-    right = spark.createDataFrame([(2,)], "k int")
-    right_null = spark.createDataFrame([(2,), (None,)], "k int")
-    assert sorted(r.k for r in R.drop_matching(left, right, "k", "k", null_aware=True).collect()) == [1]
-    assert R.drop_matching(left, right_null, "k", "k", null_aware=True).count() == 0
-    assert R.drop_matching(left, right_null, "k", "k").count() == 2
-
-
-def test_update_from_keeps_row_count_and_takes_nulls(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, v string")
-    src = spark.createDataFrame([(1, "x", 1), (1, "y", 2), (2, None, 1)], "id int, nv string, ts int")
-    out = {r.id: r.v for r in R.update_from(df, src, ["id"], {"v": "nv"}, F.col("ts")).collect()}
-    assert out == {1: "y", 2: None, 3: "c"}
-
-
-def test_demo_rows_and_empty_rows(spark):
+def test_demo_rows(spark):
     df = spark.createDataFrame([("biddemo", 1), (None, None), ("x", None)], "u string, f int")
     assert R.drop_demo_rows(df, "u", ["biddemo"]).count() == 2
     assert R.drop_demo_rows(df, "u", ["biddemo"], keep_null=False).count() == 1
-    assert R.drop_empty_rows(df, ["f"]).count() == 1
-
-
-def test_check_constraints(spark):
-    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, None)], "id int, v string")
-    got = {(r.rule, r.key_text): r.occurrences for r in R.check_constraints(df, ["id"], ["v"]).collect()}
-    assert got == {("unique:id", "1"): 2, ("not_null:v", None): 1}
 
 
-def test_upsert_and_unions(spark):
+def test_upsert(spark):
     target = spark.createDataFrame([(1, "old"), (2, "keep")], "id int, v string")
     src = spark.createDataFrame([(1, "new"), (3, "add")], "id int, v string")
     assert sorted(map(tuple, R.upsert(target, src, ["id"]).collect())) == [(1, "new"), (2, "keep"), (3, "add")]
-    a = spark.createDataFrame([(1, "x")], "id int, v string")
-    b = spark.createDataFrame([(1,)], "id int")
-    assert R.append_branches(a, b).count() == 2 and R.union_distinct(a, a).count() == 1
 
 
 def test_conform_schema(spark):
@@ -80,38 +54,11 @@ def test_envelope_files_accept_both_id_spellings(spark, scratch):
     assert rows == [(0, "a", "1"), (1, "b", "2")]
 
 
-def test_filters_flags_and_updates(spark):
+def test_active_rows(spark):
     df = spark.createDataFrame([("Event", "vit_a_1", 1), ("Client", "vitXa", 0), ("Event", "deworming_1", 1)],
                                "type string, f string, voided int")
-    assert R.filter_documents(df, [{"type": "Client"}, {"f": "deworming_1"}]).count() == 2
     assert R.filter_active(df, include={"type": "Event"}).count() == 0
     assert R.filter_active(df, exclude={"f": ["vitXa"]}, voided_col=None).count() == 2
-    assert R.filter_pattern(df, "f", like="vit_a%").count() == 2  # '_' is a one-character wildcard
-    flagged = R.flag_columns(df, {"is_event": F.col("type") == "Event"})
-    assert sorted(r.is_event is None for r in flagged.collect()) == [False, False, True]
-    upd = R.update_where(df, F.col("voided") == 0, {"f": F.lit("fixed")})
-    assert sorted(r.f for r in upd.collect()) == ["deworming_1", "fixed", "vit_a_1"]
-
-
-def test_join_helpers(spark):
-    df = spark.createDataFrame([(1, "ABC", "10001-1", None)], "id int, user string, zeir string, loc int")
-    users = spark.createDataFrame([("abc", 7)], "username string, person int")
-    mothers = spark.createDataFrame([("10001-1_mother",)], "mid string")
-    locs = spark.createDataFrame([(1, 55)], "id int, home int")
-    assert R.join_ignore_case(df, users, "user", "username").first().person == 7
-    assert R.join_derived_key(df, mothers, F.concat("zeir", F.lit("_mother")), "mid").first().mid == "10001-1_mother"
-    assert R.fill_location(df, "loc", [(locs, "id", "home")]).first().loc == 55
-    assert R.join_required(df, [(locs, "id")]).count() == 1
-    assert R.join_optional(df, [(users.withColumnRenamed("username", "user"), "user")]).count() == 1
-
-
-def test_aggregate_helpers(spark):
-    df = spark.createDataFrame([(1, 5, "a", 1), (1, 7, "b", 2), (2, None, "c", 3)], "k int, v int, s string, o int")
-    got = {r.k: r.big for r in R.conditional_max(df, ["k"], {"big": (F.col("v") > 5, F.col("v"))}).collect()}
-    assert got == {1: 7, 2: None}
-    assert {r.k: r.s for r in R.latest_per_key(df, ["k"], "o", "s").collect()} == {1: "b", 2: "c"}
-    assert R.distinct_rows(df, ["k", "s"], ["k"]).count() == 3
-    assert [r.o for r in R.sort_report(df, F.col("v").desc_nulls_first()).collect()] == [3, 2, 1]
 
 
 def test_json_field(spark):

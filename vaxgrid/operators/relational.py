@@ -1,30 +1,17 @@
 """Relational building blocks the reports are composed of.
 
 Each is a small DataFrame → DataFrame function that states one rule of the registry's
-reporting dialect (how "keep the newest", "update from", "NOT IN" or "all flags empty"
-behave) so the reports read as a sequence of such rules.
+reporting dialect (which rows are active, what a missing key matches, which duplicate
+stays) so the reports read as a sequence of such rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ---- projections and filters -------------------------------------------------------------
-
-
-def filter_documents(docs: DataFrame, any_of: Iterable[Mapping[str, str]]) -> DataFrame:
-    """Keep documents matching any of the given {field: value} patterns (all fields of one pattern must match)."""
-    pred = F.lit(False)
-    for pattern in any_of:
-        one = F.lit(True)
-        for field, value in pattern.items():
-            one = one & (F.col(field) == F.lit(value))
-        pred = pred | one
-    return docs.filter(pred)
-
 
 def filter_active(df: DataFrame, include: Mapping[str, object] | None = None,
                   exclude: Mapping[str, Iterable] | None = None, voided_col: str | None = "voided") -> DataFrame:
@@ -39,61 +26,17 @@ def filter_active(df: DataFrame, include: Mapping[str, object] | None = None,
     return out
 
 
-def filter_pattern(df: DataFrame, col: str, like: str | None = None, not_like: str | None = None) -> DataFrame:
-    """SQL ``LIKE`` / ``NOT LIKE``; ``_`` and ``%`` keep their wildcard meaning."""
-    out = df
-    if like is not None:
-        out = out.filter(F.col(col).like(like))
-    if not_like is not None:
-        out = out.filter(~F.col(col).like(not_like))
-    return out
-
-
 def drop_demo_rows(df: DataFrame, col: str, values: Iterable, keep_null: bool = True) -> DataFrame:
     """Drop rows whose ``col`` is one of ``values``; NULL rows stay unless ``keep_null`` is False."""
     hit = F.col(col).isin(*list(values))
     return df.filter(~F.coalesce(hit, F.lit(False))) if keep_null else df.filter(~hit)
 
 
-def drop_empty_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Delete rows whose indicator columns are all NULL."""
-    return df.dropna(how="all", subset=list(cols))
-
-
-def flag_columns(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """One 1/NULL column per predicate."""
-    return df.withColumns({name: F.when(pred, F.lit(1)) for name, pred in rules.items()})
-
-
-def update_where(df: DataFrame, pred: Column, sets: Mapping[str, Column]) -> DataFrame:
-    """Conditional assignment: rows matching ``pred`` take the new values, others keep theirs."""
-    return df.withColumns({c: F.when(pred, v).otherwise(F.col(c)) for c, v in sets.items()})
-
-
 def label_columns(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Select, order and rename columns to display headers."""
     return df.select(*[F.col(c).alias(label) for c, label in labels.items()])
 
 
-# ---- joins ----------------------------------------------------------------------------------
-
-
-def join_required(df: DataFrame, dims: Iterable[tuple[DataFrame, str | list[str]]]) -> DataFrame:
-    """Inner equi-join chain."""
-    out = df
-    for dim, on in dims:
-        out = out.join(dim, on, "inner")
-    return out
-
-
-def join_optional(df: DataFrame, dims: Iterable[tuple[DataFrame, str | list[str]]]) -> DataFrame:
-    """Left-join chain; filter each dimension first to express extra ``ON`` conditions."""
-    out = df
-    for dim, on in dims:
-        out = out.join(dim, on, "left")
-    return out
-
-
 def join_where_known(df: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join on ``key`` for rows of which many have none.
 
@@ -104,48 +47,11 @@ def join_where_known(df: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     return df.join(other, (place == F.col("_lookup_key")) & F.col(key).isNotNull(), "left").drop("_lookup_key")
 
 
-def join_ignore_case(df: DataFrame, dim: DataFrame, left: str, right: str, how: str = "left") -> DataFrame:
-    """Equi-join on lower-cased text keys."""
-    return df.join(dim, F.lower(df[left]) == F.lower(dim[right]), how)
-
-
-def join_derived_key(df: DataFrame, dim: DataFrame, key_expr: Column, dim_key: str, how: str = "left") -> DataFrame:
-    """Join on a computed key (e.g. id || '_mother', a concept id cut from a code)."""
-    return df.withColumn("_derived_key", key_expr).join(dim, F.col("_derived_key") == dim[dim_key], how).drop(
-        "_derived_key")
-
-
 def keep_matching(df: DataFrame, other: DataFrame, on: str | list[str]) -> DataFrame:
     """``IN (subquery)`` as a semi-join."""
     return df.join(other, on, "left_semi")
 
 
-def drop_matching(df: DataFrame, other: DataFrame, left: str, right: str, null_aware: bool = False) -> DataFrame:
-    """``NOT IN (subquery)``. With ``null_aware``, one NULL on the right removes every row, and NULL keys
-    on the left never pass, as SQL ``NOT IN`` does; otherwise an anti-join."""
-    anti = df.join(other.select(F.col(right).alias("_r")), F.col(left) == F.col("_r"), "left_anti")
-    if not null_aware:
-        return anti
-    # One NULL on the right makes NOT IN unknown for every row: count them (one row, broadcast).
-    nulls = other.filter(F.col(right).isNull()).agg(F.count(F.lit(1)).alias("_nulls"))
-    return (anti.filter(F.col(left).isNotNull()).join(F.broadcast(nulls), how="inner")
-            .filter(F.col("_nulls") == 0).drop("_nulls"))
-
-
-def update_from(df: DataFrame, src: DataFrame, on: list[str], sets: Mapping[str, str], order: Column) -> DataFrame:
-    """Join-update: matched rows take ``src``'s values (even NULL), unmatched keep theirs; row count never changes.
-
-    ``src`` is first reduced to one row per key (the highest ``order``), so a lookup cannot multiply rows.
-    """
-    one = one_per_key(src.select(*on, *sets.values(), order.alias("_ord")), on, F.col("_ord").desc()).drop("_ord")
-    renamed = one.select(*on, *[F.col(s).alias(f"_new_{t}") for t, s in sets.items()]).withColumn(
-        "_matched", F.lit(True))
-    joined = df.join(renamed, on, "left")
-    hit = F.coalesce(F.col("_matched"), F.lit(False))
-    return joined.withColumns({t: F.when(hit, F.col(f"_new_{t}")).otherwise(F.col(t)) for t in sets}).drop(
-        "_matched", *[f"_new_{t}" for t in sets])
-
-
 def lookup_scalar(df: DataFrame, dim: DataFrame, on: list[str], value: str, order: str, out: str) -> DataFrame:
     """Correlated scalar lookup: the ``value`` of the highest ``order`` row per key, left-joined."""
     one = dim.groupBy(*on).agg(F.max_by(value, order).alias(out))
@@ -160,51 +66,16 @@ def pivot_observations(obs: DataFrame, key: str, field_col: str, value_col: str,
     ])
 
 
-def fill_location(df: DataFrame, target: str, fallbacks: Iterable[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Fill a missing ``target`` from each fallback (frame, key, value) in turn."""
-    out = df
-    for i, (fb, key, value) in enumerate(fallbacks):
-        alias = f"_fb{i}"
-        out = out.join(fb.select(F.col(key).alias(f"{alias}_k"), F.col(value).alias(alias)),
-                       out[key] == F.col(f"{alias}_k"), "left")
-        out = out.withColumn(target, F.coalesce(F.col(target), F.col(alias))).drop(alias, f"{alias}_k")
-    return out
-
-
 def upsert(target: DataFrame, src: DataFrame, key: list[str]) -> DataFrame:
     """Update rows present in ``src`` by key, insert the rest (one row per key from ``src``)."""
     return target.join(src.select(*key), key, "left_anti").unionByName(src, allowMissingColumns=True)
 
 
-# ---- aggregations and keyed picks -------------------------------------------------------------
-
-
-def conditional_max(df: DataFrame, keys: list[str], rules: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """``max(if(cond, value, NULL))`` per group for each named rule (cond, value)."""
-    return df.groupBy(*keys).agg(*[F.max(F.when(c, v)).alias(n) for n, (c, v) in rules.items()])
-
-
-def distinct_rows(df: DataFrame, keys: list[str], output: list[str]) -> DataFrame:
-    """``DISTINCT`` over ``keys`` (possibly wider than the output), then project ``output``."""
-    return df.select(*keys).distinct().select(*output)
-
-
 def collapse_duplicates(df: DataFrame, keys: list[str], max_cols: list[str]) -> DataFrame:
     """One row per key with an independent ``max`` of every other column."""
     return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in max_cols])
 
 
-def one_per_key(df: DataFrame, keys: list[str], *order: Column) -> DataFrame:
-    """Keep the first row per key in ``order`` (deterministic when the order is total)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
-def latest_per_key(df: DataFrame, key: list[str], order: str, value: str, out: str | None = None) -> DataFrame:
-    """``ORDER BY order DESC LIMIT 1`` per key, as a partial (skew-safe) aggregate."""
-    return df.groupBy(*key).agg(F.max_by(value, order).alias(out or value))
-
-
 def collect_ids(df: DataFrame, keys: list[str], col: str, out: str = "ids") -> DataFrame:
     """Comma-joined ascending ids per group."""
     return df.groupBy(*keys).agg(
@@ -214,44 +85,3 @@ def collect_ids(df: DataFrame, keys: list[str], col: str, out: str = "ids") -> D
 def count_matching(df: DataFrame, pred: Column, out: str = "count") -> DataFrame:
     """Filtered global count (one row)."""
     return df.agg(F.count_if(pred).cast("bigint").alias(out))
-
-
-def check_constraints(df: DataFrame, unique: list[str] | None = None, not_null: list[str] | None = None) -> DataFrame:
-    """Violations as (rule, key_text, occurrences): repeated unique keys (keys with NULL exempt) and NULL columns."""
-    parts = []
-    if unique:
-        keyed = df.filter(F.greatest(*[F.col(c).isNull() for c in unique]) == F.lit(False)) if len(unique) > 1 \
-            else df.filter(F.col(unique[0]).isNotNull())
-        parts.append(keyed.groupBy(F.concat_ws("|", *[F.col(c).cast("string") for c in unique]).alias("key_text"))
-                     .agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 1")
-                     .select(F.lit("unique:" + ",".join(unique)).alias("rule"), "key_text", "occurrences"))
-    for c in not_null or []:
-        parts.append(df.filter(F.col(c).isNull()).agg(F.count(F.lit(1)).alias("occurrences"))
-                     .filter("occurrences > 0")
-                     .select(F.lit(f"not_null:{c}").alias("rule"), F.lit(None).cast("string").alias("key_text"),
-                             "occurrences"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# ---- sorts and set operations ----------------------------------------------------------------
-
-
-def sort_report(df: DataFrame, *order: Column) -> DataFrame:
-    """Global sort (range-partitioned); PostgreSQL's ``DESC`` puts NULLs first, so pass ``desc_nulls_first``."""
-    return df.orderBy(*order)
-
-
-def append_branches(*dfs: DataFrame) -> DataFrame:
-    """Successive inserts with different column lists into one table."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """``UNION`` with duplicate removal."""
-    return append_branches(*dfs).distinct()

@@ -147,11 +147,9 @@ def sync_changes_since_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def held_ids(parsed: DataFrame) -> DataFrame:
     """(kind, id) the server holds: client baseEntityIds; event ids and form submission ids."""
-    ok = parsed.filter(F.col("doc_ok"))
-    clients = ok.filter(F.col("type") == "Client").select(F.lit("client").alias("kind"), F.col("baseEntityId").alias("id"))
-    events = ok.filter(F.col("type") == "Event")
-    return (clients.unionByName(events.select(F.lit("event").alias("kind"), F.col("_id").alias("id")))
-            .unionByName(events.select(F.lit("event").alias("kind"), F.col("formSubmissionId").alias("id")))
+    ids = (F.when(F.col("type") == "Client", F.array("baseEntityId"))
+           .when(F.col("type") == "Event", F.array("_id", "formSubmissionId")))
+    return (parsed.filter("doc_ok").select(F.lower("type").alias("kind"), F.explode(ids).alias("id"))
             .filter(F.col("id").isNotNull()).distinct())
 
 

@@ -14,11 +14,10 @@ from vaxgrid import codes
 from vaxgrid.functions.text import replace_text
 from vaxgrid.operators.relational import collect_ids, count_matching
 from vaxgrid.plans.clinical import ENCOUNTER_COLUMNS, read_encounters
-from vaxgrid.plans.document_views import view_event
-from vaxgrid.sources.documents import load_current_documents
+from vaxgrid.plans.document_views import current_event_documents, view_event
 from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import read_table
-from vaxgrid.session import work_dir
+from vaxgrid.session import stage, work_dir
 
 AS_OF = _dt.datetime(2021, 1, 15)
 VOID_REASON = "Duplicate Encounter from sync"
@@ -68,7 +67,7 @@ def void_duplicates(encounters: DataFrame, groups: DataFrame, known_uuids: DataF
     decided = members.join(per_set, "encounter_ids").withColumn(
         "void", ~F.col("known") if literal else
         F.when(F.col("any_known"), ~F.col("known")).otherwise(F.col("encounter_id") != F.col("lowest")))
-    voided = decided.filter("void").select("encounter_id").distinct()
+    voided = stage(decided.filter("void").select("encounter_id").distinct(), "voided_encounters")
     flagged = voided.withColumn("_void", F.lit(True))
     out = encounters.join(flagged, "encounter_id", "left")
     hit = F.coalesce(F.col("_void"), F.lit(False))
@@ -88,7 +87,7 @@ def void_duplicate_encounters_job(spark: SparkSession, sf_dir: str, out_dir: str
     root = work_dir(spark, "void_duplicates", out_dir)
     encounters = read_encounters(spark, sf_dir, ENCOUNTER_COLUMNS)
     groups = duplicate_encounter_groups(encounters, read_table(spark, sf_dir, "obs", ["encounter_id", "concept_id"]))
-    known = view_event(load_current_documents(spark, sf_dir)).filter(F.col("uuid").isNotNull()).select("uuid")
+    known = view_event(current_event_documents(spark, sf_dir)).filter(F.col("uuid").isNotNull()).select("uuid")
     updated, voided = void_duplicates(encounters, groups, known)
     voided.write.mode("overwrite").parquet(f"{root}/voided_encounter_ids")
     return overwrite_table(updated, f"{root}/encounter")

@@ -105,7 +105,7 @@ def provider_directory(providers: DataFrame, person_names: DataFrame) -> DataFra
     )
     staff = providers.filter(F.col("person_id").isNotNull()).select("person_id").distinct()
     names = (
-        person_names.join(F.broadcast(staff), "person_id", "left_semi")
+        person_names.join(staff, "person_id", "left_semi")
         .groupBy("person_id")
         .agg(
             F.max_by(

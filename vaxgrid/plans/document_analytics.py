@@ -124,8 +124,7 @@ def sync_changes_since(events: DataFrame, locations: DataFrame, cursor: int, pag
     sv = F.col("server_version").try_cast("bigint")
     rows = (events.select("event_id", sv.alias("server_version"), "base_entity_id", "event_type", "location_id")
             .filter(F.col("server_version") > F.lit(cursor)))
-    rows = rows.join(F.broadcast(locations.select(F.col("uuid").alias("location_id")).distinct()),
-                     "location_id", "left_semi")
+    rows = rows.join(locations.select(F.col("uuid").alias("location_id")), "location_id", "left_semi")
     page = rows.orderBy("server_version", "event_id").limit(page_size)
     # The page holds at most page_size rows, so numbering it in one partition is cheap.
     return page.select(F.row_number().over(Window.orderBy("server_version", "event_id")).alias("position"),

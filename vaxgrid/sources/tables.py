@@ -24,8 +24,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df
 
 
-_ROW_COUNTS: dict[str, int] = {}
-
 # Largest dimension (in rows) that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -35,11 +33,8 @@ DIMENSION_TABLES = ("location", "provider", "team_member", "concept_name")
 
 
 def table_rows(spark: SparkSession, base_dir: str, name: str) -> int:
-    """Row count of a stored table (Parquet footers only), remembered per path."""
-    path = table_path(base_dir, name)
-    if path not in _ROW_COUNTS:
-        _ROW_COUNTS[path] = spark.read.parquet(path).count()
-    return _ROW_COUNTS[path]
+    """Row count of a stored table as it is now (Parquet footers only)."""
+    return spark.read.parquet(table_path(base_dir, name)).count()
 
 
 def dimensions_fit(spark: SparkSession, base_dir: str, tables=DIMENSION_TABLES,

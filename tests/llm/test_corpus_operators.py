@@ -157,18 +157,46 @@ def test_chat_round_trip(spark):
     assert chat.format_conversations(turns.limit(0)).count() == 0
 
 
-def test_repeated_passages(docs, texts):
+def repeated_words(texts: list[str | None]) -> set[tuple[int, int]]:
+    """(text, word) of all runs of 50 words that another text holds too, by comparing every run."""
     windows = collections.defaultdict(set)
     words = [(t or "").encode().split() for t in texts]
     for i, w in enumerate(words):
         for j in range(len(w) - 49):
             windows[tuple(w[j:j + 50])].add(i)
-    expected = {(i, j + k) for i, w in enumerate(words) for j in range(len(w) - 49) if len(windows[tuple(w[j:j + 50])]) > 1 for k in range(50)}
-    found = {(r.doc_id, j) for r in repeats.repeated_passages(docs).collect() for j in range(r.first_word, r.end_word)}
-    assert found == expected and expected
+    return {(i, j + k) for i, w in enumerate(words) for j in range(len(w) - 49) if len(windows[tuple(w[j:j + 50])]) > 1 for k in range(50)}
+
+
+def found_words(docs) -> set[tuple[int, int]]:
+    return {(r.doc_id, j) for r in repeats.repeated_passages(docs).collect() for j in range(r.first_word, r.end_word)}
+
+
+def test_repeated_passages(docs, texts):
+    expected = repeated_words(texts)
+    assert found_words(docs) == expected and expected
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("batch_rows", [10_000, 7])
+def test_repeated_passages_around_a_common_line(spark, batch_rows):
+    """Pairs of documents share a few words more than the line of 45 words that all documents hold."""
+    rng = random.Random(8)
+    line = prose(rng, 45)
+    texts = [f"{prose(rng, 25)} {line} {prose(rng, 25)}" for _ in range(1200)]
+    for i in range(0, 80, 2):
+        before, after = prose(rng, 5 + i % 16), prose(rng, i % 6)
+        texts[i], texts[1199 - i] = (f"{prose(rng, 25)} {before} {line} {after} {prose(rng, 25)}" for _ in range(2))
+    expected = repeated_words(texts)
+    assert len({i for i, _ in expected}) == 80
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, batch_rows)
+    try:
+        assert found_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == expected
+    finally:
+        spark.conf.set(rows, before)
+
+
 def linked(bits: list[int]) -> list[int]:
     """Component of each fingerprint, by comparing all pairs."""
     labels = list(range(len(bits)))

@@ -2,13 +2,13 @@
 
 A suffix array of a whole corpus would hold a suffix per word. This one keeps the suffixes
 that start where the hash of the next ``ANCHOR`` words is the smallest of ``WINDOW`` in a
-row. The choice depends on the words alone, so a passage of ``MIN_WORDS`` keeps the same
-suffixes wherever it stands, at least one of them with ``ANCHOR`` words still inside it.
+row. The choice depends on the words alone, so every run of ``MIN_WORDS`` words belongs to
+one kept suffix, and equal runs belong to suffixes with equal anchors wherever they stand.
 
-Each kept suffix carries hashes of the words after and before it. The suffixes are sorted
-over all tasks, each is compared with its neighbours from other documents, and the match is
-extended to the right and to the left. Sorting by range splits even a passage that a third
-of all documents share; what meets at the borders between tasks is compared afterwards.
+Each kept suffix carries the hashes of its runs. The suffixes are sorted by anchor over all
+tasks, and all with the same anchor are compared, however many there are. Sorting by range
+splits even an anchor that a third of all documents share; for anchors that may go on in
+another batch or task, what a batch can't decide is compared afterwards by run.
 """
 
 from __future__ import annotations
@@ -28,21 +28,12 @@ from vaxgrid.sources.tables import read_table
 MIN_WORDS = 50
 ANCHOR = 20
 WINDOW = MIN_WORDS - ANCHOR + 1
-CONTEXT = MIN_WORDS - ANCHOR
-
-# Documents above and below in the sorted array that a suffix is compared with. The nearest share most to the
-# right; among near-copies with edits, one a little further away may share more to the left.
-NEIGHBOURS = 8
 
 FACTOR = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(FACTOR, -1, 2 ** 64)
 
-SUFFIXES = "sig long, after binary, before binary, doc_id long, at int"
-MATCHES = SUFFIXES + ", first long, last long"
-
-
-_OUT = pa.schema([("sig", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()),
-                  ("at", pa.int32()), ("first", pa.int64()), ("last", pa.int64())])
+SUFFIXES = "sig long, doc_id long, at int, runs binary"
+MATCHES = "run long, doc_id long, first long, last long"
 
 
 class _WordHashes(dict):
@@ -73,36 +64,21 @@ class _Runs:
 
 
 def kept_suffixes(runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the suffixes to keep and the hash of their first ``ANCHOR`` words."""
+    """For each kept suffix the first of its runs of ``MIN_WORDS`` words, and the hash of its first ``ANCHOR`` words.
+
+    The runs of a suffix follow each other, up to the first one of the next suffix.
+    """
     start = np.arange(len(runs.sums) - ANCHOR)
     anchors = runs.hash(start, start + ANCHOR)
     windows = np.lib.stride_tricks.sliding_window_view(anchors, WINDOW)
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return at, anchors[at]
-
-
-def _contexts(runs: _Runs, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """16-bit hashes of the next 1, 2, ... ``CONTEXT`` words after each suffix's anchor, and of those before it.
-
-    As each hash covers all words up to its own, words that follow a difference never match again.
-    0 stands for what lies past the ends of the text.
-    """
-    n, reach = len(runs.sums) - 1, np.arange(1, CONTEXT + 1)
-    start, end = at[:, None], at[:, None] + ANCHOR
-
-    def short(first: np.ndarray, last: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        value = (runs.hash(np.maximum(first, 0), np.minimum(last, n)) >> np.uint64(48)).astype(np.uint16)
-        return np.where(inside, np.maximum(value, 1), 0).astype(np.uint16)
-
-    return short(end, end + reach, end + reach <= n), short(start - reach, start, start >= reach)
+    kept = windows.argmin(1) + np.arange(len(windows))
+    at = np.flatnonzero(_changes(kept))
+    return at, anchors[kept[at]]
 
 
-def _binary(rows: np.ndarray) -> pa.Array:
-    """Rows of equal length as an Arrow binary column."""
-    data = np.ascontiguousarray(rows)
-    width = data.shape[1] * data.itemsize
-    offsets = np.arange(len(data) + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    return np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,93 +87,59 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = (text.as_py() or b"").split()
             if len(words) >= MIN_WORDS:
-                hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-                runs = _Runs(hashes)
+                runs = _Runs(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
                 at, sig = kept_suffixes(runs)
-                found.append((sig, *_contexts(runs, at), np.full(len(at), doc_id, np.int64), at.astype(np.int32)))
+                start = np.arange(len(words) - MIN_WORDS + 1)
+                found.append((sig, np.full(len(at), doc_id, np.int64), at.astype(np.int32), np.diff(at, append=len(start)),
+                              runs.hash(start, start + MIN_WORDS)))
         if found:
-            sig, after, before, doc, at = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(sig.view(np.int64)), _binary(after), _binary(before), pa.array(doc),
-                                              pa.array(at)], ["sig", "after", "before", "doc_id", "at"])
-
-
-def _common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Number of words that each pair of contexts shares; nothing is equal past the end of a text."""
-    return np.logical_and.accumulate((left == right) & (left != 0), axis=1).sum(1)
-
-
-class _Rows:
-    """A stretch of the sorted suffix array as numpy columns."""
-
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        self.sig, self.doc, self.at = (batch.column(c).to_numpy() for c in ("sig", "doc_id", "at"))
-        self.after, self.before = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, CONTEXT)
-                                   for c in ("after", "before"))
-
-
-def _matched(rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
-    """First and last word (exclusive) of the passage each suffix shares with its neighbours; equal if there is none."""
-    n, index = len(rows.sig), np.arange(len(rows.sig))
-    new_doc = np.concatenate([[True], rows.doc[1:] != rows.doc[:-1]])
-    above = np.maximum.accumulate(np.where(new_doc, index, 0)) - 1
-    ends = np.concatenate([new_doc[1:], [True]])
-    below = np.minimum.accumulate(np.where(ends, index, n)[::-1])[::-1] + 1
-    first, last = rows.at.astype(np.int64), rows.at.astype(np.int64)
-    for step in (above, below):
-        i, other = index, step
-        for _ in range(NEIGHBOURS):
-            inside = (other >= 0) & (other < n)
-            i, other = i[inside], other[inside]
-            same = rows.sig[i] == rows.sig[other]
-            i, other = i[same], other[same]
-            if not len(i):
-                break
-            right, left = _common(rows.after[i], rows.after[other]), _common(rows.before[i], rows.before[other])
-            long = (left + ANCHOR + right >= MIN_WORDS) & (rows.doc[i] != rows.doc[other])
-            first[i[long]] = np.minimum(first[i[long]], (rows.at[i] - left)[long])
-            last[i[long]] = np.maximum(last[i[long]], (rows.at[i] + ANCHOR + right)[long])
-            other = step[other]
-    return first, last
-
-
-def _matches(held: pa.RecordBatch, start: int, end: int) -> pa.RecordBatch:
-    rows = _Rows(held)
-    first, last = (x[start:end] for x in _matched(rows))
-    keep = last > first
-    found = {"doc_id": rows.doc[start:end][keep], "first": first[keep], "last": last[keep]}
-    return pa.RecordBatch.from_arrays([pa.array(found[f.name]) if f.name in found else pa.nulls(int(keep.sum()), f.type)
-                                       for f in _OUT], schema=_OUT)
-
-
-def _border(row: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([row.column(f.name) if f.name in row.schema.names else pa.nulls(1, f.type)
-                                       for f in _OUT], schema=_OUT)
+            sig, doc, at, size, hashes = map(np.concatenate, zip(*found))
+            offsets = np.concatenate([[0], np.cumsum(size) * hashes.itemsize]).astype(np.int32)
+            carried = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+            yield pa.RecordBatch.from_arrays([pa.array(sig.view(np.int64)), pa.array(doc), pa.array(at), carried],
+                                             ["sig", "doc_id", "at", "runs"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches among the sorted suffixes of one task, and its first and last suffix for the comparison across tasks.
+    """Passages shared within each batch of sorted suffixes, without ``run``, and the runs to compare across batches.
 
-    The rows of the last document of a batch wait for the next one, with some rows before them.
+    Only the first and the last anchor of a batch may go on in another one. Of their runs, those shared within the
+    batch are sent for two documents, which is enough to match the same run elsewhere; so a common run stays rare.
     """
-    held, done = None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        if held is None:
-            yield _border(batch.slice(0, 1))
-            held = batch
-        else:
-            held = pa.concat_batches([held, batch])
-        doc = held.column("doc_id").to_numpy()
-        other = np.flatnonzero(doc != doc[-1])
-        cut = other[-1] + 1 if len(other) else 0
-        if cut > done:
-            yield _matches(held, done, cut)
-            done = min(cut, 8 * NEIGHBOURS)
-            held = held.slice(cut - done)
-    if held is not None:
-        yield _matches(held, done, held.num_rows)
-        yield _border(held.slice(held.num_rows - 1))
+        sig = batch.column("sig").to_numpy()
+        new = _changes(sig)
+        alone = new & np.append(new[1:], True)
+        border = (sig == sig[0]) | (sig == sig[-1])
+        used = border | ~alone
+        border, batch = border[used], batch.filter(pa.array(used))
+        doc, carried = batch.column("doc_id").to_numpy(), batch.column("runs").to_pylist()
+        runs = np.frombuffer(b"".join(carried), np.int64)
+        size = np.fromiter(map(len, carried), np.int64, len(carried)) // runs.itemsize
+        row = np.repeat(np.arange(len(size)), size)
+        at = np.arange(len(runs)) + (batch.column("at").to_numpy() - (np.cumsum(size) - size))[row]
+
+        # Suffixes with equal anchors come by document, so a stable sort keeps the documents of equal runs in order.
+        order = np.argsort(runs, kind="stable")
+        starts = _changes(runs[order])
+        first = np.flatnonzero(starts)
+        last = np.append(first[1:], len(order)) - 1
+        by_run = doc[row[order]]
+        shared = (by_run[first] != by_run[last])[np.cumsum(starts) - 1]
+        ends = np.zeros(len(order), bool)
+        ends[first] = ends[last] = True
+        sent = order[border[row[order]] & (ends | ~shared)]
+
+        # The runs of one suffix overlap, so its passage reaches from the first shared one to the last.
+        hit = np.sort(order[shared])
+        opens = _changes(row[hit])
+        low, high = hit[opens], hit[np.append(opens[1:], True)[:len(hit)]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([pa.nulls(len(low), pa.int64()), pa.array(runs[sent])]),
+             pa.array(doc[row[np.concatenate([low, sent])]]), pa.array(at[np.concatenate([low, sent])]),
+             pa.array(at[np.concatenate([high, sent])] + MIN_WORDS)], ["run", "doc_id", "first", "last"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -208,14 +150,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     passages that repeat within one document only; so repeated rows of one document don't match.
     """
     bound_arrow_batches(docs.sparkSession)
-    order = ["sig", "after", "before", "doc_id", "at"]
     suffixes = (docs.filter("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
                 .mapInArrow(_suffixes, SUFFIXES))
-    found = stage(suffixes.orderBy(*order).mapInArrow(_compare, MATCHES), "suffix_matches")
-    # Two rows per task, so one task can sort and compare them.
-    borders = (found.filter("sig IS NOT NULL").select(*order).coalesce(1).sortWithinPartitions(*order)
-               .mapInArrow(_compare, MATCHES))
-    spans = found.unionByName(borders).filter("last IS NOT NULL").select("doc_id", "first", "last")
+    found = stage(suffixes.orderBy("sig", "doc_id", "at").mapInArrow(_compare, MATCHES), "suffix_matches")
+    by_run = Window.partitionBy("run")
+    across = (found.filter("run IS NOT NULL").withColumn("_shared", F.min("doc_id").over(by_run) < F.max("doc_id").over(by_run))
+              .filter("_shared").drop("_shared"))
+    spans = found.filter("run IS NULL").unionByName(across).select("doc_id", "first", "last")
     by_doc = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
     return (spans.withColumn("_new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))

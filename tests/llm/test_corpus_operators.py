@@ -317,6 +317,14 @@ def test_trained_model_on_new_examples(spark):
     assert pii.redact(None, model) is None
 
 
+def test_national_phone_numbers(spark):
+    # Made-up numbers.
+    model = pii.train(spark)
+    for text in ("call 07700900123", "tel 555 1234567", "phone (555)123-4567", "call 555-123-4567"):
+        assert pii.redact(f"please {text} today", model) == f"please {text.split()[0]} [PHONE] today"
+    assert pii.redact("the order 07700900123 of today", model) == "the order 07700900123 of today"
+
+
 def test_redaction_keeps_columns(docs):
     clean = pii.redact_documents(docs.withColumn("n_chars", F.lit(-1)))
     assert clean.columns == [*docs.columns, "n_chars"]

@@ -1,8 +1,8 @@
 """Find and redact personal data.
 
 Addresses, IP numbers, card and phone numbers in their plain forms are always found. For the
-rest, generous patterns propose candidates, which may overlap: numbers grouped like a phone
-number, addresses spelled out, long mixed tokens. Boosted trees score each candidate by its
+rest, generous patterns propose candidates, which may overlap: numbers as long or grouped like
+a phone number, addresses spelled out, long mixed tokens. Boosted trees score each candidate by its
 format and the words before it, and a threshold per kind, calibrated on examples held out
 from training, decides. The trees are trained by Spark MLlib on generated examples, whose
 number is bounded and whose labels are known.
@@ -36,7 +36,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Candidates beyond the plain forms.
 LOOSE = {
-    "phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){1,5}(?![\w-])"),
+    "phone": re.compile(r"(?<![\w.+-])\(?(?:[0-9](?:\)?[ ./-]{0,2}\(?[0-9]){6,14}|[0-9]{2,5}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){1,5})(?![\w-])"),
     "email": re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[(\[](?:at|AT)[)\]] ?[\w-]{1,64}(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[\w-]{1,64}){1,5}"),
     "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z_/+-]{0,40}[0-9])[\w+/-]{16,200}(?![\w+/-])"),
 }
@@ -119,6 +119,11 @@ def generated_examples(n: int = EXAMPLES, seed: int = 7) -> list[tuple[list[floa
         ("phone", 1, ("call ", "phone: ", "tel. ", "mobile ", ""), lambda: f"({number(3)}) {number(3)}-{number(4)}"),
         ("phone", 1, ("call ", "fax ", "dial ", "contact "), lambda: f"{number(3)}-{number(3)}-{number(4)}"),
         ("phone", 1, ("tel ", "phone ", "mobile "), lambda: f"0{number(3)} {number(3)} {number(3)}"),
+        ("phone", 1, ("call ", "tel ", "phone: ", "mobile ", "contact "), lambda: rng.choice(("0", "")) + number(rng.randint(7, 11))),
+        ("phone", 1, ("tel ", "call ", "fax ", "cell "), lambda: f"{number(rng.randint(3, 5))} {number(rng.randint(6, 7))}"),
+        ("phone", 1, ("call ", "phone ", "dial ", ""), lambda: f"({number(3)}){number(3)}-{number(4)}"),
+        ("phone", 0, ("order ", "id ", "invoice: ", "about ", ""), lambda: rng.choice(("0", "")) + number(rng.randint(7, 14))),
+        ("phone", 0, ("values ", "order ", "table ", ""), lambda: f"{number(rng.randint(3, 5))} {number(rng.randint(6, 7))}"),
         ("phone", 0, ("on ", "since ", ""), lambda: f"{rng.choice(('19', '20'))}{number(2)}-{number(2)}-{number(2)}"),
         ("phone", 0, ("", "from "), lambda: f"{number(2)}.{number(2)}.{number(4)}"),
         ("phone", 0, ("pages ", "about ", "scores "), lambda: f"{number(rng.randint(2, 4))}-{number(rng.randint(2, 4))}"),
@@ -182,8 +187,9 @@ def train(spark: SparkSession, examples: int = EXAMPLES) -> Model:
     """Train on three quarters of the generated examples and calibrate on the rest; once per process."""
     if examples not in _MODELS:
         rows = generated_examples(examples)
-        held = [row for i, row in enumerate(rows) if i // 14 % 4 == 0]
-        used = [(Vectors.dense(x), float(y)) for i, (x, y) in enumerate(rows) if i // 14 % 4]
+        # The forms take turns, so every stretch of this length holds all of them.
+        held = [row for i, row in enumerate(rows) if i // 50 % 4 == 0]
+        used = [(Vectors.dense(x), float(y)) for i, (x, y) in enumerate(rows) if i // 50 % 4]
         frame = spark.createDataFrame(used, ["features", "label"]).coalesce(1)
         fitted = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(frame)
         trees = tuple(_tree(tree._call_java("rootNode")) for tree in fitted.trees)

@@ -325,6 +325,15 @@ def test_national_phone_numbers(spark):
     assert pii.redact("the order 07700900123 of today", model) == "the order 07700900123 of today"
 
 
+def test_long_secrets(spark):
+    # Made-up tokens.
+    rng, model = random.Random(9), pii.train(spark)
+    mixed = lambda n: "".join(rng.choices(pii.BASE64, k=n))
+    for token in (mixed(201), mixed(5000), "abcdefgh" * 6 + mixed(60), f"{mixed(36)}.{mixed(300)}.{mixed(43)}"):
+        assert pii.redact(f'the token = "{token}" here', model) == 'the token = "[SECRET]" here'
+    assert not list(pii.candidates("x" * 1_000_000 + " " + "a." * 100_000))
+
+
 def test_redaction_keeps_columns(docs):
     clean = pii.redact_documents(docs.withColumn("n_chars", F.lit(-1)))
     assert clean.columns == [*docs.columns, "n_chars"]

@@ -38,13 +38,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOSE = {
     "phone": re.compile(r"(?<![\w.+-])\(?(?:[0-9](?:\)?[ ./-]{0,2}\(?[0-9]){6,14}|[0-9]{2,5}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){1,5})(?![\w-])"),
     "email": re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?[(\[](?:at|AT)[)\]] ?[\w-]{1,64}(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[\w-]{1,64}){1,5}"),
-    "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z_/+-]{0,40}[0-9])[\w+/-]{16,200}(?![\w+/-])"),
+    "secret": re.compile(r"(?<![\w+/-])(?=[\w+/-]*?[0-9])[\w+/-]{16,}+(?:\.[\w+/-]{16,}+)*+"),
 }
 HINTS = {
     "phone": re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|cell|contact|dial)\b"),
     "email": re.compile(r"(?i)\b(?:mail|write|contact|reach)\b"),
     "secret": re.compile(r"(?i)(?:token|secret|passw|api.?key|\bkey\b|auth|credential)"),
 }
+BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 ASSIGNED = re.compile(r"[=:]\s*[\"']?\Z")
 
 # Examples generated for training and calibration, and the precision that a threshold has to reach.
@@ -132,6 +133,9 @@ def generated_examples(n: int = EXAMPLES, seed: int = 7) -> list[tuple[list[floa
         ("email", 1, ("mail ", ""), lambda: f"{word()}[at]{word()}.{word()}"),
         ("secret", 1, ('token = "', "api_key: ", "secret=", "password: ", 'key = "'), lambda: mixed("0123456789abcdef", rng.choice((32, 40, 64)))),
         ("secret", 1, ('token = "', "apikey=", "secret: "), lambda: mixed("ABCDEFGHKMabcdefghkm0123456789", rng.randint(18, 44)) + number(1)),
+        ("secret", 1, ('token = "', "api_key: ", "secret=", 'key = "'), lambda: mixed(BASE64, int(2 ** rng.uniform(5, 13)))),
+        ("secret", 1, ('token = "', "auth: ", "token: "), lambda: ".".join(mixed(BASE64, rng.randint(20, 400)) for _ in range(3))),
+        ("secret", 0, ("data ", "see ", "image ", ""), lambda: mixed(BASE64, int(2 ** rng.uniform(5, 13)))),
         ("secret", 0, ("commit ", "file ", "see ", ""), lambda: mixed("0123456789abcdef", 40) + number(1)),
         ("secret", 0, ("see ", "", "at ", "key "), wordy),
         ("secret", 0, ("number ", "", "order ", "id: "), lambda: number(rng.randint(16, 24))),

@@ -334,6 +334,13 @@ def test_long_secrets(spark):
     assert not list(pii.candidates("x" * 1_000_000 + " " + "a." * 100_000))
 
 
+def test_secrets_around_a_card_number(spark):
+    # A made-up key that holds 16 digits in a row which pass the check of card numbers.
+    text = 'the token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9ab4111111111111111cdef0a1b2c3d4e" here'
+    assert [pii.KINDS[kind] for _, kind, _ in pii.plain_spans(text)] == ["card"]
+    assert pii.redact(text, pii.train(spark)) == 'the token = "[SECRET]" here'
+
+
 def test_redaction_keeps_columns(docs):
     clean = pii.redact_documents(docs.withColumn("n_chars", F.lit(-1)))
     assert clean.columns == [*docs.columns, "n_chars"]

@@ -205,22 +205,18 @@ def train(spark: SparkSession, examples: int = EXAMPLES) -> Model:
 
 
 def find_spans(text: str | None, model: Model) -> list[tuple[int, int, int, bool]]:
-    """(start, kind, end, added) in order. Added spans overlap neither plain ones nor better-scored ones."""
+    """(start, kind, end, added) in order. Added spans reach beyond plain ones and overlap no better-scored ones."""
     text = text or ""
     chosen = [(start, kind, end, False) for start, kind, end in plain_spans(text)]
-    taken = bytearray(len(text))
-
-    def take(start: int, end: int) -> None:
-        taken[start:end] = b"\1" * (end - start)
-
+    plain, taken = bytearray(len(text)), bytearray(len(text))
     for start, _, end, _ in chosen:
-        take(start, end)
-    free = [c for c in candidates(text) if taken.find(1, c[0], c[2]) < 0]
-    scored = ((model.score(features(text, *c)), c) for c in free)
+        plain[start:end] = b"\1" * (end - start)
+    wider = [c for c in candidates(text) if plain.find(0, c[0], c[2]) >= 0]
+    scored = ((model.score(features(text, *c)), c) for c in wider)
     for _, (start, kind, end) in sorted(((s, c) for s, c in scored if s >= model.thresholds[c[1]]), reverse=True):
         if taken.find(1, start, end) < 0:
             chosen.append((start, kind, end, True))
-            take(start, end)
+            taken[start:end] = b"\1" * (end - start)
     return sorted(chosen)
 
 

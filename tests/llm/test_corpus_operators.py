@@ -112,6 +112,14 @@ def test_fingerprints_estimate_containment(spark):
     assert merged or len(part.split()) < 600
 
 
+def test_short_texts_with_an_equal_half_are_alike(spark):
+    rng = random.Random(10)
+    halves = [[prose(rng, n // 2) for _ in range(3)] for n in (rng.randint(10, 60) for _ in range(500))]
+    rows = spark.createDataFrame([(f"{a} {b}", f"{a} {c}") for a, b, c in halves], "a string, b string")
+    near = fingerprints.likeness(*(fingerprints.fingerprint(F.col(c)) for c in "ab"))
+    assert rows.filter(near == 0).count() < 0.08 * len(halves)
+
+
 def test_archive_round_trip(spark, scratch):
     pages = [(1, "http://a/1", "<p>same</p>"), (2, "http://a/2", "<p>same</p>"), (3, None, None), (4, "http://a/4\r\nX: y", ""),
              (5, "http://a/5", "é" * 100_000), (5, "http://a/5", "é" * 100_000)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaxgrid.llm.text import bind, word_windows, words
 
 SHINGLE_WORDS = 5
-ONE_IN = 8
+ONE_IN = 2
 
 
 def fingerprint(text: Column, width: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:

@@ -1,9 +1,9 @@
 """BPE encoding by a table of distinct words, for vocabularies whose tokens never cross white space.
 
 A corpus has far fewer distinct words than words. Documents are split in blocks: each text
-becomes the numbers of its words in the block's own word list. The lists are joined with one
-table in which every distinct word of the corpus is encoded once, and the numbers put the
-ids back in place. Decoding looks every id up in the table of pieces.
+becomes the numbers of its words in the block's own word list. All lists together make one
+table in which every distinct word of the corpus is encoded once, with its places in the
+lists; joined back by block, the numbers put the ids in place. Decoding looks every id up in the table of pieces.
 
 Ids are packed as little-endian unsigned 32-bit integers, the form training shards store.
 """
@@ -11,6 +11,8 @@ Ids are packed as little-endian unsigned 32-bit integers, the form training shar
 from __future__ import annotations
 
 import os
+import re
+import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -22,11 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from vaxgrid.llm.text import bound_arrow_batches
-from vaxgrid.session import stage
+from vaxgrid.session import checkpoint_root
 from vaxgrid.sources.tables import read_table
 
-# A block ends with the document that fills it. Larger blocks repeat fewer words, smaller ones take less memory.
-BLOCK_WORDS = 2_000_000
+# Larger blocks repeat fewer words in their lists, smaller ones take less memory.
+BLOCK_WORDS = 4_000_000
+
+# Letters that stay letters in lower case; İ becomes an i and a separate dot.
+LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+CUT = re.compile(rf"(?<=[{LETTER}])(?=[!-@\[-`{{-~])|(?<=[!-&(-@\[-`{{-~])(?=[{LETTER}])")
 
 
 @lru_cache(maxsize=2)
@@ -70,31 +76,39 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of documents (block, doc_id, words) and of the block's word list (block, number, word)."""
-    block, size, known = TaskContext.get().partitionId() << 32, 0, {}
+def word_parts(word: bytes) -> list[bytes]:
+    """Cut what stands between white space where letters meet other signs, with A-Z in lower case.
+
+    No token crosses such a cut. Special tokens stay whole, and an apostrophe stays with the letters after it.
+    """
+    return [word] if b"<|" in word else [part.encode() for part in CUT.split(word.lower().decode())]
+
 
-    def word_list() -> pa.RecordBatch:
-        n = len(known)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.nulls(n, kind), pa.nulls(n, pa.binary()),
-                                           pa.array(np.arange(n, dtype=np.int32)), pa.array(known, pa.binary())], names)
+def _block(block: int, ids: pa.Array, texts: list[np.ndarray], known: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Rows of a block's documents (block, doc_id, words) and of its word list (block, number, word)."""
+    numbers: dict[bytes, int] = {}
+    parts = _table([np.array([numbers.setdefault(part, len(numbers)) for part in word_parts(word)], np.uint32).tobytes()
+                    for word in known], np.uint32)
+    names, rows, n = ["block", "doc_id", "words", "number", "word"], len(texts), len(numbers)
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(rows, block)), ids, pa.array([_pack(_take(parts, t)) for t in texts], pa.binary()),
+                                      pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())], names)
+    yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.nulls(n, ids.type), pa.nulls(n, pa.binary()),
+                                      pa.array(np.arange(n, dtype=np.int32)), pa.array(numbers, pa.binary())], names)
 
-    names = ["block", "doc_id", "words", "number", "word"]
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, ids, texts, known, size = TaskContext.get().partitionId() << 32, [], [], {}, 0
     for batch in batches:
-        kind, first, blocks, rows = batch.column(0).type, 0, [], []
-        for at, text in enumerate(batch.column(1)):
+        ids.append(batch.column(0))
+        for text in batch.column(1):
             words = (text.as_py() or b"").split()
-            rows.append(_pack(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words))))
-            blocks.append(block)
-            size += len(words)
-            if size >= BLOCK_WORDS:
-                yield word_list()
-                block, size, known = block + 1, 0, {}
-        n = len(rows)
-        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), batch.column(0), pa.array(rows, pa.binary()),
-                                          pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
-    if known:
-        yield word_list()
+            texts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
+            size += len(words) + 1
+        if size >= BLOCK_WORDS:
+            yield from _block(block, pa.concat_arrays(ids), texts, known)
+            block, ids, texts, known, size = block + 1, [], [], {}, 0
+    if texts:
+        yield from _block(block, pa.concat_arrays(ids), texts, known)
 
 
 def _put_back(documents: pa.Table, words: pa.Table) -> pa.Table:
@@ -111,16 +125,25 @@ def _read(path: str) -> str:
 
 
 def encode_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(word, ids) for a table of distinct words."""
+    """Add ``ids`` to a table of distinct words (``word``, as UTF-8) with their ``places``."""
     shared = words.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [word.decode() for word in batch.column(0).to_pylist()]
-            ids = [np.array(e.ids, "<u4").tobytes() for e in _tokenizer(shared.value).encode_batch_fast(texts, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
+            encoded = _tokenizer(shared.value).encode_batch_fast(texts, add_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.binary()), batch.column(1)],
+                                             ["ids", "places"])
+
+    return words.select("word", "places").mapInArrow(encode, "ids binary, places array<struct<block: long, number: int>>")
+
 
-    return words.select("word").mapInArrow(encode, "word binary, ids binary")
+def _bucketed(df: DataFrame, name: str, key: str) -> str:
+    """Write a table in buckets under the checkpoint folder, so that it can be grouped by ``key`` without a shuffle."""
+    spark, name = df.sparkSession, f"{name}_{uuid.uuid4().hex[:12]}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("compression", "zstd")
+     .option("path", f"{checkpoint_root(spark)}/staging/{name}").saveAsTable(name))
+    return name
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -129,14 +152,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     NULL, empty and blank texts have no ids. Repeated rows and rows without a doc_id are encoded one by one; columns
     other than doc_id and text are ignored. An empty table gives no rows.
     """
-    bound_arrow_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    bound_arrow_batches(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = stage(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                   .mapInArrow(_split, f"block long, doc_id {kind}, words binary, number int, word binary"), "word_blocks")
-    lists = blocks.filter("word IS NOT NULL").select("block", "number", "word")
-    ids = lists.join(encode_words(lists.select("word").distinct(), tokenizer_path), "word").select("block", "number", "ids")
-    texts = blocks.filter("words IS NOT NULL").select(F.col("block").alias("text_block"), "doc_id", "words")
-    return texts.groupBy("text_block").cogroup(ids.groupBy("block")).applyInArrow(_put_back, f"doc_id {kind}, ids binary")
+    blocks = _bucketed(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+                       .mapInArrow(_split, f"block long, doc_id {kind}, words binary, number int, word binary"), "word_blocks", "block")
+    # A word stands once in a block's list, however common it is, so its places stay few.
+    distinct = spark.table(blocks).filter("word IS NOT NULL").groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("places"))
+    ids = encode_words(distinct, tokenizer_path).select("ids", F.explode("places").alias("place")).select("place.*", "ids")
+    texts = spark.table(blocks).filter("words IS NOT NULL").select("block", "doc_id", "words")
+    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_put_back, f"doc_id {kind}, ids binary")
 
 
 def decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[str], Column]:

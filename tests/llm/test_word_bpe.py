@@ -31,23 +31,23 @@ def _texts() -> list[str | None]:
 def test_ids_and_text_equal_the_library(spark, path):
     tokenizer, texts = Tokenizer.from_file(path), _texts()
     docs = spark.createDataFrame([(None if i == 9 else i, t, "clash") for i, t in enumerate(texts)], "doc_id int, text string, ids string")
-    done = word_bpe.encode_documents(docs, path)
-    rows = {r.doc_id: r for r in done.withColumn("decoded", word_bpe.decoder(spark, path)("ids")).collect()}
+    done = word_bpe.encoded(docs, path)
+    rows = {r.doc_id: r for r in done.withColumn("text", word_bpe.decoder(spark, path)("ids")).collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         row, ids = rows[None if i == 9 else i], tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids, text
-        assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+        assert row.text == row.decoded.decode() == tokenizer.decode(ids, skip_special_tokens=False)
 
 
 def test_blocks_without_words_and_empty_tables(spark, path):
     empty = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
-    assert sorted(r.doc_id for r in word_bpe.encode_documents(empty, path).filter(F.octet_length("ids") == 0).collect()) == [1, 2]
-    assert word_bpe.encode_documents(empty.limit(0), path).count() == 0
+    assert sorted(r.doc_id for r in word_bpe.encoded(empty, path).filter(F.octet_length("ids") == 0).collect()) == [1, 2]
+    assert word_bpe.encoded(empty.limit(0), path).count() == 0
 
 
 def test_small_blocks_give_the_same_ids(spark, path, monkeypatch):
     docs = spark.createDataFrame([(i, f"word{i % 7} and more words {i}") for i in range(200)], "doc_id long, text string")
-    whole = {tuple(r) for r in word_bpe.encode_documents(docs, path).collect()}
+    whole = {tuple(r) for r in word_bpe.encoded(docs, path).collect()}
     monkeypatch.setattr(word_bpe, "BLOCK_WORDS", 1)
-    assert {tuple(r) for r in word_bpe.encode_documents(docs.repartition(40), path).collect()} == whole
+    assert {tuple(r) for r in word_bpe.encoded(docs.repartition(40), path).collect()} == whole

@@ -28,7 +28,7 @@ from vaxgrid.session import checkpoint_root
 from vaxgrid.sources.tables import read_table
 
 # Larger blocks repeat fewer words in their lists, smaller ones take less memory.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 3_000_000
 
 # Letters that stay letters in lower case; İ becomes an i and a separate dot.
 LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -111,12 +111,9 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _block(block, pa.concat_arrays(ids), texts, known)
 
 
-def _put_back(documents: pa.Table, words: pa.Table) -> pa.Table:
-    """Ids of a block's documents, from the ids of its words."""
-    words = words.sort_by("number")
-    table = _table(words.column("ids").to_pylist(), np.uint32)
-    ids = [_take(table, _unpack(packed.as_py())).tobytes() for packed in documents.column("words")]
-    return pa.table([documents.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+def decode_ids(packed: bytes | None, spec: str) -> bytes:
+    """The pieces that the ids stand for, with a space between them; NULL gives no text."""
+    return _take(_pieces(spec), np.frombuffer(packed or b"", "<u4")).tobytes()[:-1]
 
 
 def _read(path: str) -> str:
@@ -124,18 +121,32 @@ def _read(path: str) -> str:
         return f.read()
 
 
-def encode_words(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``ids`` to a table of distinct words (``word``, as UTF-8) with their ``places``."""
-    shared = words.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [word.decode() for word in batch.column(0).to_pylist()]
-            encoded = _tokenizer(shared.value).encode_batch_fast(texts, add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.binary()), batch.column(1)],
-                                             ["ids", "places"])
-
-    return words.select("word", "places").mapInArrow(encode, "ids binary, places array<struct<block: long, number: int>>")
+def _encode_words(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+    """Encode distinct words. Each batch gives one row per block: the numbers of its words there, and their ids."""
+    for batch in batches:
+        encoded = _tokenizer(spec).encode_batch_fast([word.decode() for word in batch.column(0).to_pylist()], add_special_tokens=False)
+        ids = _table([np.array(e.ids, "<u4").tobytes() for e in encoded], np.uint32)
+        places = batch.column(1)
+        word = np.repeat(np.arange(len(encoded)), places.value_lengths().to_numpy(zero_copy_only=False))
+        block, number = (places.flatten().field(i).to_numpy() for i in range(2))
+        order = np.argsort(block, kind="stable")
+        rows = []
+        for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
+            rows.append((block[part[0]], _pack(number[part]), ids[2][word[part]].astype("<u4").tobytes(), _take(ids, word[part]).tobytes()))
+        columns = list(zip(*rows)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
+                                         ["block", "numbers", "sizes", "ids"])
+
+
+def _put_back(documents: pa.Table, words: pa.Table, spec: str) -> pa.Table:
+    """Ids of a block's documents, from the ids of its words, and the text they decode to."""
+    number, size, ids = (np.concatenate([np.empty(0, np.uint32), *map(read, words.column(name).to_pylist())]) for name, read in (
+        ("numbers", _unpack), ("sizes", lambda packed: np.frombuffer(packed, "<u4")), ("ids", lambda packed: np.frombuffer(packed, "<u4"))))
+    starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
+    starts[number], lengths[number] = np.cumsum(size, dtype=np.int64) - size, size
+    packed = [_take((ids, starts, lengths), _unpack(text.as_py())).tobytes() for text in documents.column("words")]
+    decoded = [decode_ids(ids, spec) for ids in packed]
+    return pa.table([documents.column("doc_id"), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
 
 def _bucketed(df: DataFrame, name: str, key: str) -> str:
@@ -146,22 +157,25 @@ def _bucketed(df: DataFrame, name: str, key: str) -> str:
     return name
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, ids) of every row, as the tokenizers library encodes the whole text without adding special tokens.
+def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(doc_id, ids, decoded) of every row, as the tokenizers library encodes the whole text without adding special tokens.
 
-    NULL, empty and blank texts have no ids. Repeated rows and rows without a doc_id are encoded one by one; columns
-    other than doc_id and text are ignored. An empty table gives no rows.
+    ``decoded`` is the text that the ids stand for, in UTF-8. NULL, empty and blank texts have no ids. Repeated rows and
+    rows without a doc_id are encoded one by one; columns other than doc_id and text are ignored. An empty table gives
+    no rows.
     """
     spark = docs.sparkSession
     bound_arrow_batches(spark)
+    spec = spark.sparkContext.broadcast(_read(tokenizer_path))
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = _bucketed(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
                        .mapInArrow(_split, f"block long, doc_id {kind}, words binary, number int, word binary"), "word_blocks", "block")
     # A word stands once in a block's list, however common it is, so its places stay few.
     distinct = spark.table(blocks).filter("word IS NOT NULL").groupBy("word").agg(F.collect_list(F.struct("block", "number")).alias("places"))
-    ids = encode_words(distinct, tokenizer_path).select("ids", F.explode("places").alias("place")).select("place.*", "ids")
+    ids = distinct.mapInArrow(lambda batches: _encode_words(batches, spec.value), "block long, numbers binary, sizes binary, ids binary")
     texts = spark.table(blocks).filter("words IS NOT NULL").select("block", "doc_id", "words")
-    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_put_back, f"doc_id {kind}, ids binary")
+    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(
+        lambda documents, words: _put_back(documents, words, spec.value), f"doc_id {kind}, ids binary, decoded binary")
 
 
 def decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[str], Column]:
@@ -169,14 +183,12 @@ def decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[str], Column]
 
     The table of pieces has the vocabulary's fixed size, so every task gets a copy of it.
     """
-    shared = spark.sparkContext.broadcast(_read(tokenizer_path))
+    spec = spark.sparkContext.broadcast(_read(tokenizer_path))
 
     @F.arrow_udf(StringType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            table = _pieces(shared.value)
-            texts = [_take(table, np.frombuffer(ids.as_py() or b"", "<u4")).tobytes()[:-1] for ids in batch]
-            yield pa.array(texts, pa.binary()).cast(pa.string())
+            yield pa.array([decode_ids(ids.as_py(), spec.value) for ids in batch], pa.binary()).cast(pa.string())
 
     return decode
 
@@ -184,6 +196,6 @@ def decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[str], Column]
 def encode_by_words_query(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return digests that show both are right."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    done = encode_documents(read_table(spark, base_dir, "documents", ["doc_id", "text"]), path)
+    done = encoded(read_table(spark, base_dir, "documents", ["doc_id", "text"]), path)
     return done.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(decoder(spark, path)("ids"), 256).alias("decoded_sha256"))
+                       F.sha2("decoded", 256).alias("decoded_sha256"))

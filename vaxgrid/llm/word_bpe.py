@@ -28,7 +28,7 @@ from vaxgrid.session import checkpoint_root
 from vaxgrid.sources.tables import read_table
 
 # Larger blocks repeat fewer words in their lists, smaller ones take less memory.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 5_000_000
 
 # Letters that stay letters in lower case; İ becomes an i and a separate dot.
 LETTER = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -132,7 +132,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa.R
         order = np.argsort(block, kind="stable")
         rows = []
         for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
-            rows.append((block[part[0]], _pack(number[part]), ids[2][word[part]].astype("<u4").tobytes(), _take(ids, word[part]).tobytes()))
+            rows.append((block[part[0]], *map(_pack, (number[part], ids[2][word[part]], _take(ids, word[part])))))
         columns = list(zip(*rows)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
                                          ["block", "numbers", "sizes", "ids"])
@@ -140,8 +140,8 @@ def _encode_words(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa.R
 
 def _put_back(documents: pa.Table, words: pa.Table, spec: str) -> pa.Table:
     """Ids of a block's documents, from the ids of its words, and the text they decode to."""
-    number, size, ids = (np.concatenate([np.empty(0, np.uint32), *map(read, words.column(name).to_pylist())]) for name, read in (
-        ("numbers", _unpack), ("sizes", lambda packed: np.frombuffer(packed, "<u4")), ("ids", lambda packed: np.frombuffer(packed, "<u4"))))
+    number, size, ids = (np.concatenate([np.empty(0, np.uint32), *map(_unpack, words.column(name).to_pylist())])
+                         for name in ("numbers", "sizes", "ids"))
     starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
     starts[number], lengths[number] = np.cumsum(size, dtype=np.int64) - size, size
     packed = [_take((ids, starts, lengths), _unpack(text.as_py())).tobytes() for text in documents.column("words")]

@@ -1,8 +1,8 @@
 """Document fingerprints that estimate containment.
 
 A fingerprint keeps every shingle hash below a fixed fraction of the hash range. Its size
-follows the text's, so a short document can be found inside a long one, and the union of
-two fingerprints is the fingerprint of both texts together. The smallest hash is always
+follows the text's, so a short document can be found inside a long one, and two
+fingerprints merge into that of both texts' shingles together. The smallest hash is always
 kept, so only a text without words has an empty fingerprint.
 """
 
@@ -17,28 +17,27 @@ SHINGLE_WORDS = 5
 ONE_IN = 2
 
 
-def fingerprint(text: Column, width: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
-    """Sorted distinct shingle hashes of the lowest ``1 / one_in`` of the range, and the smallest of all.
-
-    A text of fewer than ``width`` words is one shingle. NULL, empty and blank texts give an
-    empty array. Equal texts have equal fingerprints.
-    """
+def sketch(hashes: Column, one_in: int = ONE_IN) -> Column:
+    """Of a set of shingle hashes the lowest ``1 / one_in`` of the range, and the smallest of all; sorted."""
     low = -(2 ** 63) + 2 ** 64 // one_in
+    kept = F.array_distinct(F.array_append(F.filter(hashes, lambda h: h < low), F.array_min(hashes)))
+    return F.when(F.size(hashes) > 0, F.array_sort(kept)).otherwise(F.array().cast("array<bigint>"))
 
-    def sketch(hashes: Column) -> Column:
-        return F.array_sort(F.array_distinct(F.array_append(F.filter(hashes, lambda h: h < low), F.array_min(hashes))))
 
-    def shingles(tokens: Column) -> Column:
-        return F.when(F.size(tokens) >= width, word_windows(tokens, width)).otherwise(
-            F.array(F.xxhash64(F.concat_ws(" ", tokens))))
+def shingle_hashes(text: Column, width: int = SHINGLE_WORDS) -> Column:
+    """Hashes of all runs of ``width`` words; a shorter text is one shingle, a text without words has none."""
+    return bind(words(text), lambda w: F.when(F.size(w) >= width, word_windows(w, width))
+                .when(F.size(w) > 0, F.array(F.xxhash64(F.concat_ws(" ", w)))).otherwise(F.array().cast("array<bigint>")))
 
-    return bind(words(text), lambda w: F.when(F.size(w) > 0, bind(shingles(w), sketch))
-                .otherwise(F.array().cast("array<bigint>")))
+
+def fingerprint(text: Column, width: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
+    """The sketch of a text's shingles. NULL, empty and blank texts give an empty array, equal texts equal ones."""
+    return bind(shingle_hashes(text, width), lambda hashes: sketch(hashes, one_in))
 
 
-def merge(left: Column, right: Column) -> Column:
-    """The kept hashes of two texts taken together."""
-    return F.array_sort(F.array_union(left, right))
+def merge(left: Column, right: Column, one_in: int = ONE_IN) -> Column:
+    """The fingerprint of two texts' shingles taken together, from their fingerprints."""
+    return bind(F.array_union(left, right), lambda hashes: sketch(hashes, one_in))
 
 
 def containment(part: Column, whole: Column) -> Column:

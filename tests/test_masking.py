@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 
+from vaxgrid.plans.client_merge import point_to_kept
 from vaxgrid.plans.masking import (
     client_id_mapping, mask_client_documents, mask_client_metadata, mask_document_ids,
     pseudonymise_registry, remap_client_references,
@@ -121,3 +122,21 @@ def test_no_original_survives_the_whole_job(spark, tmp_path):
     assert all(store[i][k] == "Hal" for i in range(3, 23) for k in ("firstName", "lastName"))
     assert store[23]["baseEntityId"] == store[1]["baseEntityId"] and "original_id" not in metadata.columns
     assert {i for i, d in store.items() if "baseEntityId" not in d} == {2}
+
+
+def test_rewrites_leave_unparsable_rows_alone_and_reach_repeated_keys(spark):
+    raw, _, _ = frames(spark)
+    names = spark.createDataFrame([("Fay",), ("Gus",), ("Hal",), ("Kim",)], "given_name string")
+    # Made-up rows: text behind an object, two objects, and a client whose name and id stand twice.
+    broken = [(11, '{"_id":"x","type":"Client","baseEntityId":"child-1"} junk'), (12, '{"_id":"e","type":"Event","baseEntityId":"child-1"},{}')]
+    twice = (13, '{"_id":"c3","type":"Client","baseEntityId":"old","firstName":"Ana","firstName":"Ida","baseEntityId":"child-3"}')
+    raw = raw.unionByName(spark.createDataFrame([*broken, twice], raw.schema))
+    parsed = parse_documents(raw)
+    mapping = client_id_mapping(parsed, "s1")
+    meta = mask_client_metadata(current_documents(parsed), mapping, names, "s1")
+    for masked in (mask_client_documents(raw, meta, "s1"), remap_client_references(raw, mapping), mask_document_ids(raw),
+                   point_to_kept(raw, spark.createDataFrame([("child-1", "child-2")], "merged_id string, kept_id string"))):
+        rows = {r.seq: r.doc for r in masked.collect()}
+        assert [(seq, rows[seq]) for seq, _ in broken] == broken
+    client = {r.seq: r.doc for r in mask_client_documents(raw, meta, "s1").collect()}[13]
+    assert not any(old in client for old in ("Ana", "Ida", "old", "child-3"))

@@ -11,12 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vaxgrid.sources.documents import is_json_object
+
 
 def as_object(v: Column) -> Column:
     """The members of a JSON object as ``map<string, variant>`` (NULL when not an object)."""
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
+def document_members(text: Column) -> Column:
+    """The members of a text that is one JSON object and nothing else; NULL for any other text.
+
+    Of a key that stands twice the last value counts, as for all readers of documents.
+    """
+    return F.when(is_json_object(text), as_object(F.try_parse_json(text)))
+
+
 def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxgrid.functions.dates import wall_clock_ts
-from vaxgrid.functions.json_edit import as_object, edit_object, replace_first, replace_present, text_value, to_json_text
+from vaxgrid.functions.json_edit import document_members, edit_object, replace_first, replace_present, text_value, to_json_text
 from vaxgrid.operators.relational import join_where_known
 from vaxgrid.plans.document_analytics import MATCH_KEY, with_match_key
 from vaxgrid.plans.document_views import CLIENT_FIELDS, newest_per_entity, view_client
@@ -33,7 +33,7 @@ def merged_clients(clients: DataFrame) -> DataFrame:
 
 def point_to_kept(raw: DataFrame, merged: DataFrame) -> DataFrame:
     """Store rows in which events and mother references name the kept client; all other rows keep their text."""
-    members = as_object(F.try_parse_json("doc"))
+    members = document_members(F.col("doc"))
     text = lambda value, path="$": F.try_variant_get(value, path, "string")
     rows = raw.select("seq", "doc", members.alias("m")).withColumn("kind", text(F.col("m")["type"]))
     rows = rows.withColumn("merged_id", F.when(F.col("kind") == "Event", text(F.col("m")["baseEntityId"]))

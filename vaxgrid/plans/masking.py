@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxgrid.functions.json_edit import (
-    as_object, edit_object, json_null, replace_first, replace_present, text_value, to_json_text,
+    document_members, edit_object, json_null, replace_first, replace_present, text_value, to_json_text,
 )
 from vaxgrid.functions.text import hash_id
 from vaxgrid.functions.surrogates import surrogate_int, surrogate_timestamp_text, surrogate_uuid
 from vaxgrid.operators.ranks import number_sorted
 from vaxgrid.operators.relational import join_where_known
 from vaxgrid.plans.document_views import newest_per_entity, view_client
-from vaxgrid.sources.documents import current_documents, narrow_schema, parse_documents, read_doc_store
+from vaxgrid.sources.documents import current_documents, is_json_object, narrow_schema, parse_documents, read_doc_store
 from vaxgrid.sources.sinks import overwrite_table
 from vaxgrid.sources.tables import broadcast_checked, read_table
 from vaxgrid.session import work_dir
@@ -142,8 +142,7 @@ def _attribute_values(secret: str, key) -> dict:
 
 def _as_maps(raw: DataFrame) -> DataFrame:
     """Store rows with the document parsed once into a member map, its type and entity id."""
-    m = as_object(F.try_parse_json("doc"))
-    return raw.select("seq", "doc", m.alias("m")).select(
+    return raw.select("seq", "doc", document_members(F.col("doc")).alias("m")).select(
         "seq", "doc", "m",
         F.try_variant_get(F.col("m")["type"], "$", "string").alias("_kind"),
         F.try_variant_get(F.col("m")["baseEntityId"], "$", "string").alias("_entity"))
@@ -254,5 +253,5 @@ def pseudonymise_registry(spark: SparkSession, sf_dir: str, secret: str | None =
     mapping = client_id_mapping(parsed, secret)
     meta = mask_client_metadata(current_documents(parsed), mapping, names, secret)
     overwrite_table(meta.drop("original_id"), f"{root}/client_metadata")
-    readable = raw.filter(F.try_parse_json("doc").isNotNull())
+    readable = raw.filter(is_json_object(F.col("doc")))
     return overwrite_table(pseudonymise_documents(readable, meta, mapping, secret), f"{root}/doc_store")

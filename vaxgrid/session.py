@@ -20,6 +20,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # As JSON parsing into structs does: of a key that stands twice in an object, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

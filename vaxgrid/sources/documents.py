@@ -41,8 +41,6 @@ _SCALARS = [
     "eventType", "entityType", "eventDate", "formSubmissionId", "providerId", "locationId", "duration",
 ]
 
-CORRUPT = "_corrupt_record"
-
 DOCUMENT_SCHEMA = T.StructType(
     [T.StructField(n, S) for n in _SCALARS]
     + [
@@ -51,11 +49,12 @@ DOCUMENT_SCHEMA = T.StructType(
         T.StructField("relationships", T.MapType(S, T.ArrayType(S))),
         T.StructField("addresses", T.ArrayType(ADDRESS_SCHEMA)),
         T.StructField("obs", T.ArrayType(OBS_SCHEMA)),
-        T.StructField(CORRUPT, S),
     ]
 )
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Put behind each text before parsing. The parser stops at the end of a value, so only if this is read as the second
+# of two values was the text one value and nothing else.
+END = "~end~"
 
 
 def is_json_object(text: Column) -> Column:
@@ -66,7 +65,18 @@ def is_json_object(text: Column) -> Column:
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     whole = F.json_object_keys(F.concat(F.lit('{"_":'), text, F.lit("}"))) == F.array(F.lit("_"))
-    return F.coalesce(F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{") & alone & whole, F.lit(False))
+    return F.coalesce(_starts_object(text) & alone & whole, F.lit(False))
+
+
+def _starts_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
+def has_text_id() -> Column:
+    """True if a parsed document's ``_id`` is a JSON text. Only ids that read like a number or the like need a look at ``doc``."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("doc"), "$._id", "variant"))
+    other = F.col("_id").rlike(r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$")
+    return F.when(other, kind == "STRING").otherwise(F.col("_id").isNotNull())
 
 
 def read_doc_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +95,7 @@ def narrow_schema(fields: set[str], obs_fields: set[str]) -> T.StructType:
     Parsing against a narrower schema skips the other members; malformed text is still
     rejected because the parser reads through every member it skips.
     """
-    keep = set(fields) | {"_id", "serverVersion", CORRUPT}
+    keep = set(fields) | {"_id", "serverVersion"}
     out = []
     for f in DOCUMENT_SCHEMA.fields:
         if f.name not in keep:
@@ -107,13 +117,14 @@ def parse_documents(raw: DataFrame, keep_text: bool = False, schema: T.StructTyp
     With ``keep_text`` the raw ``doc`` column is kept as well. ``schema`` may be a
     ``narrow_schema`` when only some members are needed.
     """
-    d = F.from_json(F.col("doc"), schema, _PARSE_OPTIONS)
-    parsed = raw.select(F.col("seq"), d.alias("d"), F.col("doc"))
+    both = T.ArrayType(T.StructType([*schema.fields, T.StructField(END, S)]))
+    values = F.from_json(F.concat(F.lit("["), F.col("doc"), F.lit(f',{{"{END}":""}}]')), both)
+    alone = (F.size("values") == 2) & F.get("values", F.lit(1))[END].isNotNull() & _starts_object(F.col("doc"))
     ok = F.col("doc_ok")
-    out = parsed.select(
+    out = raw.select("seq", "doc", values.alias("values")).select(
         "seq",
-        is_json_object(F.col("doc")).alias("doc_ok"),
-        *[F.col(f"d.{f.name}").alias(f.name) for f in schema.fields if f.name != CORRUPT],
+        F.coalesce(alone, F.lit(False)).alias("doc_ok"),
+        *[F.get("values", F.lit(0))[f.name].alias(f.name) for f in schema.fields],
         *([F.col("doc")] if keep_text else []),
     )
     return out.withColumn("sv", F.when(ok, F.expr("try_cast(serverVersion AS BIGINT)")))

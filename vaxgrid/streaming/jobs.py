@@ -2,8 +2,8 @@
 
 Stateless reshaping (contact status, child names) applies the batch functions to each
 micro-batch. Revision-sensitive outputs (current documents, the event view, daily dose
-counts) append per-batch candidates and reduce them on read with the same winner rule
-as the batch job, so the result does not depend on batch sizes, arrival order or restarts.
+counts) follow the same winner rule as the batch jobs, so the result does not depend on
+batch sizes, arrival order or restarts.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from vaxgrid.plans.messages import (
     child_name_failures, child_name_messages, contact_status_failures, contact_status_messages,
     unpack_sync_envelopes, upload_failures,
 )
-from vaxgrid.session import work_dir
-from vaxgrid.sources.documents import current_documents, narrow_schema, parse_documents, read_doc_store
+from vaxgrid.session import stage, work_dir
+from vaxgrid.sources.documents import current_documents, has_text_id, narrow_schema, parse_documents, read_doc_store
+from vaxgrid.sources.keyed_table import KeyedTable
 from vaxgrid.streaming.runner import file_stream, read_sink, run_batches
 
 MESSAGE_SCHEMA = T.StructType([
@@ -67,16 +68,14 @@ def _upload_candidates(batch: DataFrame) -> DataFrame:
     return env.select(*UPSERT_SCHEMA.fieldNames())
 
 
-def current_from_uploads(spark: SparkSession, uploads: DataFrame, base_dir: str) -> DataFrame:
-    """Per document id: the newest upload (highest msg_id), else the current stored document."""
-    latest_upload = (uploads.groupBy("doc_id")
-                     .agg(F.max_by(F.struct("doc_type", "base_entity_id", "doc"), F.struct("msg_id", "position"))
-                          .alias("w"))
-                     .select("doc_id", F.lit("upload").alias("source"), "w.*"))
-    store = current_documents(parse_documents(read_doc_store(spark, base_dir), keep_text=True)).select(
+def current_from_uploads(spark: SparkSession, newest: DataFrame, base_dir: str) -> DataFrame:
+    """Per document id: the newest upload, of which ``newest`` has one row per id, else the current stored document."""
+    uploads = newest.select("doc_id", F.lit("upload").alias("source"), "doc_type", "base_entity_id", "doc")
+    parsed = parse_documents(read_doc_store(spark, base_dir), keep_text=True).filter(has_text_id())
+    store = current_documents(parsed).select(
         F.col("_id").alias("doc_id"), F.lit("store").alias("source"), F.col("type").alias("doc_type"),
         F.col("baseEntityId").alias("base_entity_id"), "doc")
-    return latest_upload.unionByName(store.join(latest_upload.select("doc_id"), "doc_id", "left_anti"))
+    return uploads.unionByName(store.join(uploads.select("doc_id"), "doc_id", "left_anti"))
 
 
 def stream_document_upserts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -85,14 +84,16 @@ def stream_document_upserts(spark: SparkSession, base_dir: str, out_dir: str | N
     """Keep the document table current from arriving upload batches and the stored documents.
 
     Messages stream from ``source_dir`` (default: the table folder); the stored documents
-    are read from ``base_dir``.
+    are read from ``base_dir``. Between batches the stream remembers the newest upload per id in a
+    keyed table, so a read never goes through earlier batches.
     """
     root = work_dir(spark, "stream_document_upserts", out_dir)
-    sinks = {"uploads": f"{root}/uploads", "failures": f"{root}/failures"}
+    uploads = KeyedTable(spark, f"{root}/uploads", UPSERT_SCHEMA, "doc_id", ("msg_id", "position"))
+    sinks = {"uploads": uploads, "failures": f"{root}/failures"}
     stream = file_stream(spark, source_dir or base_dir, MESSAGE_SCHEMA, table, max_files)
     run_batches(stream, lambda b: {"uploads": _upload_candidates(b), "failures": upload_failures(b)}, sinks,
                 f"{root}/checkpoint", "stream_document_upserts")
-    return current_from_uploads(spark, read_sink(spark, sinks["uploads"], UPSERT_SCHEMA), base_dir)
+    return current_from_uploads(spark, uploads.read(), base_dir)
 
 
 def _parsed_batch(batch: DataFrame) -> DataFrame:
@@ -103,17 +104,19 @@ def stream_event_view(spark: SparkSession, source_dir: str, out_dir: str | None
                       table: str | None = "doc_store", max_files: int | None = None) -> DataFrame:
     """Maintain the flattened event view as documents arrive; unparsable documents are set aside.
 
-    Each batch appends its parsed documents; the view is the winner per id over all of them.
+    Between batches the stream remembers the current revision of each document in a keyed table.
     """
     root = work_dir(spark, "stream_event_view", out_dir)
-    sinks = {"docs": f"{root}/docs", "rejects": f"{root}/rejects"}
-    stream = file_stream(spark, source_dir, DOC_STORE_SCHEMA, table, max_files)
-    run_batches(stream, lambda b: {"docs": _parsed_batch(b).filter(F.col("doc_ok")),
-                                   "rejects": b.join(_parsed_batch(b).filter(~F.col("doc_ok")).select("seq"), "seq",
-                                                     "left_semi")},
-                sinks, f"{root}/checkpoint", "stream_event_view")
     schema = _parsed_batch(spark.createDataFrame([], DOC_STORE_SCHEMA)).schema
-    return view_event(current_documents(read_sink(spark, sinks["docs"], schema)))
+    docs = KeyedTable(spark, f"{root}/docs", schema, "_id", ("sv", "seq"))
+
+    def parsed(batch: DataFrame) -> dict[str, DataFrame]:
+        once = stage(_parsed_batch(batch), "parsed_batch")
+        return {"docs": once.filter("doc_ok"), "rejects": batch.join(once.filter("NOT doc_ok").select("seq"), "seq", "left_semi")}
+
+    stream = file_stream(spark, source_dir, DOC_STORE_SCHEMA, table, max_files)
+    run_batches(stream, parsed, {"docs": docs, "rejects": f"{root}/rejects"}, f"{root}/checkpoint", "stream_event_view")
+    return view_event(docs.read())
 
 
 DOSE_SCHEMA = T.StructType([

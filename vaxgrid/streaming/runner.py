@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vaxgrid.sources.keyed_table import KeyedTable
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, table: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,15 +33,20 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
-def run_batches(stream: DataFrame, outputs: Callable[[DataFrame], dict[str, DataFrame]], sinks: dict[str, str],
+def run_batches(stream: DataFrame, outputs: Callable[[DataFrame], dict[str, DataFrame]], sinks: dict[str, str | KeyedTable],
                 checkpoint: str, name: str) -> None:
     """Process everything available now, batch by batch, then stop.
 
-    ``outputs`` maps one input micro-batch to named output frames; each goes to its sink.
+    ``outputs`` maps one input micro-batch to named output frames; each goes to its sink. A folder keeps all of them,
+    a keyed table only the newest row per key.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         for key, out in outputs(batch).items():
-            write_batch(out, sinks[key], batch_id)
+            sink = sinks[key]
+            if isinstance(sink, KeyedTable):
+                sink.merge(out, batch_id)
+            else:
+                write_batch(out, sink, batch_id)
 
     query = (stream.writeStream.queryName(name).foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

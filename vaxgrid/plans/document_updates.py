@@ -11,7 +11,7 @@ from vaxgrid.sources.documents import parse_documents, read_doc_store
 from vaxgrid.sources.keyed_table import KeyedTable
 
 
-def current_document_table(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
+def current_document_table(spark: SparkSession, root: str, buckets: int | None = None) -> KeyedTable:
     """The stored table of current documents: the highest server version of each id, ties to the latest arrival."""
     empty = parse_documents(spark.createDataFrame([], "seq long, doc string"))
     return KeyedTable(spark, f"{root}/documents", empty.schema, "_id", ("sv", "seq"), buckets)
@@ -23,7 +23,7 @@ def read_view(table: KeyedTable, name: str) -> DataFrame:
     return table.read(f"view_{name}", empty.schema)
 
 
-def update_document_views(spark: SparkSession, raw: DataFrame, root: str, buckets: int = 64) -> DataFrame:
+def update_document_views(spark: SparkSession, raw: DataFrame, root: str, buckets: int | None = None) -> DataFrame:
     """Apply the documents that arrived since the last run, and return (view_name, row_count, buckets_written).
 
     ``raw`` is the store (seq, doc), which only ever grows: rows up to the highest ``seq`` of the last run are not read

@@ -57,15 +57,20 @@ DOCUMENT_SCHEMA = T.StructType(
 END = "~end~"
 
 
-def is_json_object(text: Column) -> Column:
-    """True if the whole text is one JSON object and nothing else; false for NULL.
+def is_json_value(text: Column) -> Column:
+    """True if the whole text is one JSON value and nothing else; false for NULL.
 
     The parser stops at the end of a value, so the text is put inside an array and inside an
     object: what follows a first value can close one of them, but not both.
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     whole = F.json_object_keys(F.concat(F.lit('{"_":'), text, F.lit("}"))) == F.array(F.lit("_"))
-    return F.coalesce(_starts_object(text) & alone & whole, F.lit(False))
+    return F.coalesce(alone & whole, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True if the whole text is one JSON object and nothing else; false for NULL."""
+    return F.coalesce(_starts_object(text), F.lit(False)) & is_json_value(text)
 
 
 def _starts_object(text: Column) -> Column:

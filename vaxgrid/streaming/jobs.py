@@ -19,7 +19,7 @@ from vaxgrid.plans.messages import (
     unpack_sync_envelopes, upload_failures,
 )
 from vaxgrid.session import stage, work_dir
-from vaxgrid.sources.documents import current_documents, has_text_id, narrow_schema, parse_documents, read_doc_store
+from vaxgrid.sources.documents import current_documents, has_text_id, is_json_value, narrow_schema, parse_documents, read_doc_store
 from vaxgrid.sources.keyed_table import KeyedTable
 from vaxgrid.streaming.runner import file_stream, read_sink, run_batches
 
@@ -152,3 +152,30 @@ def stream_daily_dose_counts(spark: SparkSession, source_dir: str, out_dir: str
     run_batches(stream, lambda b: {"docs": _dose_candidates(b)}, sinks, f"{root}/checkpoint",
                 "stream_daily_dose_counts")
     return daily_dose_counts(read_sink(spark, sinks["docs"], DOSE_SCHEMA))
+
+
+INTAKE_SCHEMA = T.StructType([
+    T.StructField("message", T.StringType()), T.StructField("channel", T.StringType()), T.StructField("unreadable", T.BooleanType()),
+    T.StructField("first_received", T.TimestampNTZType()), T.StructField("deliveries", T.LongType()),
+])
+
+
+def stream_message_intake(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                          table: str | None = "messages", max_files: int | None = None) -> DataFrame:
+    """Distinct, repeated and unreadable messages per channel and day.
+
+    A message is known by its channel and body, and belongs to the day it first came in. The stream's state holds a digest,
+    a time and a count per message, not its body, and never expires, so a delivery counts as a repeat however late it is.
+    Each batch puts only the messages it changed into a keyed table; their counts can only grow, so the highest is right.
+    """
+    root = work_dir(spark, "stream_message_intake", out_dir)
+    body = F.col("body")
+    readable = is_json_value(body) & F.try_parse_json(body).isNotNull()
+    seen = (file_stream(spark, source_dir, MESSAGE_SCHEMA, table, max_files)
+            .select("channel", "received_at", (~readable).alias("unreadable"), F.sha2(F.concat_ws("\n", "channel", "body"), 256).alias("message"))
+            .groupBy("message", "channel", "unreadable")
+            .agg(F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("deliveries")))
+    messages = KeyedTable(spark, f"{root}/messages", INTAKE_SCHEMA, "message", ("deliveries",))
+    run_batches(seen, lambda b: {"messages": b}, {"messages": messages}, f"{root}/checkpoint", "stream_message_intake", "update")
+    return (messages.read().groupBy("channel", F.to_date("first_received").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.col("deliveries") - 1).alias("repeats"), F.count_if("unreadable").alias("unreadable")))

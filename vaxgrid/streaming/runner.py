@@ -34,7 +34,7 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 
 def run_batches(stream: DataFrame, outputs: Callable[[DataFrame], dict[str, DataFrame]], sinks: dict[str, str | KeyedTable],
-                checkpoint: str, name: str) -> None:
+                checkpoint: str, name: str, output_mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop.
 
     ``outputs`` maps one input micro-batch to named output frames; each goes to its sink. A folder keeps all of them,
@@ -48,7 +48,7 @@ def run_batches(stream: DataFrame, outputs: Callable[[DataFrame], dict[str, Data
             else:
                 write_batch(out, sink, batch_id)
 
-    query = (stream.writeStream.queryName(name).foreachBatch(handle)
+    query = (stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

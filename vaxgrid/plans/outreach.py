@@ -34,7 +34,7 @@ def _labelled_doses(encounters: DataFrame, obs: DataFrame) -> DataFrame:
     return live_dose_records(encounters, obs).withColumn("dose", F.concat_ws(" ", antigen, "dose_number"))
 
 
-def _visited_location(encounters: DataFrame, latest: bool) -> DataFrame:
+def visited_location(encounters: DataFrame, latest: bool) -> DataFrame:
     """(person_id, location_id) of each child's latest or earliest live encounter that has a location."""
     pick = F.max_by if latest else F.min_by
     return (encounters.filter("voided = 0 AND location_id IS NOT NULL").groupBy(F.col("patient_id").alias("person_id"))
@@ -64,16 +64,16 @@ def defaulter_list(persons: DataFrame, identifiers: DataFrame, encounters: DataF
            .filter("next.from_days <= age"))
     facilities = clinical_facility_dimension(locations).select("location_id", "facility_name")
     late = F.greatest(F.col("age") - F.col("next.to_days"), F.lit(0))
-    return (due.join(_visited_location(encounters, latest=True), "person_id", "left")
+    return (due.join(visited_location(encounters, latest=True), "person_id", "left")
             .join(maybe_broadcast(facilities, fits), "location_id", "left")
             .select("person_id", "zeir_id", "location_id", "facility_name", "next.antigen", "next.dose_number",
                     F.date_add("birthdate", F.col("next.from_days")).alias("due_date"),
                     F.when(late > 0, "overdue").otherwise("due").alias("status"), late.cast("int").alias("days_overdue")))
 
 
-def _registry(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, ...]:
+def registry_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, ...]:
     return (
-        read_table(spark, sf_dir, "person", ["person_id", "birthdate", "dead", "voided"]),
+        read_table(spark, sf_dir, "person", ["person_id", "birthdate", "gender", "dead", "voided"]),
         read_table(spark, sf_dir, "patient_identifier",
                    ["patient_identifier_id", "patient_id", "identifier", "identifier_type", "voided"]),
         read_encounters(spark, sf_dir, ["encounter_id", "patient_id", "location_id", "encounter_datetime", "voided"]),
@@ -86,7 +86,7 @@ def _registry(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, ...]:
 def run_defaulter_list_job(spark: SparkSession, sf_dir: str, out_dir: str | None = None, run_date: _dt.date = AS_OF) -> DataFrame:
     """Whole job: replace the list of children to follow up and export it as a dated CSV."""
     root = work_dir(spark, "defaulter_list", out_dir)
-    due = defaulter_list(*_registry(spark, sf_dir), read_table(spark, sf_dir, "vaccine_schedule"), run_date,
+    due = defaulter_list(*registry_tables(spark, sf_dir), read_table(spark, sf_dir, "vaccine_schedule"), run_date,
                          dimensions_fit(spark, sf_dir))
     table = overwrite_table(due, f"{root}/defaulter_list")
     export_csv(table, f"{root}/exports", dated_name("defaulter_list", run_date))
@@ -107,7 +107,7 @@ def basic_vaccination_coverage(persons: DataFrame, identifiers: DataFrame, encou
                 .groupBy("person_id").agg(F.size(F.collect_set("dose")).alias("n"))
                 .filter(F.col("n") == len(BASIC_DOSES)).select("person_id", F.lit(1).alias("complete")))
     districts = clinical_facility_dimension(locations).select("location_id", "district_id", "district_name")
-    return (children.join(complete, "person_id", "left").join(_visited_location(encounters, latest=False), "person_id", "left")
+    return (children.join(complete, "person_id", "left").join(visited_location(encounters, latest=False), "person_id", "left")
             .join(maybe_broadcast(districts, fits), "location_id", "left")
             .groupBy("district_id", "district_name", F.year("birthdate").alias("birth_year"))
             .agg(F.count(F.lit(1)).alias("children"), F.count("complete").alias("covered"))
@@ -115,7 +115,7 @@ def basic_vaccination_coverage(persons: DataFrame, identifiers: DataFrame, encou
 
 
 def basic_vaccination_coverage_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return basic_vaccination_coverage(*_registry(spark, sf_dir), fits=dimensions_fit(spark, sf_dir))
+    return basic_vaccination_coverage(*registry_tables(spark, sf_dir), fits=dimensions_fit(spark, sf_dir))
 
 
 def reporting_units(locations: DataFrame) -> DataFrame:

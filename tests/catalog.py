@@ -3,7 +3,7 @@
 from vaxgrid.operators import dimensions as dims
 from vaxgrid.streaming import jobs as streams
 from vaxgrid.plans import (
-    activity, birth_registration, civil, client_merge, clinical, clinical_analytics, document_analytics, document_store,
+    activity, area_totals, birth_registration, civil, client_merge, clinical, clinical_analytics, document_analytics, document_store,
     document_views as views, exports, hierarchy, masking, messages, outreach, repair, stock, visit_report,
 )
 
@@ -48,6 +48,7 @@ QUERIES = {
     "repair_invalid_org_units": repair.repair_invalid_org_units_query,
     "concept_audit_columns": repair.concept_audit_columns_query,
     "penta_dropout_by_facility": clinical_analytics.penta_dropout_by_facility_query,
+    "dose_totals_by_area": area_totals.dose_totals_by_area_query,
     "approx_children_served": clinical_analytics.approx_children_served_query,
     "child_dose_summary": clinical_analytics.child_dose_summary_query,
     "check_view_constraints": document_store.check_view_constraints_query,

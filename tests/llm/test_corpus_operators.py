@@ -149,6 +149,31 @@ def test_archives_of_others(spark, scratch):
     assert {bytes(r.payload) for r in rows} == {b"hello"}
 
 
+def test_damaged_archives(spark, scratch):
+    """Records with wrong headers or cut short, made up for this test, don't stop the reading of sound ones."""
+    import gzip
+
+    def record(name: str, block: bytes, length: object = None, kind: str = "response") -> bytes:
+        return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\nContent-Type: application/http\r\n"
+                f"Content-Length: {len(block) if length is None else length}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: %s\r\n\r\n"
+    sound = [record("wrong", http % b"900" + b"hello"), record("twice", http % b"5, 5" + b"hello"), record("bare", b"hello"),
+             record("known", http % b"7", kind="revisit"), record("unknown", http % b"7, 7", kind="revisit")]
+    cut = record("cut", http % b"5" + b"hello", 40_000)
+    for name, last in {"a": cut, "b": record("no", b"hello", "5, 5") + sound[0], "c": b"WARC/1.1\r\nWARC-Type: resp"}.items():
+        with open(f"{scratch}/{name}.warc", "wb") as f:
+            f.write(b"".join(sound) + last)
+    with open(f"{scratch}/d.warc.gz", "wb") as f:
+        f.write(b"".join(map(gzip.compress, [cut, record("no", b"hello", "x"), b"WARC/1.1\r\n", *sound])) + gzip.compress(sound[0])[:60])
+    sizes = {"wrong": 5, "twice": 5, "bare": 5, "known": 7, "unknown": None}
+    for columns in (None, ["record_id", "payload_bytes"]):
+        rows = warc.read_archive(spark, scratch, columns).collect()
+        assert sorted((r.record_id, r.payload_bytes or 0) for r in rows) == sorted((k, v or 0) for k, v in sizes.items() for _ in range(4))
+        assert all(r.payload_bytes == sizes[r.record_id] for r in rows)
+        assert columns or all(r.payload == (b"hello" if sizes[r.record_id] == 5 else None) for r in rows)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns full of markers.
     odd = ["<|turn|>", r"<\|end|>", r"\<|says|>\\", "<|<|", "", None, "ünï\n", r"<\\\|", "assistant"]

@@ -8,6 +8,11 @@ decoded if the schema asks for them.
 Archives written here are compressed record by record. Each record's gzip header gives its
 compressed length, so a reader can jump to the next one; other archives are read as well,
 plain or compressed. A file counts only once its job has committed and listed it.
+
+``payload_bytes`` is the length of the payload as the record holds it, whichever columns are read.
+A revisit holds none, so there it is what the HTTP header states, or NULL without a valid statement.
+A record that ends before its stated length is left out. In a plain archive, reading a file ends at
+a record without a valid length, as nothing tells where the next one begins.
 """
 
 from __future__ import annotations
@@ -78,6 +83,12 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _length(headers: dict[str, str]) -> int | None:
+    """The stated content length; None if there is none or it isn't a number."""
+    value = headers.get("content-length", "")
+    return int(value) if value.isdecimal() else None
+
+
 class Record:
     """One record of an archive. Its headers are read at once, the rest on demand."""
 
@@ -89,47 +100,54 @@ class Record:
         marked = self.inflate and len(raw) > 24 and raw[3] & 4 and raw[12:14] == b"sl"
         self.length = struct.unpack("<I", raw[16:20])[0] if marked else None
         self.data = self.inflate.decompress(raw) if self.inflate else raw
+        self.have = len(self.data)
         self.start = self._after_blank_line(0)
-        self.headers = _headers(self.data[:self.start - 4])
-        self.size = int(self.headers.get("content-length", 0))
+        self.headers = _headers(self.data[:self.start or 0])
+        self.size = _length(self.headers) if self.start else None
 
-    def _more(self) -> bool:
+    def _chunk(self) -> bytes | None:
+        """The next bytes of the unpacked file; None at the end of the file or of a compressed record."""
         if self.inflate and self.inflate.eof or not (raw := self.file.read(CHUNK)):
-            return False
-        self.data += self.inflate.decompress(raw) if self.inflate else raw
-        return True
-
-    def _after_blank_line(self, start: int) -> int:
-        while (end := self.data.find(b"\r\n\r\n", start)) < 0:
-            if not self._more():
-                raise ValueError(f"record at byte {self.at} has no end of headers")
-        return end + 4
+            return None
+        chunk = self.inflate.decompress(raw) if self.inflate else raw
+        self.have += len(chunk)
+        return chunk
+
+    def _after_blank_line(self, start: int, limit: float = float("inf")) -> int | None:
+        """Where the first blank line after ``start`` ends; None if that isn't within ``limit``."""
+        seen = start
+        while (end := self.data.find(b"\r\n\r\n", seen)) < 0:
+            seen = max(start, len(self.data) - 3)
+            if len(self.data) >= limit or (chunk := self._chunk()) is None:
+                return None
+            self.data += chunk
+        return end + 4 if end + 4 <= limit else None
 
     def http(self) -> tuple[dict[str, str], int]:
         """HTTP headers at the start of the block and where the payload begins; none for other content."""
         if not self.headers.get("content-type", "").startswith("application/http"):
             return {}, self.start
-        end = self._after_blank_line(self.start)
-        return _headers(self.data[self.start:end - 4]), end
+        end = self._after_blank_line(self.start, self.start + self.size)
+        return (_headers(self.data[self.start:end]), end) if end else ({}, self.start)
 
     def payload(self, start: int) -> bytes:
         parts, end = [self.data], self.start + self.size
-        have = len(self.data)
-        while have < end and not (self.inflate and self.inflate.eof) and (raw := self.file.read(CHUNK)):
-            parts.append(self.inflate.decompress(raw) if self.inflate else raw)
-            have += len(parts[-1])
+        while self.have < end and (chunk := self._chunk()) is not None:
+            parts.append(chunk)
         self.data = b"".join(parts)
         return self.data[start:end]
 
-    def next(self) -> int:
-        """Where the next record begins."""
+    def next(self, file_end: int) -> tuple[int, bool]:
+        """Where the next record begins, and whether this one is complete."""
         if self.length:
-            return self.at + self.length
+            return self.at + self.length, self.at + self.length <= file_end
         if not self.inflate:
-            return self.at + self.start + self.size + 4
-        while not self.inflate.eof and (raw := self.file.read(CHUNK)):
-            self.inflate.decompress(raw)
-        return self.file.tell() - len(self.inflate.unused_data)
+            end = file_end + 1 if self.size is None else self.at + self.start + self.size
+            return end + 4, end <= file_end
+        while self._chunk() is not None:
+            pass
+        complete = self.inflate.eof and self.size is not None and self.have >= self.start + self.size
+        return self.file.tell() - len(self.inflate.unused_data), complete
 
 
 def _value(headers: dict[str, str], column: str) -> str | None:
@@ -188,11 +206,12 @@ class WarcReader(DataSourceReader):
             return None
         if "payload" in self.names or "payload_bytes" in self.names:
             http, start = record.http()
-            revisit = head["record_type"] == "revisit"
-            head["payload_bytes"] = int(http.get("content-length", record.start + record.size - start))
-            if "payload" in self.names and not revisit:
-                head["payload"] = record.payload(start)
-                head["payload_bytes"] = len(head["payload"])
+            if head["record_type"] == "revisit":
+                head["payload_bytes"] = _length(http)
+            else:
+                head["payload_bytes"] = record.start + record.size - start
+                if "payload" in self.names:
+                    head["payload"] = record.payload(start)
         return head
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -204,10 +223,11 @@ class WarcReader(DataSourceReader):
                 file, at, end = io.BufferedReader(raw, 1 << 20), 0, raw.size()
                 while at < end:
                     record = Record(file, at)
-                    if row := self._row(record):
+                    row = None if record.size is None else self._row(record)
+                    at, complete = record.next(end)
+                    if row and complete:
                         rows.append(row)
                         size += 500 + len(row.get("payload") or b"")
-                    at = record.next()
                     if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0

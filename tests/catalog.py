@@ -4,7 +4,7 @@ from vaxgrid.operators import dimensions as dims
 from vaxgrid.streaming import jobs as streams
 from vaxgrid.plans import (
     activity, area_totals, birth_registration, civil, client_merge, clinical, clinical_analytics, document_analytics, document_store,
-    document_views as views, exports, hierarchy, masking, messages, outreach, repair, stock, visit_report,
+    document_views as views, edit_history, exports, hierarchy, masking, messages, outreach, repair, stock, visit_report,
 )
 
 QUERIES = {
@@ -76,6 +76,7 @@ QUERIES = {
     "refresh_document_views": document_store.refresh_document_views,
     "report_snapshots": exports.report_snapshots,
     "view_event": views.view_event_query,
+    "client_edit_history": edit_history.client_edit_history_query,
     "view_client": views.view_client_query,
     "view_birth_event_obs": views.obs_query("birth_event"),
     "view_vaccination": views.header_query("vaccination"),

@@ -293,14 +293,27 @@ def ranks() -> bytes:
         return f.read()
 
 
-def test_encoding_long_texts_in_chunks(ranks, monkeypatch):
+def test_encoding_long_texts_in_chunks(spark, ranks):
     rng = random.Random(5)
-    text = "".join(rng.choice(["word", " ", "  ", "'s", "é", "\n", "12", "!?", " a", "漢字", "\t"]) for _ in range(4000))
-    whole = bpe._encoding(ranks).encode_ordinary(text)
-    pieces = bpe.split_text(text, 200, 40)
-    assert len(pieces) > 20 and "".join(pieces) == text
-    assert [i for piece in pieces for i in bpe._encoding(ranks).encode_ordinary(piece)] == whole
-    assert bpe.split_text("x" * 1000, 200, 40) == ["x" * 1000]
+    mixed = "".join(rng.choice(["word", " ", "  ", "'s", "é", "\n", "12", "!?", " a", "漢字", "\t"]) for _ in range(4000))
+    chinese = "".join(rng.choice("天地玄黃宇宙洪荒日月盈昃辰宿列張。，") for _ in range(3000))
+    quotes = "".join(rng.choice(["'s", "'t", "'ll", "'", "s", "l", " "]) for _ in range(3000))
+    texts = [mixed, mixed, chinese, quotes, "x" * 1000, " " * 1000 + "end", mixed[:300] + "y" * 900 + mixed, mixed[:240], mixed[:241],
+             mixed[:401], "short", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in bpe.encoded(docs.union(docs.limit(1)), bpe.ranks_file(), 200, 40).collect()}
+    for i, text in enumerate(texts):
+        assert np.frombuffer(rows[i].ids, "<u4").tolist() == bpe._encoding(ranks).encode_ordinary(text or "")
+        assert bytes(rows[i].decoded).decode() == (text or "")
+    assert bpe.encoded(docs.union(docs), bpe.ranks_file(), 200, 40).count() == 2 * len(texts)
+
+
+def test_most_chunks_are_encoded_on_their_own():
+    rng = random.Random(6)
+    for letters in ("abcdefg   .", "天地玄黃宇宙洪荒日月盈昃。，"):
+        parts = bpe.chunks_of("".join(rng.choice(letters) for _ in range(20_000)), 500, 60)
+        closed = [bpe.own_piece(part, i == 0, i == len(parts) - 1, 500, 60)[1] for i, part in enumerate(parts)]
+        assert sum(closed) > 0.9 * len(parts)
 
 
 def test_encoding_round_trip(docs, texts, ranks):

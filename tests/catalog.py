@@ -4,7 +4,8 @@ from vaxgrid.operators import dimensions as dims
 from vaxgrid.streaming import jobs as streams
 from vaxgrid.plans import (
     activity, area_totals, birth_registration, civil, client_merge, clinical, clinical_analytics, document_analytics, document_store,
-    document_views as views, edit_history, exports, hierarchy, masking, messages, outreach, repair, stock, visit_report,
+    document_views as views, dose_uptake, edit_history, exports, hierarchy, masking, messages, outreach, registry_discrepancies, repair, stock,
+    visit_report,
 )
 
 QUERIES = {
@@ -48,6 +49,8 @@ QUERIES = {
     "repair_invalid_org_units": repair.repair_invalid_org_units_query,
     "concept_audit_columns": repair.concept_audit_columns_query,
     "penta_dropout_by_facility": clinical_analytics.penta_dropout_by_facility_query,
+    "dose_uptake_by_age": dose_uptake.dose_uptake_by_age_query,
+    "registry_discrepancies": registry_discrepancies.registry_discrepancies_job,
     "dose_totals_by_area": area_totals.dose_totals_by_area_query,
     "approx_children_served": clinical_analytics.approx_children_served_query,
     "child_dose_summary": clinical_analytics.child_dose_summary_query,

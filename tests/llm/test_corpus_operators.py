@@ -256,6 +256,16 @@ def test_close_fingerprints_connect_all(spark):
     assert labels == linked(bits)
 
 
+def test_fingerprint_variants_are_not_broadcast(spark, monkeypatch, capsys):
+    """Their size is many times that of the file they are made from, which may be small enough to broadcast."""
+    stage, staged = simhash.stage, {}
+    monkeypatch.setattr(simhash, "stage", lambda df, name: stage(staged.setdefault(name, df), name))
+    simhash.close_fingerprints(stage(spark.range(100).selectExpr("id AS rep", "id * 7 AS bits"), "classes"))
+    staged["simhash_buckets"].explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(docs, texts):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     bits = [simhash.simhash(t.encode() if t else None) for t in texts]

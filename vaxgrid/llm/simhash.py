@@ -103,7 +103,8 @@ def close_fingerprints(classes: DataFrame) -> DataFrame:
     """
     variants = classes.select("rep", "bits", F.explode(_keys(F.col("bits"))).alias("key"))
     sizes = variants.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    shared = stage(variants.join(sizes, "key"), "simhash_buckets")
+    # Spark estimates the variants by the file size of their classes, a small part of what a broadcast would hold.
+    shared = stage(variants.hint("merge").join(sizes, "key"), "simhash_buckets")
     small = shared.filter(F.col("members") <= PAIRWISE).select("key", "rep", "bits")
     a, b = small.alias("a"), small.alias("b")
     differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))

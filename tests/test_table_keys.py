@@ -32,6 +32,24 @@ def test_equals_a_test_of_every_set(spark, n_rows, monkeypatch):
     assert keys.minimal_keys(table) == every_minimal_key(names, rows)
 
 
+def test_few_rows_of_a_large_table_are_compared_whole(spark, monkeypatch):
+    rows = [(i, -i, i * 7) for i in range(400)]
+    compare, compared = keys._differences, []
+    monkeypatch.setattr(keys, "_differences", lambda rows, *args: compared.append(rows.count()) or compare(rows, *args))
+    monkeypatch.setattr(keys, "SAMPLE_ROWS", 20)
+    found = keys.minimal_keys(spark.createDataFrame(rows, "id int, back int, far int"))
+    assert found == every_minimal_key(["id", "back", "far"], rows)
+    assert max(compared) < 100
+
+
+def test_repeats_left_for_later_passes(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = [(draw.randrange(9), draw.randrange(60), draw.choice([None, "x", "y"]), draw.randrange(200)) for _ in range(150)]
+    monkeypatch.setattr(keys, "SAMPLE_ROWS", 5)
+    monkeypatch.setattr(keys, "REPEATS_PER_PASS", 1)
+    assert keys.minimal_keys(spark.createDataFrame(rows, "a int, b int, c string, d int")) == every_minimal_key(["a", "b", "c", "d"], rows)
+
+
 def test_repeated_rows_leave_no_key(spark):
     assert keys.minimal_keys(spark.createDataFrame([(1, None), (1, None), (2, "a")], "a int, b string")) == []
 

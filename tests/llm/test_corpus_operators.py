@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaxgrid.llm import bpe, chat, fingerprints, mixing, pii, quality, repeats, simhash, tokens, warc
+from vaxgrid.operators import graph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -266,6 +267,27 @@ def test_fingerprint_variants_are_not_broadcast(spark, monkeypatch, capsys):
     assert "Join" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_are_joined_without_broadcasts(spark, monkeypatch, capsys):
+    """The staged tables are small as files here, as they can be for many documents whose rows compress well."""
+    stage = simhash.stage
+
+    def explained(df, name):
+        df.explain()
+        return stage(df, name)
+
+    monkeypatch.setattr(simhash, "stage", explained)
+    monkeypatch.setattr(graph, "stage", explained)
+    monkeypatch.setattr(graph, "BROADCAST_EDGES", 0)
+    line = " ".join(f"word{i}" for i in range(400))
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.concat(F.lit(line + " end"), F.col("id") % 20).alias("text"))
+    found = simhash.near_duplicates(docs)
+    found.explain()
+    plans = capsys.readouterr().out
+    # Labels are joined to fingerprints by ``rep``, in the way that suits their size as a join returns it, not as a file.
+    assert plans.count("SortMergeJoin") >= 6 and set(re.findall(r"Broadcast\w*Join \[(\w+)#", plans)) <= {"rep"}
+    assert 1 < found.select("bits").distinct().count() > found.select("component_id").distinct().count()
+
+
 def test_near_duplicates(docs, texts):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     bits = [simhash.simhash(t.encode() if t else None) for t in texts]

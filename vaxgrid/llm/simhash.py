@@ -6,6 +6,9 @@ one segment differs by at most one bit: leaving that bit out makes the segments
 each fingerprint is indexed under every segment with one bit left out, an equality join
 finds the candidates, and a bit count verifies them. Only distinct fingerprints take part,
 so copies of a text add nothing.
+
+Joins that grow with the documents are hinted as merge joins. Spark estimates staged tables by
+their compressed files, and may otherwise broadcast what takes many times that in its driver.
 """
 
 from __future__ import annotations
@@ -103,10 +106,9 @@ def close_fingerprints(classes: DataFrame) -> DataFrame:
     """
     variants = classes.select("rep", "bits", F.explode(_keys(F.col("bits"))).alias("key"))
     sizes = variants.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    # Spark estimates the variants by the file size of their classes, a small part of what a broadcast would hold.
     shared = stage(variants.hint("merge").join(sizes, "key"), "simhash_buckets")
     small = shared.filter(F.col("members") <= PAIRWISE).select("key", "rep", "bits")
-    a, b = small.alias("a"), small.alias("b")
+    a, b = small.alias("a").hint("merge"), small.alias("b")
     differ = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
     # Equal high segments meet under all 32 variants; the first is enough.
     first_meeting = (high_segment(differ) != 0) | (F.shiftrightunsigned("a.key", HALF).isin(0, HALF))
@@ -134,7 +136,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = connected_components(close_fingerprints(classes.filter("rep IS NOT NULL")))
     labels = classes.join(linked, classes.rep == linked.node, "left").select(
         F.col("bits").alias("_bits"), F.coalesce("component", "rep").alias("component_id"))
-    return prints.join(labels, F.col("bits") == F.col("_bits")).select("doc_id", "bits", "component_id")
+    return prints.hint("merge").join(labels, F.col("bits") == F.col("_bits")).select("doc_id", "bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
